@@ -1,0 +1,188 @@
+"""What one task does for gradient boosting: route, draft, tally or settle a batch of trees.
+
+A batch is an array of ``NODE`` with a line per tree. ``test`` is laid out as a binary heap: the
+root is at 1 and the children of node ``i`` at ``2i`` and, for matching rows, ``2i + 1``. A row's
+*path* is its turns read as a binary number, and ``value`` holds the tree's output for each path.
+"""
+
+from collections.abc import Iterable
+from typing import NamedTuple
+
+import numpy as np
+
+from dialworth.learners.growth import NO_SPLIT, Shard, split_gain
+from dialworth.learners.sharding import row_draws
+from dialworth.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# Single precision hides the order in which tallies were added, so equal inputs give equal models.
+NODE = np.dtype([("test", np.int32), ("value", np.float32)])
+# A path has to fit in a byte.
+DEEPEST = 8
+_TREES_AT_ONCE = 8
+
+
+class BoosterSettings(NamedTuple):
+    """``min_gain`` is the drop in summed squared error, over all rows, that a split needs."""
+
+    n_trees: int = 200
+    max_depth: int = 6
+    learning_rate: float = 0.1
+    row_sample: float = 1.0
+    feature_sample: float = 1.0
+    min_gain: float = 0.0
+    max_leaves: int | None = None
+    min_leaf_rows: int = 1
+    seed: int = 42
+
+
+class Router:
+    """Sends a block of rows down shallow trees, 64 rows per machine word."""
+
+    def __init__(self, codes: np.ndarray, n_measures: int, tests: Iterable[np.ndarray]) -> None:
+        self._n_rows = codes.shape[1]
+        self._tests = np.unique(np.concatenate([[NO_SPLIT], *map(np.ravel, tests)]))
+        matching = np.zeros((len(self._tests), -(-self._n_rows // 64) * 8), dtype=np.uint8)
+        for bits, test in zip(matching, self._tests.tolist()):
+            if test >= 0:
+                column = test % len(codes)
+                compare = np.less_equal if column < n_measures else np.equal
+                packed = np.packbits(compare(codes[column], test))
+                bits[: len(packed)] = packed
+        self._matching = matching.view(np.uint64)
+
+    def paths(self, trees: np.ndarray) -> np.ndarray:
+        """Each row's path through each tree."""
+        paths = np.zeros((len(trees), self._n_rows), dtype=np.uint8)
+        for first in range(0, len(trees), _TREES_AT_ONCE):
+            some = slice(first, first + _TREES_AT_ONCE)
+            tests = np.searchsorted(self._tests, trees["test"][some])
+            reach = ~np.zeros((len(tests), 1, self._matching.shape[1]), dtype=np.uint64)
+            while (width := reach.shape[1]) < trees.shape[1]:
+                matched = reach & self._matching[tests[:, width : 2 * width]]
+                turns = np.bitwise_or.reduce(matched, axis=1).view(np.uint8)
+                paths[some] += paths[some] + np.unpackbits(turns, axis=1, count=self._n_rows)
+                reach = np.stack([reach ^ matched, matched], 2).reshape(len(tests), 2 * width, -1)
+        return paths
+
+    def predict(self, trees: np.ndarray) -> np.ndarray:
+        """The sum of the trees' outputs for each row."""
+        total = np.zeros(self._n_rows)
+        for values, paths in zip(trees["value"].astype(float), self.paths(trees)):
+            total += values.take(paths)
+        return total
+
+
+def draft_trees(
+    codes: np.ndarray,
+    n_measures: int,
+    row_hashes: np.ndarray,
+    residuals: np.ndarray,
+    tree_numbers: range,
+    settings: BoosterSettings,
+) -> np.ndarray:
+    """Boost on one shard for a few trees, to find their shapes."""
+    shard = Shard(codes, n_measures)
+    router = Router(codes, n_measures, [shard.tests])
+    trees = empty_trees(len(tree_numbers), settings.max_depth)
+    for tree, tree_no in zip(trees, tree_numbers):
+        rows = np.flatnonzero(row_draws(row_hashes, settings.seed, tree_no) < settings.row_sample)
+        random = np.random.default_rng([settings.seed, tree_no])
+        usable = shard.sample_features(settings.feature_sample, random)
+        nodes = np.ones(1, dtype=np.intp)
+        for tests in shard.grow(
+            rows, residuals, settings.max_depth, usable, settings.min_leaf_rows, settings.min_gain
+        ):
+            tree["test"][nodes] = tests
+            nodes = (2 * nodes[tests != NO_SPLIT, None] + (0, 1)).ravel()
+        paths = router.paths(tree[None])[0].astype(np.intp)
+        counts = np.bincount(paths[rows], minlength=len(tree))
+        _fit_leaves(tree, counts, np.bincount(paths[rows], residuals[rows], len(tree)), settings)
+        residuals = residuals - tree["value"].take(paths)
+    return trees
+
+
+def tally_trees(
+    trees: np.ndarray,
+    paths: np.ndarray,
+    row_hashes: np.ndarray,
+    residuals: np.ndarray,
+    tree_numbers: range,
+    settings: BoosterSettings,
+) -> np.ndarray:
+    """What :func:`settle_trees` needs to know of a block of rows. Tallies of blocks add up.
+
+    For each leaf, over the rows in its tree's sample: how many also lie in each leaf of the
+    earlier trees, how many there are, and the sum of their residuals.
+    """
+    is_leaf = _leaf_paths(trees)
+    leaves = np.empty(paths.shape, dtype=np.intp)
+    tables, n_earlier = [], 0
+    for place, tree_no in enumerate(tree_numbers):
+        n_leaves, width = is_leaf[place].sum(), n_earlier + 2
+        leaf = (is_leaf[place].cumsum() - 1).take(paths[place])
+        np.add(leaf, n_earlier, out=leaves[place])
+        # Rows outside the sample go to a spare line, which is then cut off.
+        sampled = row_draws(row_hashes, settings.seed, tree_no) < settings.row_sample
+        line = (leaf + 1) * sampled
+        pairs = line * width + leaves[:place]
+        table = np.bincount(pairs.ravel(), minlength=(n_leaves + 1) * width)
+        table = table.reshape(-1, width).astype(float)
+        table[:, -2] = np.bincount(line, minlength=n_leaves + 1)
+        table[:, -1] = np.bincount(line, residuals, n_leaves + 1)
+        tables.append(table[1:].ravel())
+        n_earlier += n_leaves
+    return np.concatenate(tables)
+
+
+def settle_trees(drafts: np.ndarray, tally: np.ndarray, settings: BoosterSettings) -> np.ndarray:
+    """Prune and value drafted trees exactly as boosting on all rows, one tree at a time, would.
+
+    A leaf's residual sum shrinks by each earlier leaf's value for every row that the two share.
+    """
+    trees, earlier_values = drafts.copy(), np.zeros(0)
+    for tree, is_leaf in zip(trees, _leaf_paths(drafts)):
+        shape = is_leaf.sum(), len(earlier_values) + 2
+        table, tally = np.split(tally, [np.prod(shape)])
+        table = table.reshape(shape)
+        counts, sums = np.zeros((2, len(tree)))
+        counts[is_leaf] = table[:, -2]
+        sums[is_leaf] = table[:, -1] - table[:, :-2] @ earlier_values
+        _fit_leaves(tree, counts, sums, settings)
+        earlier_values = np.append(earlier_values, tree["value"][is_leaf])
+    return trees
+
+
+def empty_trees(n_trees: int, depth: int) -> np.ndarray:
+    return np.full((n_trees, 2**depth), np.array((NO_SPLIT, 0), dtype=NODE))
+
+
+def _nodes_on_paths(n_paths: int) -> np.ndarray:
+    """For each path, its nodes from the root to the bottom of the heap."""
+    return np.arange(n_paths, 2 * n_paths)[:, None] >> np.arange(n_paths.bit_length())[::-1]
+
+
+def _leaf_paths(trees: np.ndarray) -> np.ndarray:
+    """Which paths rows can take: those that never turn at a node without a split."""
+    nodes = _nodes_on_paths(trees.shape[1])
+    turns = nodes[:, 1:] % 2 == 1
+    return ~(turns & (trees["test"][:, nodes[:, :-1]] == NO_SPLIT)).any(axis=2)
+
+
+def _fit_leaves(
+    tree: np.ndarray, counts: np.ndarray, sums: np.ndarray, settings: BoosterSettings
+) -> None:
+    """Given each path's rows and residual sum, keep the splits that pay and set the leaf values."""
+    nodes = _nodes_on_paths(len(tree))
+    counts, sums = (np.bincount(nodes.ravel(), x.repeat(nodes.shape[1])) for x in (counts, sums))
+    inner = slice(len(tree))
+    gains = split_gain(counts[1::2], sums[1::2], counts[inner], sums[inner], settings.min_leaf_rows)
+    # A split is only as strong as the weakest split above it.
+    gains[nodes[:, :-1]] = np.minimum.accumulate(gains[nodes[:, :-1]], axis=1)
+    kept = gains > settings.min_gain
+    if settings.max_leaves:
+        kept[np.argsort(-gains, kind="stable")[settings.max_leaves - 1 :]] = False
+    leaf = nodes[np.arange(len(tree)), kept[nodes[:, :-1]].sum(axis=1)]
+    tree["test"][~kept] = NO_SPLIT
+    tree["value"] = settings.learning_rate * sums[leaf] / np.maximum(counts[leaf], 1)

@@ -1,0 +1,172 @@
+"""A random forest of deep squared-error trees.
+
+All trees are drafted at once, spread over the shards, and one pass over the training rows settles
+their leaves (see :mod:`dialworth.learners.sharding`). A tree has at most a leaf per row of its
+shard, so the model's size is bounded by the settings and not by the table.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dialworth.features.stage import FittedStage
+from dialworth.functions.columns import col
+from dialworth.learners import sharding
+from dialworth.learners.arrow import blocks
+from dialworth.learners.base import PREDICTION, Learner, NothingToLearn
+from dialworth.learners.growth import NO_SPLIT, Shard, encode
+from dialworth.learners.sharding import row_draws, tally_row
+from dialworth.operators.joins import LookupTable
+from dialworth.operators.shape import spread
+from dialworth.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# How often a row occurs in a bootstrap sample of a large table follows this Poisson(1) law.
+_BOOTSTRAP_CDF = np.cumsum([1 / (math.e * math.factorial(k)) for k in range(13)])
+_STEPS_PER_SWEEP = 4
+
+
+@dataclass(eq=False)
+class ForestModel(FittedStage):
+    """The mean of trees, kept as a row per tree with its packed ``tests`` and leaf ``values``."""
+
+    cuts: Sequence[Sequence[float]]
+    trees: LookupTable
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        packed = self.trees.rows.toArrow().sort_by("tree_no").to_pylist()
+        cuts, shared = self.cuts, dataset.sparkSession.sparkContext.broadcast(packed)
+
+        @F.arrow_udf("double")
+        def predict(measures: pa.Array, slots: pa.Array) -> pa.Array:
+            codes = encode(measures, slots, cuts)
+            outputs = np.array(
+                [
+                    np.frombuffer(tree["values"])[_leaf_numbers(tree["tests"], codes, len(cuts))]
+                    for tree in shared.value
+                ]
+            )
+            mean = sum(outputs) / len(outputs)
+            return pa.array(mean.clip(outputs.min(axis=0), outputs.max(axis=0)))
+
+        return dataset.withColumn(PREDICTION, predict("measures", "slots"))
+
+
+@dataclass(eq=False)
+class RandomForest(Learner):
+    """Fits trees on bootstrap samples of all rows. Every split may use any feature."""
+
+    n_trees: int = 200
+    max_depth: int = 64
+    seed: int = 42
+    shard_rows: int = sharding.SHARD_ROWS
+
+    def _fit(self, dataset: DataFrame) -> ForestModel:
+        examples = self.examples(dataset)
+        n_rows = examples.count()
+        if not n_rows:
+            raise NothingToLearn()
+        cuts = sharding.learn_cuts(examples)
+        rows = spread(examples, "id").select("*", sharding.row_hash())
+        tests = self._draft(rows, cuts, math.ceil(n_rows / self.shard_rows))
+        values = self._settle(rows, cuts, tests, sharding.count_blocks(rows, n_rows))
+        # A tree whose sample of a tiny table came out empty has nothing to say.
+        grown = [number for number in range(self.n_trees) if values[number]]
+        if not grown:
+            raise NothingToLearn()
+        trees = pa.Table.from_pylist(
+            [{"tree_no": n, "tests": tests[n], "values": values[n]} for n in grown]
+        )
+        table = LookupTable(dataset.sparkSession.createDataFrame(trees), trees.nbytes)
+        return ForestModel(cuts, table)
+
+    def _draft(self, rows: DataFrame, cuts: Sequence[Sequence[float]], n_shards: int) -> list[bytes]:
+        """Each tree's tests, level by level. A team of trees shares a task and a shard."""
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        n_trees, max_depth, seed = self.n_trees, self.max_depth, self.seed
+        # A multiple of the shards, so that a tree's shard does not depend on the cluster's size.
+        n_teams = n_shards * math.ceil(2 * cores / n_shards)
+
+        def draft(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
+            table = table.sort_by("id")
+            shard = Shard(encode(table["measures"], table["slots"], cuts), len(cuts))
+            target = table["label"].to_numpy() - table["label"][0].as_py()
+            members, drafts = range(key[0].as_py(), n_trees, n_teams), []
+            for tree_no in members:
+                sample = np.arange(len(table)).repeat(_bootstrap_counts(table, seed, tree_no))
+                levels = shard.grow(sample, target, max_depth)
+                bottom = np.full(2 * np.count_nonzero(levels[-1] != NO_SPLIT), NO_SPLIT)
+                drafts.append(np.concatenate([*levels, bottom], dtype=np.int32).tobytes())
+            return pa.table({"tree_no": list(members), "tests": drafts})
+
+        shard = sharding.shard_number(n_shards)
+        last_team = F.lit(min(n_teams, n_trees) - 1)
+        drafts = dict(
+            rows.where(shard <= last_team)
+            .withColumn("team", F.explode(F.sequence(shard, last_team, F.lit(n_shards))))
+            .repartitionById(min(n_teams, n_trees), col("team"))
+            .groupBy("team")
+            .applyInArrow(draft, "tree_no BIGINT, tests BINARY")
+            .collect()
+        )
+        stump = np.int32(NO_SPLIT).tobytes()
+        return [drafts.get(tree_no, stump) for tree_no in range(n_trees)]
+
+    def _settle(
+        self, rows: DataFrame, cuts: Sequence[Sequence[float]], tests: list[bytes], n_blocks: int
+    ) -> dict[int, bytes]:
+        """Each tree's leaf values: the mean label of its whole bootstrap sample in each leaf."""
+        seed, shared = self.seed, rows.sparkSession.sparkContext.broadcast(tests)
+
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks(batches):
+                codes = encode(block["measures"], block["slots"], cuts)
+                labels = block["label"].to_numpy()
+                for tree_no, tree in enumerate(shared.value):
+                    leaf = _leaf_numbers(tree, codes, len(cuts))
+                    n_leaves = np.count_nonzero(np.frombuffer(tree, np.int32) == NO_SPLIT)
+                    counts = _bootstrap_counts(block, seed, tree_no)
+                    amounts = [np.bincount(leaf, x, n_leaves) for x in (counts, counts * labels)]
+                    yield tally_row(tree_no, block, np.concatenate(amounts))
+
+        def settle(tree_no: int, total: np.ndarray) -> bytes:
+            counts, sums = total.reshape(2, -1)
+            return (sums / counts).tobytes() if counts.all() else b""
+
+        tallies = rows.mapInArrow(tally, sharding.TALLY_SCHEMA)
+        try:
+            return sharding.settle_tallies(tallies, n_blocks, self.n_trees, settle)
+        finally:
+            shared.destroy()
+
+
+def _bootstrap_counts(rows: pa.Table, seed: int, tree_no: int) -> np.ndarray:
+    return np.searchsorted(_BOOTSTRAP_CDF, row_draws(rows["row_hash"].to_numpy(), seed, tree_no))
+
+
+def _leaf_numbers(tree: bytes, codes: np.ndarray, n_measures: int) -> np.ndarray:
+    """The leaf that each row reaches. The children of a tree's n-th split follow at 2n - 1."""
+    tests = np.frombuffer(tree, np.int32)
+    n_columns, n_rows = codes.shape
+    inner, column = tests != NO_SPLIT, tests % n_columns
+    # A leaf is its own child and matches no row, so rows can rest there between sweeps.
+    child = np.where(inner, 2 * inner.cumsum() - 1, np.arange(len(tests)))
+    n_matching = (np.where(column < n_measures, tests + 1, 1) * inner).astype(np.uint32)
+    column_start = column.astype(np.intp) * n_rows
+
+    reached = np.zeros(n_rows, dtype=np.intp)
+    rows, node = np.arange(n_rows), reached
+    while len(rows):
+        for _ in range(_STEPS_PER_SWEEP):
+            below_test = tests.take(node) - codes.take(column_start.take(node) + rows)
+            node = child.take(node) + (below_test.view(np.uint32) < n_matching.take(node))
+        reached[rows] = node
+        moving = np.flatnonzero(inner.take(node))
+        rows, node = rows.take(moving), node.take(moving)
+    return ((~inner).cumsum() - 1)[reached]

@@ -1,0 +1,210 @@
+"""Nearest-neighbor regression by Euclidean distance over measures and indicators.
+
+No step compares all pairs, and every task works on tiles of bounded size.
+
+1. *Sorted runs.* Queries and training points are sorted together, under several orders of the
+   columns, and cut into short runs. Similar rows tend to share a run under some order, so the
+   best finds from a query's runs are most of its true neighbors. This is the approximate search.
+2. *Boxes.* For the exact search, the points are sorted into cells, and cells are grouped into a
+   hierarchy of bounding boxes. A query descends by joins into only those boxes that could hold
+   something nearer than what step 1 found for it.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from dialworth.features.stage import FittedStage
+from dialworth.functions.columns import col, total
+from dialworth.learners.base import PREDICTION, Learner, NothingToLearn
+from dialworth.learners.neighbor_tasks import CANDIDATE_SCHEMA, nearest_in_tile
+from dialworth.operators.joins import LookupTable, lookup
+from dialworth.operators.ranking import with_position
+from dialworth.operators.shape import spread
+from dialworth.sources.scratch import materialize, materialize_measured
+
+_BOX_FAN_OUT = 16
+_QUERY_TILES_PER_TASK = 4
+
+
+@dataclass(eq=False)
+class NearestNeighbors(Learner):
+    """Keeps the training rows. More ``sort_orders`` make the approximate search more exact."""
+
+    k: int = 5
+    exact: bool = True
+    sort_orders: int = 4
+    tile_rows: int = 4096
+
+    def _fit(self, dataset: DataFrame) -> "NeighborModel":
+        points = LookupTable.stored(self.examples(dataset))
+        widths = points.rows.select(F.size("measures")).take(1)
+        if not widths:
+            raise NothingToLearn()
+        level_counts = (
+            points.rows.select(F.posexplode("slots").alias("place", "slot"))
+            .groupBy("place")
+            .agg(F.approx_count_distinct("slot").alias("n_levels"))
+            .select("n_levels", "place")
+        )
+        coarse_to_fine = [row.place for row in sorted(level_counts.collect())]
+        return NeighborModel(
+            key=self.key,
+            k=self.k,
+            exact=self.exact,
+            sort_orders=self.sort_orders,
+            tile_rows=self.tile_rows,
+            n_measures=widths[0][0],
+            coarse_to_fine=coarse_to_fine,
+            points=points,
+        )
+
+
+@dataclass(eq=False)
+class NeighborModel(FittedStage):
+    """Adds ``neighbor_ids`` and ``distances``, nearest first, and their mean label ``prediction``.
+
+    A row that was also fitted is its own neighbor. Works on batch tables with a unique key.
+    """
+
+    key: str
+    k: int
+    exact: bool
+    sort_orders: int
+    tile_rows: int
+    n_measures: int
+    coarse_to_fine: Sequence[int]
+    points: LookupTable
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        queries = dataset.select(col(self.key).cast("bigint").alias("id"), "measures", "slots")
+        found = materialize(self._best(self._search_runs(queries)))
+        radius = F.when(F.count("*") == self.k, F.max("squared"))
+        radii = found.groupBy(col("query_id").alias("id")).agg(radius.alias("radius"))
+        # Queries whose runs held too few points are searched exactly in either mode.
+        unsettled = queries.join(radii, "id", "left").fillna(math.inf, "radius")
+        unsettled = unsettled.where(col("radius") > 0 if self.exact else col("radius") == math.inf)
+        unsettled, n_unsettled = materialize_measured(unsettled, F.count("*"))
+        if n_unsettled:
+            found = self._best(found.unionByName(self._search_boxes(spread(unsettled, "id"))))
+
+        nearest = F.sort_array(F.collect_list(F.struct("squared", "id")))
+        answers = found.groupBy(col("query_id").alias(self.key)).agg(
+            nearest["id"].alias("neighbor_ids"),
+            F.transform(nearest["squared"], F.sqrt).alias("distances"),
+            F.avg("label").alias(PREDICTION),
+        )
+        return dataset.join(answers, self.key)
+
+    def _best(self, candidates: DataFrame) -> DataFrame:
+        """Each query's ``k`` nearest candidates, each once."""
+        nearest_first = Window.partitionBy("query_id").orderBy("squared", "id")
+        ranked = candidates.withColumn("rank", F.dense_rank().over(nearest_first))
+        return ranked.where(col("rank") <= self.k).drop("rank").distinct()
+
+    def _search_runs(self, queries: DataFrame) -> DataFrame:
+        columns = list(reversed(self.coarse_to_fine))
+        turns = sorted({len(columns) * step // self.sort_orders for step in range(self.sort_orders)})
+        sort_keys = F.array(*(_slots_in_order(columns[turn:] + columns[:turn]) for turn in turns))
+        rows = self.points.rows.unionByName(queries, allowMissingColumns=True).select(
+            "*", F.posexplode(sort_keys).alias("sort_order", "sort_key")
+        )
+        # Hashing mixes queries among the points even where many rows are alike.
+        order = [col("sort_key"), col("measures"), F.xxhash64("id"), col("label")]
+        placed = with_position(rows, order, "position", ["sort_order"])
+        runs = placed.withColumns(
+            {"run": F.floor(col("position") / self.tile_rows), "radius": F.lit(math.inf)}
+        )
+        return self._search_tiles(runs, "sort_order", "run")
+
+    def _search_boxes(self, queries: DataFrame) -> DataFrame:
+        points, n_cells = self._points_in_cells()
+        visits = queries.withColumn("cell", F.lit(0).cast("bigint"))
+        for boxes in self._box_levels(points, n_cells):
+            visits = (
+                lookup(visits.withColumnRenamed("cell", "parent"), boxes, ["parent"], "inner")
+                .where(self._distance_to_box() < col("radius"))
+                .select(visits.columns)
+            )
+
+        # A popular cell is copied to as many tasks as its visitors need.
+        n_copies = F.ceil(F.count("*") / (_QUERY_TILES_PER_TASK * self.tile_rows))
+        copies = LookupTable.stored(visits.groupBy("cell").agg(n_copies.alias("n_copies")))
+        visits = lookup(visits, copies, ["cell"], "inner").withColumn(
+            "copy", F.expr("pmod(xxhash64(id), n_copies)")
+        )
+        points = lookup(points, copies, ["cell"], "inner").withColumn(
+            "copy", F.expr("explode(sequence(0, n_copies - 1))")
+        )
+        return self._search_tiles(visits.unionByName(points, True), "cell", "copy")
+
+    def _search_tiles(self, rows: DataFrame, *tile: str) -> DataFrame:
+        """Compare each tile's queries, which are its rows without a label, with its points."""
+        spark, k = rows.sparkSession, self.k
+        # Left to itself Spark sizes tasks by their bytes, and these are few but slow.
+        configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n_tasks = max(configured, 2 * spark.sparkContext.defaultParallelism)
+
+        def search(tile_rows: pa.Table) -> pa.Table:
+            return nearest_in_tile(tile_rows, k)
+
+        return (
+            rows.select(*tile, "id", "label", "radius", "measures", "slots")
+            .repartition(n_tasks, *tile)
+            .groupBy(*tile)
+            .applyInArrow(search, CANDIDATE_SCHEMA)
+        )
+
+    def _points_in_cells(self) -> tuple[DataFrame, int]:
+        # Of points with equal features, no answer can need more than k.
+        copy_no = F.row_number().over(Window.partitionBy("slots", "measures").orderBy("id"))
+        needed = self.points.rows.withColumn("copy_no", copy_no).where(col("copy_no") <= self.k)
+        needed, n_points = materialize_measured(needed.drop("copy_no"), F.count("*"))
+        order = [_slots_in_order(self.coarse_to_fine), col("measures"), col("id")]
+        placed = with_position(needed, order, "cell")
+        points = placed.withColumn("cell", F.floor(col("cell") / self.tile_rows))
+        return points, math.ceil(n_points / self.tile_rows)
+
+    def _box_levels(self, points: DataFrame, n_cells: int) -> list[LookupTable]:
+        """The boxes from the top down: ranges of measures, and masks of the levels present."""
+        parts = {}
+        for place in range(self.n_measures):
+            parts[f"low_{place}"] = F.min, col("measures")[place]
+            parts[f"high_{place}"] = F.max, col("measures")[place]
+        for place in self.coarse_to_fine:
+            parts[f"mask_{place}"] = F.bit_or, _level_bit(place)
+        boxes = points.select("cell", *(value.alias(name) for name, (_, value) in parts.items()))
+        enclosing = [merge(name).alias(name) for name, (merge, _) in parts.items()]
+
+        levels = []
+        while not levels or _BOX_FAN_OUT ** len(levels) < n_cells:
+            parent = F.floor(col("cell") / _BOX_FAN_OUT).alias("parent")
+            levels.append(LookupTable.stored(boxes.groupBy("cell").agg(parent, *enclosing)))
+            boxes = levels[-1].rows.withColumn("cell", col("parent"))
+        return levels[::-1]
+
+    def _distance_to_box(self) -> Column:
+        """A lower bound on the squared distance from a query to any point in a box."""
+        terms = [
+            F.expr(f"pow(greatest(low_{i} - measures[{i}], measures[{i}] - high_{i}, 0), 2)")
+            for i in range(self.n_measures)
+        ]
+        for place in self.coarse_to_fine:
+            own, present = _level_bit(place), col(f"mask_{place}")
+            # Different levels differ in two indicators, or in one if a side sets none.
+            cost = 2 - own.bitwiseOR(present).bitwiseAND(1)
+            terms.append(F.when(own.bitwiseAND(present) == 0, cost).otherwise(0))
+        return total(terms)
+
+
+def _slots_in_order(places: Sequence[int]) -> Column:
+    return F.expr(f"CAST(array({', '.join(f'slots[{place}]' for place in places)}) AS ARRAY<INT>)")
+
+
+def _level_bit(place: int) -> Column:
+    """Bit 0 if the column sets no indicator. Levels share the other 63, which only widens boxes."""
+    return F.expr(f"shiftleft(1L, slots[{place}] % 63 + 1)")

@@ -1,0 +1,113 @@
+"""How the tree learners divide their work among tasks.
+
+Choosing every split from the whole table takes a pass over it per tree level, thousands for one
+model. The tree learners work in two steps instead, which need a few dozen:
+
+1. *Draft.* Rows are hashed into shards of bounded size. A task grows the shapes of several trees
+   on one shard, and different trees come from different shards.
+2. *Settle.* Every training row is routed through the drafts. Partitions tally what reaches each
+   leaf, Spark adds up the tallies, and the leaf values follow exactly from all rows.
+"""
+
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from dialworth.functions.columns import col
+from dialworth.learners.arrow import BLOCK_ROWS
+from dialworth.operators.quantiles import group_quantiles
+from dialworth.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+SHARD_ROWS = 32_768
+MAX_BINS = 255
+MERGE_FAN_IN = 64
+TALLY_SCHEMA = "owner INT, part BIGINT, size BIGINT, cells BINARY, amounts BINARY"
+
+
+def learn_cuts(examples: DataFrame) -> list[list[float]]:
+    """For each measure, the quantiles that cut it into at most ``MAX_BINS`` bins."""
+    cells = examples.select(F.posexplode("measures").alias("place", "value"))
+    probabilities = [step / MAX_BINS for step in range(1, MAX_BINS)]
+    found = group_quantiles(cells, ["place"], "value", probabilities)
+    # A hair above the quantile, so that a value sitting on it cannot change bins by noise.
+    return [
+        (np.unique(row.quantiles) + 1e-9 * np.ptp(row.quantiles)).tolist()
+        for row in sorted(found.collect())
+    ]
+
+
+def shard_number(n_shards: int) -> Column:
+    return F.pmod(F.xxhash64("id", F.lit("shard")), F.lit(n_shards)).cast("int")
+
+
+def row_hash() -> Column:
+    return F.xxhash64("id").alias("row_hash")
+
+
+def row_draws(row_hashes: np.ndarray, seed: int, tree_no: int) -> np.ndarray:
+    """A number in [0, 1) per row for one tree's sample, the same in whichever task the row is."""
+    multiplier = np.random.SeedSequence([seed, tree_no]).generate_state(1)[0] | np.uint32(1)
+    return (row_hashes.astype(np.uint32) * multiplier) * 2.0**-32
+
+
+def tally_row(owner: int, block: pa.Table, amounts: np.ndarray) -> pa.RecordBatch:
+    """One block's vector of amounts for one tree or model, as a sparse row of ``TALLY_SCHEMA``."""
+    return _pack(owner, block["row_hash"][0].as_py(), amounts)
+
+
+def settle_tallies(
+    tallies: DataFrame, n_blocks: int, n_owners: int, settle: Callable[[int, np.ndarray], bytes]
+) -> dict[int, bytes]:
+    """Add up each owner's tallies and return what ``settle(owner, total)`` makes of them.
+
+    The sum is taken in a tree, so no task merges much more than ``MERGE_FAN_IN`` vectors at once.
+    """
+    cores = tallies.sparkSession.sparkContext.defaultParallelism
+
+    def merge(key: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_pack(key[0].as_py(), key[1].as_py(), _total(parts))])
+
+    def finish(key: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
+        return pa.table({"owner": [key[0]], "result": [settle(key[0].as_py(), _total(parts))]})
+
+    while n_blocks > MERGE_FAN_IN:
+        n_blocks = math.ceil(n_blocks / MERGE_FAN_IN)
+        tallies = (
+            tallies.withColumn("part", F.pmod("part", F.lit(n_blocks)))
+            .repartition(cores, "owner", "part")
+            .groupBy("owner", "part")
+            .applyInArrow(merge, TALLY_SCHEMA)
+        )
+    by_owner = tallies.repartitionById(min(cores, n_owners), col("owner")).groupBy("owner")
+    return dict(by_owner.applyInArrow(finish, "owner INT, result BINARY").collect())
+
+
+def count_blocks(rows: DataFrame, n_rows: int) -> int:
+    """An upper bound on the number of blocks that a pass over the rows tallies."""
+    return n_rows // BLOCK_ROWS + rows.rdd.getNumPartitions()
+
+
+def _pack(owner: int, part: int, amounts: np.ndarray) -> pa.RecordBatch:
+    cells = np.flatnonzero(amounts != 0)
+    return pa.record_batch(
+        {
+            "owner": pa.array([owner], pa.int32()),
+            "part": [part],
+            "size": [len(amounts)],
+            "cells": [cells.astype(np.int32).tobytes()],
+            "amounts": [amounts[cells].tobytes()],
+        }
+    )
+
+
+def _total(parts: pa.Table) -> np.ndarray:
+    total = np.zeros(parts["size"][0].as_py())
+    for cells, amounts in zip(parts["cells"], parts["amounts"]):
+        total[np.frombuffer(cells.as_buffer(), np.int32)] += np.frombuffer(amounts.as_buffer())
+    return total
