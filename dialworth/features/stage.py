@@ -1,19 +1,14 @@
 """Base classes that let a plain dataclass be a stage of a ``pyspark.ml.Pipeline``."""
 
+import json
 from dataclasses import fields
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.util import (
-    DefaultParamsReader,
-    DefaultParamsWriter,
-    MLReadable,
-    MLReader,
-    MLWritable,
-    MLWriter,
-)
+from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql.types import StructType
 
 from dialworth.operators.joins import LookupTable
+from dialworth.sources.filesystem import write_text
 
 
 class LearningStage(Estimator):
@@ -58,8 +53,14 @@ class _StageWriter(MLWriter):
                 }
             else:
                 values[field.name] = value
-        state = {"values": values, "tables": tables}
-        DefaultParamsWriter.saveMetadata(self._stage, path, self.sparkSession, state)
+        # A pipeline finds each stage's reader through the "class" entry of its metadata.
+        stage_class = type(self._stage)
+        state = {
+            "class": f"{stage_class.__module__}.{stage_class.__name__}",
+            "values": values,
+            "tables": tables,
+        }
+        write_text(self.sparkSession, f"{path}/metadata/stage.json", json.dumps(state))
 
 
 class _StageReader(MLReader):

@@ -1,8 +1,8 @@
 """Squared-error gradient-boosted trees.
 
-Each pass over the training rows adds ``TREES_PER_PASS`` trees, drafted on a shard and settled on
-all rows (see :mod:`dialworth.learners.sharding`). Any number of boosters can share the passes, so
-a cross-validated search reads the table no more often than its longest candidate would alone.
+Each pass over the training rows adds a few dozen trees, drafted on a shard and settled on all rows
+(see :mod:`dialworth.learners.sharding`). Any number of boosters can share the passes, so a
+cross-validated search reads the table no more often than its longest candidate would alone.
 """
 
 import math
@@ -39,7 +39,8 @@ from dialworth.sources.scratch import ScratchTable
 
 ship_with_tasks(__name__)
 
-TREES_PER_PASS = 30
+# Settling costs the square of the trees in a pass, so long passes only pay on little work.
+_LONG_PASS, _SHORT_PASS, _LITTLE_WORK = 60, 30, 200_000
 # Stored residuals are brought up to date once replaying newer trees costs more than a rewrite.
 _REPLAY_LIMIT = 240
 _NO_FOLD = -1
@@ -129,8 +130,9 @@ class _Fit(NamedTuple):
     settings: BoosterSettings
     held_out: int
 
-    def tree_numbers(self, pass_no: int) -> range:
-        return range(self.settings.n_trees)[pass_no * TREES_PER_PASS :][:TREES_PER_PASS]
+    def among(self, tree_numbers: range) -> range:
+        """Those of the tree numbers that this booster has."""
+        return range(tree_numbers.start, min(tree_numbers.stop, self.settings.n_trees))
 
     def unpack(self, trees: bytes) -> np.ndarray:
         return np.frombuffer(trees, dtype=NODE).reshape(-1, 2**self.settings.max_depth)
@@ -182,11 +184,12 @@ class _Training:
     def passes(self) -> Iterator[dict[int, np.ndarray]]:
         """Grow all boosters to their full size, yielding the trees that each pass adds to each."""
         longest = max(fit.settings.n_trees for fit in self._fits)
-        for pass_no in range(math.ceil(longest / TREES_PER_PASS)):
+        length = _LONG_PASS if self._n_rows * len(self._fits) <= _LITTLE_WORK else _SHORT_PASS
+        for pass_no, first in enumerate(range(0, longest, length)):
             if sum(map(len, self._unapplied)) >= _REPLAY_LIMIT:
                 self._store(self._current_rows())
-            work = _Pass(pass_no, self._fits, self.cuts, self._unapplied)
-            added = self._settle(work, self._draft(work))
+            work = _Pass(range(first, first + length), self._fits, self.cuts, self._unapplied)
+            added = self._settle(work, self._draft(work, pass_no % self._n_shards))
             for number, trees in added.items():
                 self._unapplied[number] = np.concatenate([self._unapplied[number], trees])
             yield added
@@ -224,7 +227,7 @@ class _Training:
 
         return self._table.rows.withColumn("residuals", updated("measures", "slots", "residuals"))
 
-    def _draft(self, work: "_Pass") -> dict[int, np.ndarray]:
+    def _draft(self, work: "_Pass", shard_no: int) -> dict[int, np.ndarray]:
         """Deal the growing boosters out to teams, and send each team this pass's shard."""
         growing = sorted(work.growing(), key=lambda number: self._fits[number].settings.max_depth)
         n_teams = min(self._cores, len(growing))
@@ -236,7 +239,7 @@ class _Training:
 
         n_shards = self._n_shards
         found = dict(
-            self._table.rows.where(col("shard") == work.pass_no % n_shards)
+            self._table.rows.where(col("shard") == shard_no)
             .select("row_hash", "fold", "measures", "slots", F.posexplode(shares))
             .withColumnsRenamed({"pos": "team", "col": "residuals"})
             .repartitionById(n_teams, col("team"))
@@ -247,7 +250,7 @@ class _Training:
         drafts = {}
         for number in growing:
             fit = self._fits[number]
-            stumps = empty_trees(len(fit.tree_numbers(work.pass_no)), fit.settings.max_depth)
+            stumps = empty_trees(len(fit.among(work.tree_numbers)), fit.settings.max_depth)
             drafts[number] = fit.unpack(found[number]) if found else stumps
         return drafts
 
@@ -271,13 +274,13 @@ def _pick(array: str, places: Sequence[int]) -> Column:
 class _Pass(NamedTuple):
     """What tasks know during one pass. ``unapplied`` holds the trees newer than the residuals."""
 
-    pass_no: int
+    tree_numbers: range
     fits: Sequence[_Fit]
     cuts: Sequence[Sequence[float]]
     unapplied: Sequence[np.ndarray]
 
     def growing(self) -> list[int]:
-        return [number for number, fit in enumerate(self.fits) if fit.tree_numbers(self.pass_no)]
+        return [number for number, fit in enumerate(self.fits) if fit.among(self.tree_numbers)]
 
     def draft(self, members: Sequence[int], shard: pa.Table, n_shards: int) -> pa.Table:
         shard = shard.sort_by("row_hash")
@@ -292,7 +295,7 @@ class _Pass(NamedTuple):
                 len(self.cuts),
                 shard["row_hash"].to_numpy()[rows],
                 (stored - router.predict(self.unapplied[number]))[rows],
-                fit.tree_numbers(self.pass_no),
+                fit.among(self.tree_numbers),
                 fit.settings._replace(min_gain=fit.settings.min_gain / n_shards),
             )
             drafts.append(trees.tobytes())
@@ -310,7 +313,7 @@ class _Pass(NamedTuple):
                 router.paths(trees).take(rows, axis=1),
                 block["row_hash"].to_numpy()[rows],
                 (stored[number] - router.predict(self.unapplied[number]))[rows],
-                fit.tree_numbers(self.pass_no),
+                fit.among(self.tree_numbers),
                 fit.settings,
             )
             yield tally_row(number, block, amounts)

@@ -123,13 +123,15 @@ class NeighborModel(FittedStage):
 
     def _search_boxes(self, queries: DataFrame) -> DataFrame:
         points, n_cells = self._points_in_cells()
-        visits = queries.withColumn("cell", F.lit(0).cast("bigint"))
-        for boxes in self._box_levels(points, n_cells):
-            visits = (
-                lookup(visits.withColumnRenamed("cell", "parent"), boxes, ["parent"], "inner")
-                .where(self._distance_to_box() < col("radius"))
-                .select(visits.columns)
-            )
+        top, *lower = self._box_levels(points, n_cells)
+        in_reach = self._distance_to_box() < col("radius")
+        # The top level has at most _BOX_FAN_OUT boxes.
+        top_boxes = top.rows.agg(F.collect_list(F.struct("*"))).scalar()
+        visits = queries.withColumn("top", top_boxes).select(*queries.columns, F.inline("top"))
+        for boxes in lower:
+            parents = visits.where(in_reach).select(*queries.columns, col("cell").alias("parent"))
+            visits = lookup(parents, boxes, ["parent"], "inner")
+        visits = visits.where(in_reach).select(*queries.columns, "cell")
 
         # A popular cell is copied to as many tasks as its visitors need.
         n_copies = F.ceil(F.count("*") / (_QUERY_TILES_PER_TASK * self.tile_rows))

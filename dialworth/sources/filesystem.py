@@ -1,5 +1,7 @@
 """Folder operations on whichever file system a path names (HDFS, an object store, local disk)."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -23,7 +25,8 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if there already is one."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file without starting a job, failing if there already is one."""
     file_system, location = resolve(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())

@@ -33,7 +33,7 @@ def new_version(spark: SparkSession, location: str) -> Iterator[str]:
     number = int(_VERSION.fullmatch(earlier[0]).group(1)) + 1 if earlier else 1
     folder = f"{location}/v{number:08d}-{uuid.uuid4().hex[:8]}"
     yield folder
-    filesystem.create_marker(spark, f"{folder}/{_MARKER}")
+    filesystem.write_text(spark, f"{folder}/{_MARKER}", "")
 
 
 def current_version(spark: SparkSession, location: str) -> str:

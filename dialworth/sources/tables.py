@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dialworth.schemas import TABLE_SCHEMAS
 
-_BYTES_PER_TRIGGER = 64 * 2**30
+BYTES_PER_TRIGGER = 64 * 2**30
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,7 +17,7 @@ def read_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, bytes_per_trigger: int = _BYTES_PER_TRIGGER
+    spark: SparkSession, folder: str, name: str, bytes_per_trigger: int = BYTES_PER_TRIGGER
 ) -> DataFrame:
     """The same table as a stream of its files, present and future, in batches of bounded size."""
     # The file source refuses a path that names a single file, but accepts a pattern matching it.

@@ -1,14 +1,34 @@
-"""Comparing a Spark result with a DuckDB statement over the same tables."""
+"""Looking at Spark results: as plain rows, as a plan, or against a DuckDB statement."""
+
+import io
+from contextlib import redirect_stdout
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
+from dialworth.functions.columns import cols
 from dialworth.schemas import TABLE_SCHEMAS
 
 
+def rows(df: DataFrame, *order: str) -> list[tuple]:
+    """The rows as tuples, sorted by the given columns or else by all of them."""
+    return [tuple(row) for row in df.orderBy(cols(order or df.columns)).collect()]
+
+
+def values(df: DataFrame, column: Column | str) -> list:
+    """One expression's values, in the order in which the rows were built."""
+    return [row[0] for row in df.select(column).collect()]
+
+
+def plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
@@ -36,5 +56,5 @@ def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> None:
             assert pc.is_null(ours).equals(pc.is_null(theirs)), f"nulls of {name}"
             np.testing.assert_allclose(ours, theirs, rtol=1e-9, atol=1e-11, err_msg=name)
         else:
-            different = [pair for pair in zip(ours.to_pylist(), theirs.to_pylist()) if pair[0] != pair[1]]
+            different = [(a, b) for a, b in zip(ours.to_pylist(), theirs.to_pylist()) if a != b]
             assert not different, f"{name}: {different[:3]}"
