@@ -46,6 +46,11 @@ def first_match(cases: Iterable[tuple[Column, object]]) -> Column:
     return F.lit(None) if chain is None else chain
 
 
+def elements(array: str, places: Iterable[int]) -> Column:
+    """The elements of an array column at the given places, as a new array."""
+    return F.expr(f"array({', '.join(f'`{array}`[{place}]' for place in places)})")
+
+
 def double_array(values: Iterable[float]) -> Column:
     """A constant ``array<double>``, sent to the JVM in one call however long it is."""
     return F.from_json(F.lit(json.dumps([float(value) for value in values])), "array<double>")

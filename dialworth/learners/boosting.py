@@ -12,11 +12,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialworth.features.stage import FittedStage
-from dialworth.functions.columns import col, double_array
+from dialworth.functions.columns import col, double_array, elements
 from dialworth.functions.splits import fold_number
 from dialworth.learners import sharding
 from dialworth.learners.arrow import as_lists, blocks, by_column
@@ -232,7 +232,7 @@ class _Training:
         growing = sorted(work.growing(), key=lambda number: self._fits[number].settings.max_depth)
         n_teams = min(self._cores, len(growing))
         teams = [growing[team::n_teams] for team in range(n_teams)]
-        shares = F.array(*(_pick("residuals", members) for members in teams))
+        shares = F.array(*(elements("residuals", members) for members in teams))
 
         def draft(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
             return work.draft(teams[key[0].as_py()], shard, n_shards)
@@ -267,10 +267,6 @@ class _Training:
         return {number: self._fits[number].unpack(trees) for number, trees in settled.items()}
 
 
-def _pick(array: str, places: Sequence[int]) -> Column:
-    return F.expr(f"array({', '.join(f'{array}[{place}]' for place in places)})")
-
-
 class _Pass(NamedTuple):
     """What tasks know during one pass. ``unapplied`` holds the trees newer than the residuals."""
 

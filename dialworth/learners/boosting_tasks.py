@@ -5,6 +5,7 @@ root is at 1 and the children of node ``i`` at ``2i`` and, for matching rows, ``
 *path* is its turns read as a binary number, and ``value`` holds the tree's output for each path.
 """
 
+import math
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -43,7 +44,7 @@ class Router:
     def __init__(self, codes: np.ndarray, n_measures: int, tests: Iterable[np.ndarray]) -> None:
         self._n_rows = codes.shape[1]
         self._tests = np.unique(np.concatenate([[NO_SPLIT], *map(np.ravel, tests)]))
-        matching = np.zeros((len(self._tests), -(-self._n_rows // 64) * 8), dtype=np.uint8)
+        matching = np.zeros((len(self._tests), math.ceil(self._n_rows / 64) * 8), dtype=np.uint8)
         for bits, test in zip(matching, self._tests.tolist()):
             if test >= 0:
                 column = test % len(codes)

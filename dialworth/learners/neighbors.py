@@ -1,65 +1,69 @@
 """Nearest-neighbor regression by Euclidean distance over measures and indicators.
 
-No step compares all pairs, and every task works on tiles of bounded size.
+No step joins all queries to all points, and every task works on tiles of bounded size.
 
 1. *Sorted runs.* Queries and training points are sorted together, under several orders of the
    columns, and cut into short runs. Similar rows tend to share a run under some order, so the
-   best finds from a query's runs are most of its true neighbors. This is the approximate search.
-2. *Boxes.* For the exact search, the points are sorted into cells, and cells are grouped into a
+   best finds from a query's runs are most of its true neighbors. An approximate search adds
+   orders until an exact check on a sample of the queries shows that it has found enough.
+2. *Boxes.* For an exact answer, the points are sorted into cells, and cells are grouped into a
    hierarchy of bounding boxes. A query descends by joins into only those boxes that could hold
    something nearer than what step 1 found for it.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dialworth.features.encoding import NO_SLOT
 from dialworth.features.stage import FittedStage
-from dialworth.functions.columns import col, total
+from dialworth.functions.columns import col, cols, total
+from dialworth.learners.arrow import blocks
 from dialworth.learners.base import PREDICTION, Learner, NothingToLearn
 from dialworth.learners.neighbor_tasks import CANDIDATE_SCHEMA, nearest_in_tile
 from dialworth.operators.joins import LookupTable, lookup
 from dialworth.operators.ranking import with_position
-from dialworth.operators.shape import spread
+from dialworth.operators.shape import compute_once
 from dialworth.sources.scratch import materialize, materialize_measured
 
+_ORDERS_AT_ONCE = 4
+_CHECKED_QUERIES = 1000
 _BOX_FAN_OUT = 16
-_QUERY_TILES_PER_TASK = 4
+_SIGNATURE_BITS = 63
+_TIE_MARGIN = 1e-9
 
 
 @dataclass(eq=False)
 class NearestNeighbors(Learner):
-    """Keeps the training rows. More ``sort_orders`` make the approximate search more exact."""
+    """Keeps the training rows. ``recall`` is the share of true neighbors to find; 1 is exact."""
 
     k: int = 5
-    exact: bool = True
-    sort_orders: int = 4
-    tile_rows: int = 4096
+    recall: float = 1.0
+    run_rows: int = 4096
+    cell_rows: int = 65_536
 
     def _fit(self, dataset: DataFrame) -> "NeighborModel":
         points = LookupTable.stored(self.examples(dataset))
         widths = points.rows.select(F.size("measures")).take(1)
         if not widths:
             raise NothingToLearn()
-        level_counts = (
-            points.rows.select(F.posexplode("slots").alias("place", "slot"))
-            .groupBy("place")
-            .agg(F.approx_count_distinct("slot").alias("n_levels"))
-            .select("n_levels", "place")
-        )
-        coarse_to_fine = [row.place for row in sorted(level_counts.collect())]
+        levels = materialize(points.rows.select(F.posexplode("slots")).groupBy("pos", "col").count())
+        level_counts = sorted(levels.groupBy("pos").count().collect())
+        by_frequency = levels.where(col("col") != NO_SLOT).orderBy(F.desc("count"), "col")
         return NeighborModel(
             key=self.key,
             k=self.k,
-            exact=self.exact,
-            sort_orders=self.sort_orders,
-            tile_rows=self.tile_rows,
+            recall=self.recall,
+            run_rows=self.run_rows,
+            cell_rows=self.cell_rows,
             n_measures=widths[0][0],
-            coarse_to_fine=coarse_to_fine,
+            level_counts=[max(n_levels, 2) for _, n_levels in level_counts],
+            frequent_slots=[row.col for row in by_frequency.take(_SIGNATURE_BITS)],
             points=points,
         )
 
@@ -73,24 +77,26 @@ class NeighborModel(FittedStage):
 
     key: str
     k: int
-    exact: bool
-    sort_orders: int
-    tile_rows: int
+    recall: float
+    run_rows: int
+    cell_rows: int
     n_measures: int
-    coarse_to_fine: Sequence[int]
+    level_counts: Sequence[int]
+    frequent_slots: Sequence[int]
     points: LookupTable
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         queries = dataset.select(col(self.key).cast("bigint").alias("id"), "measures", "slots")
-        found = materialize(self._best(self._search_runs(queries)))
-        radius = F.when(F.count("*") == self.k, F.max("squared"))
-        radii = found.groupBy(col("query_id").alias("id")).agg(radius.alias("radius"))
-        # Queries whose runs held too few points are searched exactly in either mode.
-        unsettled = queries.join(radii, "id", "left").fillna(math.inf, "radius")
-        unsettled = unsettled.where(col("radius") > 0 if self.exact else col("radius") == math.inf)
-        unsettled, n_unsettled = materialize_measured(unsettled, F.count("*"))
+        found, is_enough = self._approximate(queries.withColumn("radius", F.lit(math.inf)))
+        # Queries whose runs held too few points are searched exactly in any case.
+        unsettled, n_unsettled = materialize_measured(
+            queries.join(self._radii(found), "id", "left")
+            .fillna(math.inf, "radius")
+            .where(col("radius") == math.inf if is_enough else col("radius") > 0),
+            F.count("*"),
+        )
         if n_unsettled:
-            found = self._best(found.unionByName(self._search_boxes(spread(unsettled, "id"))))
+            found = self._best(found.unionByName(self._search_boxes(unsettled, n_unsettled)))
 
         nearest = F.sort_array(F.collect_list(F.struct("squared", "id")))
         answers = found.groupBy(col("query_id").alias(self.key)).agg(
@@ -106,22 +112,82 @@ class NeighborModel(FittedStage):
         ranked = candidates.withColumn("rank", F.dense_rank().over(nearest_first))
         return ranked.where(col("rank") <= self.k).drop("rank").distinct()
 
-    def _search_runs(self, queries: DataFrame) -> DataFrame:
-        columns = list(reversed(self.coarse_to_fine))
-        turns = sorted({len(columns) * step // self.sort_orders for step in range(self.sort_orders)})
-        sort_keys = F.array(*(_slots_in_order(columns[turn:] + columns[:turn]) for turn in turns))
-        rows = self.points.rows.unionByName(queries, allowMissingColumns=True).select(
-            "*", F.posexplode(sort_keys).alias("sort_order", "sort_key")
+    def _radii(self, found: DataFrame) -> DataFrame:
+        """Each query's squared distance to its k-th find; infinite if it has fewer."""
+        radius = F.when(F.count("*") == self.k, F.max("squared")).otherwise(math.inf)
+        return found.groupBy(col("query_id").alias("id")).agg(radius.alias("radius"))
+
+    def _search_tiles(self, rows: DataFrame, tile: Column) -> DataFrame:
+        """Compare each tile's queries, which are its rows without a label, with its points."""
+        spark, k = rows.sparkSession, self.k
+        # Left to itself Spark sizes tasks by their bytes, and these are few but slow.
+        configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n_tasks = max(configured, 4 * spark.sparkContext.defaultParallelism)
+
+        def search(members: pa.Table) -> pa.Table:
+            labels = members["label"]
+            return nearest_in_tile(
+                members.filter(labels.is_null()), members.filter(labels.is_valid()), k
+            )
+
+        return (
+            rows.select(tile.alias("tile"), "id", "label", "radius", "measures", "slots")
+            .withColumn("task", (col("tile") % n_tasks).cast("int"))
+            .repartitionById(n_tasks, col("task"))
+            .groupBy("tile", "task")
+            .applyInArrow(search, CANDIDATE_SCHEMA)
         )
+
+    def _approximate(self, queries: DataFrame) -> tuple[DataFrame, bool]:
+        """The best finds from sorted runs, and whether they reach the wanted recall."""
+        found = None
+        for orders in _column_orders(self.level_counts):
+            candidates = self._search_runs(queries, orders)
+            found = materialize(self._best(found.union(candidates) if found else candidates))
+            if self.recall >= 1:
+                break
+            if self._measure_recall(queries, found) >= self.recall:
+                return found, True
+        return found, False
+
+    def _search_runs(self, queries: DataFrame, orders: Sequence[Sequence[int]]) -> DataFrame:
+        both = self.points.rows.unionByName(queries, allowMissingColumns=True)
+        keyed = [
+            both.withColumns({"order_no": F.lit(number), "sort_key": self._sort_key(number, order)})
+            for number, order in enumerate(orders)
+        ]
         # Hashing mixes queries among the points even where many rows are alike.
         order = [col("sort_key"), col("measures"), F.xxhash64("id"), col("label")]
-        placed = with_position(rows, order, "position", ["sort_order"])
-        runs = placed.withColumns(
-            {"run": F.floor(col("position") / self.tile_rows), "radius": F.lit(math.inf)}
-        )
-        return self._search_tiles(runs, "sort_order", "run")
+        placed = with_position(reduce(DataFrame.union, keyed), order, "position")
+        run = F.floor(col("position") / self.run_rows) + col("order_no")
+        return self._search_tiles(placed, run)
+
+    def _sort_key(self, number: int, order: Sequence[int]) -> Column:
+        """The order's number and as many columns as fit, as the digits of one integer."""
+        unit = 2**63 // _ORDERS_AT_ONCE
+        digits = [f"{number * unit}L"]
+        for place in order:
+            unit //= self.level_counts[place]
+            digits.append(f"(slots[{place}] % {self.level_counts[place] - 1} + 1) * {unit}L")
+        return F.expr(" + ".join(digits))
+
+    def _measure_recall(self, queries: DataFrame, found: DataFrame) -> float:
+        """The share of finds that are true neighbors, for a fixed number of the queries."""
+        drawn = self._radii(found).orderBy(F.xxhash64("id")).limit(_CHECKED_QUERIES)
+        drawn = drawn.withColumn("radius", col("radius") + _TIE_MARGIN)
+        sample, k = queries.drop("radius").join(F.broadcast(drawn), "id").toArrow(), self.k
 
-    def _search_boxes(self, queries: DataFrame) -> DataFrame:
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks(batches):
+                yield from nearest_in_tile(sample, block, k).to_batches()
+
+        truth = self._radii(self._best(self.points.rows.mapInArrow(scan, CANDIDATE_SCHEMA)))
+        checked = found.join(F.broadcast(truth.toDF("query_id", "radius")), "query_id")
+        is_true = col("squared") <= col("radius") + _TIE_MARGIN
+        return checked.agg(F.coalesce(F.avg(is_true.cast("int")), F.lit(1.0))).first()[0]
+
+    def _search_boxes(self, queries: DataFrame, n_queries: int) -> DataFrame:
+        queries = compute_once(queries, queries.columns, {"signature": self._signature()})
         points, n_cells = self._points_in_cells()
         top, *lower = self._box_levels(points, n_cells)
         in_reach = self._distance_to_box() < col("radius")
@@ -133,8 +199,10 @@ class NeighborModel(FittedStage):
             visits = lookup(parents, boxes, ["parent"], "inner")
         visits = visits.where(in_reach).select(*queries.columns, "cell")
 
-        # A popular cell is copied to as many tasks as its visitors need.
-        n_copies = F.ceil(F.count("*") / (_QUERY_TILES_PER_TASK * self.tile_rows))
+        # A cell is copied to as many tasks as its visitors need, so a popular one is no hot spot.
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        visitors_per_task = min(2 * self.cell_rows, max(self.run_rows, n_queries // cores))
+        n_copies = F.ceil(F.count("*") / visitors_per_task)
         copies = LookupTable.stored(visits.groupBy("cell").agg(n_copies.alias("n_copies")))
         visits = lookup(visits, copies, ["cell"], "inner").withColumn(
             "copy", F.expr("pmod(xxhash64(id), n_copies)")
@@ -142,71 +210,63 @@ class NeighborModel(FittedStage):
         points = lookup(points, copies, ["cell"], "inner").withColumn(
             "copy", F.expr("explode(sequence(0, n_copies - 1))")
         )
-        return self._search_tiles(visits.unionByName(points, True), "cell", "copy")
-
-    def _search_tiles(self, rows: DataFrame, *tile: str) -> DataFrame:
-        """Compare each tile's queries, which are its rows without a label, with its points."""
-        spark, k = rows.sparkSession, self.k
-        # Left to itself Spark sizes tasks by their bytes, and these are few but slow.
-        configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        n_tasks = max(configured, 2 * spark.sparkContext.defaultParallelism)
-
-        def search(tile_rows: pa.Table) -> pa.Table:
-            return nearest_in_tile(tile_rows, k)
-
-        return (
-            rows.select(*tile, "id", "label", "radius", "measures", "slots")
-            .repartition(n_tasks, *tile)
-            .groupBy(*tile)
-            .applyInArrow(search, CANDIDATE_SCHEMA)
-        )
+        both = visits.unionByName(points, allowMissingColumns=True)
+        return self._search_tiles(both, col("copy") * n_cells + col("cell"))
 
     def _points_in_cells(self) -> tuple[DataFrame, int]:
         # Of points with equal features, no answer can need more than k.
-        copy_no = F.row_number().over(Window.partitionBy("slots", "measures").orderBy("id"))
-        needed = self.points.rows.withColumn("copy_no", copy_no).where(col("copy_no") <= self.k)
-        needed, n_points = materialize_measured(needed.drop("copy_no"), F.count("*"))
-        order = [_slots_in_order(self.coarse_to_fine), col("measures"), col("id")]
-        placed = with_position(needed, order, "cell")
-        points = placed.withColumn("cell", F.floor(col("cell") / self.tile_rows))
-        return points, math.ceil(n_points / self.tile_rows)
+        features = ["signature", "slots", "measures"]
+        copy_no = F.row_number().over(Window.partitionBy(features).orderBy("id"))
+        needed, n_points = materialize_measured(
+            self.points.rows.withColumn("signature", self._signature())
+            .withColumn("copy_no", copy_no)
+            .where(col("copy_no") <= self.k),
+            F.count("*"),
+        )
+        placed = with_position(needed, cols([*features, "id"]), "position")
+        points = placed.withColumn("cell", F.floor(col("position") / self.cell_rows))
+        return points, math.ceil(n_points / self.cell_rows)
+
+    def _signature(self) -> Column:
+        """The row's most frequent indicators as bits, the most frequent one highest."""
+        frequent = F.lit(list(reversed(self.frequent_slots))).cast("array<int>")
+        slots = (col("slots")[place] for place in range(len(self.level_counts)))
+        places = (F.array_position(frequent, slot) for slot in slots)
+        # Any other indicator has position 0, and its bit is shifted out again.
+        bits = (F.call_function("shiftleft", F.expr("1L"), place.cast("int")) for place in places)
+        return total(F.shiftrightunsigned(bit, 1) for bit in bits)
 
     def _box_levels(self, points: DataFrame, n_cells: int) -> list[LookupTable]:
-        """The boxes from the top down: ranges of measures, and masks of the levels present."""
-        parts = {}
+        """The boxes from the top down: ranges of measures, and bits set in all or in any point."""
+        parts = {"in_all": (F.bit_and, col("signature")), "in_any": (F.bit_or, col("signature"))}
         for place in range(self.n_measures):
             parts[f"low_{place}"] = F.min, col("measures")[place]
             parts[f"high_{place}"] = F.max, col("measures")[place]
-        for place in self.coarse_to_fine:
-            parts[f"mask_{place}"] = F.bit_or, _level_bit(place)
         boxes = points.select("cell", *(value.alias(name) for name, (_, value) in parts.items()))
         enclosing = [merge(name).alias(name) for name, (merge, _) in parts.items()]
+        parent = F.floor(col("cell") / _BOX_FAN_OUT).alias("parent")
 
         levels = []
         while not levels or _BOX_FAN_OUT ** len(levels) < n_cells:
-            parent = F.floor(col("cell") / _BOX_FAN_OUT).alias("parent")
-            levels.append(LookupTable.stored(boxes.groupBy("cell").agg(parent, *enclosing)))
-            boxes = levels[-1].rows.withColumn("cell", col("parent"))
-        return levels[::-1]
+            levels.insert(0, LookupTable.stored(boxes.groupBy("cell").agg(parent, *enclosing)))
+            boxes = levels[0].rows.withColumn("cell", col("parent"))
+        return levels
 
     def _distance_to_box(self) -> Column:
         """A lower bound on the squared distance from a query to any point in a box."""
-        terms = [
-            F.expr(f"pow(greatest(low_{i} - measures[{i}], measures[{i}] - high_{i}, 0), 2)")
+        gaps = [
+            F.expr(f"greatest(low_{i} - measures[{i}], measures[{i}] - high_{i}, 0)")
             for i in range(self.n_measures)
         ]
-        for place in self.coarse_to_fine:
-            own, present = _level_bit(place), col(f"mask_{place}")
-            # Different levels differ in two indicators, or in one if a side sets none.
-            cost = 2 - own.bitwiseOR(present).bitwiseAND(1)
-            terms.append(F.when(own.bitwiseAND(present) == 0, cost).otherwise(0))
-        return total(terms)
-
-
-def _slots_in_order(places: Sequence[int]) -> Column:
-    return F.expr(f"CAST(array({', '.join(f'slots[{place}]' for place in places)}) AS ARRAY<INT>)")
+        surely_different = F.expr("bit_count((signature & ~in_any) | (in_all & ~signature))")
+        return total(gap * gap for gap in gaps) + surely_different
 
 
-def _level_bit(place: int) -> Column:
-    """Bit 0 if the column sets no indicator. Levels share the other 63, which only widens boxes."""
-    return F.expr(f"shiftleft(1L, slots[{place}] % 63 + 1)")
+def _column_orders(level_counts: Sequence[int]) -> Iterator[list[tuple[int, ...]]]:
+    """Sets of sort orders: the columns as a ring, read either way from evenly spaced starts."""
+    columns = sorted(range(len(level_counts)), key=level_counts.__getitem__, reverse=True)
+    for offset in (0, 0.5):
+        for ring in (tuple(columns), tuple(reversed(columns))):
+            steps = (step + offset for step in range(_ORDERS_AT_ONCE))
+            starts = {int(len(ring) * step / _ORDERS_AT_ONCE) for step in steps}
+            yield [ring[start:] + ring[:start] for start in sorted(starts)]
