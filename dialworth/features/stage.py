@@ -5,6 +5,7 @@ from dataclasses import fields
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from dialworth.operators.joins import LookupTable
@@ -21,8 +22,8 @@ class LearningStage(Estimator):
 class FittedStage(Model, MLWritable, MLReadable):
     """A transformer whose dataclass fields are all that it knows.
 
-    Fields are saved as JSON, except for lookup tables, which may be large and are saved as
-    Parquet. A saved stage needs nothing of the data that it was fitted on.
+    Fields are saved as JSON, except for tables, which may be large and are saved as Parquet. A
+    saved stage needs nothing of the data that it was fitted on.
     """
 
     def __post_init__(self) -> None:
@@ -45,11 +46,12 @@ class _StageWriter(MLWriter):
         values, tables = {}, {}
         for field in fields(self._stage):
             value = getattr(self._stage, field.name)
-            if isinstance(value, LookupTable):
-                value.rows.write.parquet(f"{path}/{field.name}")
+            if isinstance(value, DataFrame | LookupTable):
+                rows = value.rows if isinstance(value, LookupTable) else value
+                rows.write.parquet(f"{path}/{field.name}")
                 tables[field.name] = {
-                    "schema": value.rows.schema.jsonValue(),
-                    "n_bytes": value.n_bytes,
+                    "schema": rows.schema.jsonValue(),
+                    "n_bytes": None if rows is value else value.n_bytes,
                 }
             else:
                 values[field.name] = value
@@ -73,5 +75,6 @@ class _StageReader(MLReader):
         tables = {}
         for name, table in state["tables"].items():
             reader = self.sparkSession.read.schema(StructType.fromJson(table["schema"]))
-            tables[name] = LookupTable(reader.parquet(f"{path}/{name}"), table["n_bytes"])
+            rows = reader.parquet(f"{path}/{name}")
+            tables[name] = rows if table["n_bytes"] is None else LookupTable(rows, table["n_bytes"])
         return self._stage_class(**state["values"], **tables)

@@ -19,7 +19,7 @@ from dialworth.features.stage import FittedStage
 from dialworth.functions.columns import col, double_array, elements
 from dialworth.functions.splits import fold_number
 from dialworth.learners import sharding
-from dialworth.learners.arrow import as_lists, blocks, by_column
+from dialworth.learners.arrow import BLOCK_ROWS, as_lists, blocks, by_column
 from dialworth.learners.base import PREDICTION, Learner, NothingToLearn
 from dialworth.learners.boosting_tasks import (
     DEEPEST,
@@ -163,17 +163,13 @@ class _Training:
         self._n_shards = math.ceil(self._n_rows / shard_rows)
         self._cores = examples.sparkSession.sparkContext.defaultParallelism
         residuals = F.transform(double_array(self.bases), lambda base: col("label") - base)
-        self._table = None
-        self._store(
-            spread(examples, "id").select(
-                sharding.row_hash(),
-                sharding.shard_number(self._n_shards).alias("shard"),
-                "fold",
-                "measures",
-                "slots",
-                residuals.alias("residuals"),
-            )
+        shard = sharding.shard_number(self._n_shards).alias("shard")
+        rows = spread(examples).select(
+            sharding.row_hash(), shard, "fold", "measures", "slots", residuals.alias("residuals")
         )
+        self._table = None
+        # In this order, Parquet's statistics let the scan for one shard skip the others.
+        self._store(rows.sortWithinPartitions("shard"))
 
     def __enter__(self) -> "_Training":
         return self
@@ -213,7 +209,7 @@ class _Training:
         earlier, self._table = self._table, ScratchTable(rows)
         if earlier:
             earlier.discard()
-        self._n_blocks = sharding.count_blocks(self._table.rows, self._n_rows)
+        self._n_blocks = self._n_rows // BLOCK_ROWS + self._table.rows.rdd.getNumPartitions()
         self._unapplied = [empty_trees(0, fit.settings.max_depth) for fit in self._fits]
 
     def _current_rows(self) -> DataFrame:
@@ -292,7 +288,7 @@ class _Pass(NamedTuple):
                 shard["row_hash"].to_numpy()[rows],
                 (stored - router.predict(self.unapplied[number]))[rows],
                 fit.among(self.tree_numbers),
-                fit.settings._replace(min_gain=fit.settings.min_gain / n_shards),
+                fit.settings.for_one_of(n_shards),
             )
             drafts.append(trees.tobytes())
         return pa.table({"fit": members, "trees": drafts})

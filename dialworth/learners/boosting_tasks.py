@@ -37,6 +37,11 @@ class BoosterSettings(NamedTuple):
     min_leaf_rows: int = 1
     seed: int = 42
 
+    def for_one_of(self, n_shards: int) -> "BoosterSettings":
+        """The settings with their thresholds scaled down to a shard's share of the rows."""
+        min_leaf_rows = math.ceil(self.min_leaf_rows / n_shards)
+        return self._replace(min_gain=self.min_gain / n_shards, min_leaf_rows=min_leaf_rows)
+
 
 class Router:
     """Sends a block of rows down shallow trees, 64 rows per machine word."""

@@ -21,7 +21,6 @@ from dialworth.learners.arrow import blocks
 from dialworth.learners.base import PREDICTION, Learner, NothingToLearn
 from dialworth.learners.growth import NO_SPLIT, Shard, encode
 from dialworth.learners.sharding import row_draws, tally_row
-from dialworth.operators.joins import LookupTable
 from dialworth.operators.shape import spread
 from dialworth.session import ship_with_tasks
 
@@ -37,10 +36,10 @@ class ForestModel(FittedStage):
     """The mean of trees, kept as a row per tree with its packed ``tests`` and leaf ``values``."""
 
     cuts: Sequence[Sequence[float]]
-    trees: LookupTable
+    trees: DataFrame
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        packed = self.trees.rows.toArrow().sort_by("tree_no").to_pylist()
+        packed = self.trees.toArrow().sort_by("tree_no").to_pylist()
         cuts, shared = self.cuts, dataset.sparkSession.sparkContext.broadcast(packed)
 
         @F.arrow_udf("double")
@@ -73,9 +72,9 @@ class RandomForest(Learner):
         if not n_rows:
             raise NothingToLearn()
         cuts = sharding.learn_cuts(examples)
-        rows = spread(examples, "id").select("*", sharding.row_hash())
+        rows = spread(examples).select("*", sharding.row_hash())
         tests = self._draft(rows, cuts, math.ceil(n_rows / self.shard_rows))
-        values = self._settle(rows, cuts, tests, sharding.count_blocks(rows, n_rows))
+        values = self._settle(rows, cuts, tests)
         # A tree whose sample of a tiny table came out empty has nothing to say.
         grown = [number for number in range(self.n_trees) if values[number]]
         if not grown:
@@ -83,8 +82,7 @@ class RandomForest(Learner):
         trees = pa.Table.from_pylist(
             [{"tree_no": n, "tests": tests[n], "values": values[n]} for n in grown]
         )
-        table = LookupTable(dataset.sparkSession.createDataFrame(trees), trees.nbytes)
-        return ForestModel(cuts, table)
+        return ForestModel(cuts, dataset.sparkSession.createDataFrame(trees))
 
     def _draft(self, rows: DataFrame, cuts: Sequence[Sequence[float]], n_shards: int) -> list[bytes]:
         """Each tree's tests, level by level. A team of trees shares a task and a shard."""
@@ -119,29 +117,34 @@ class RandomForest(Learner):
         return [drafts.get(tree_no, stump) for tree_no in range(n_trees)]
 
     def _settle(
-        self, rows: DataFrame, cuts: Sequence[Sequence[float]], tests: list[bytes], n_blocks: int
+        self, rows: DataFrame, cuts: Sequence[Sequence[float]], tests: list[bytes]
     ) -> dict[int, bytes]:
         """Each tree's leaf values: the mean label of its whole bootstrap sample in each leaf."""
         seed, shared = self.seed, rows.sparkSession.sparkContext.broadcast(tests)
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = [0.0] * len(shared.value)
+            block = None
             for block in blocks(batches):
                 codes = encode(block["measures"], block["slots"], cuts)
-                labels = block["label"].to_numpy()
                 for tree_no, tree in enumerate(shared.value):
-                    leaf = _leaf_numbers(tree, codes, len(cuts))
-                    n_leaves = np.count_nonzero(np.frombuffer(tree, np.int32) == NO_SPLIT)
                     counts = _bootstrap_counts(block, seed, tree_no)
-                    amounts = [np.bincount(leaf, x, n_leaves) for x in (counts, counts * labels)]
-                    yield tally_row(tree_no, block, np.concatenate(amounts))
+                    drawn = np.flatnonzero(counts)
+                    leaf = _leaf_numbers(tree, codes.take(drawn, axis=1), len(cuts))
+                    n_leaves = np.count_nonzero(np.frombuffer(tree, np.int32) == NO_SPLIT)
+                    amounts = counts[drawn], (counts * block["label"].to_numpy())[drawn]
+                    totals[tree_no] += np.ravel([np.bincount(leaf, x, n_leaves) for x in amounts])
+            if block:
+                yield from (tally_row(n, block, total) for n, total in enumerate(totals))
 
         def settle(tree_no: int, total: np.ndarray) -> bytes:
             counts, sums = total.reshape(2, -1)
             return (sums / counts).tobytes() if counts.all() else b""
 
         tallies = rows.mapInArrow(tally, sharding.TALLY_SCHEMA)
+        n_parts = rows.rdd.getNumPartitions()
         try:
-            return sharding.settle_tallies(tallies, n_blocks, self.n_trees, settle)
+            return sharding.settle_tallies(tallies, n_parts, self.n_trees, settle)
         finally:
             shared.destroy()
 

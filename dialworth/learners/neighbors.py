@@ -48,11 +48,11 @@ class NearestNeighbors(Learner):
     cell_rows: int = 65_536
 
     def _fit(self, dataset: DataFrame) -> "NeighborModel":
-        points = LookupTable.stored(self.examples(dataset))
-        widths = points.rows.select(F.size("measures")).take(1)
+        points = materialize(self.examples(dataset))
+        widths = points.select(F.size("measures")).take(1)
         if not widths:
             raise NothingToLearn()
-        levels = materialize(points.rows.select(F.posexplode("slots")).groupBy("pos", "col").count())
+        levels = materialize(points.select(F.posexplode("slots")).groupBy("pos", "col").count())
         level_counts = sorted(levels.groupBy("pos").count().collect())
         by_frequency = levels.where(col("col") != NO_SLOT).orderBy(F.desc("count"), "col")
         return NeighborModel(
@@ -83,7 +83,7 @@ class NeighborModel(FittedStage):
     n_measures: int
     level_counts: Sequence[int]
     frequent_slots: Sequence[int]
-    points: LookupTable
+    points: DataFrame
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         queries = dataset.select(col(self.key).cast("bigint").alias("id"), "measures", "slots")
@@ -151,7 +151,7 @@ class NeighborModel(FittedStage):
         return found, False
 
     def _search_runs(self, queries: DataFrame, orders: Sequence[Sequence[int]]) -> DataFrame:
-        both = self.points.rows.unionByName(queries, allowMissingColumns=True)
+        both = self.points.unionByName(queries, allowMissingColumns=True)
         keyed = [
             both.withColumns({"order_no": F.lit(number), "sort_key": self._sort_key(number, order)})
             for number, order in enumerate(orders)
@@ -181,7 +181,7 @@ class NeighborModel(FittedStage):
             for block in blocks(batches):
                 yield from nearest_in_tile(sample, block, k).to_batches()
 
-        truth = self._radii(self._best(self.points.rows.mapInArrow(scan, CANDIDATE_SCHEMA)))
+        truth = self._radii(self._best(self.points.mapInArrow(scan, CANDIDATE_SCHEMA)))
         checked = found.join(F.broadcast(truth.toDF("query_id", "radius")), "query_id")
         is_true = col("squared") <= col("radius") + _TIE_MARGIN
         return checked.agg(F.coalesce(F.avg(is_true.cast("int")), F.lit(1.0))).first()[0]
@@ -218,7 +218,7 @@ class NeighborModel(FittedStage):
         features = ["signature", "slots", "measures"]
         copy_no = F.row_number().over(Window.partitionBy(features).orderBy("id"))
         needed, n_points = materialize_measured(
-            self.points.rows.withColumn("signature", self._signature())
+            self.points.withColumn("signature", self._signature())
             .withColumn("copy_no", copy_no)
             .where(col("copy_no") <= self.k),
             F.count("*"),

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialworth.functions.columns import col
-from dialworth.learners.arrow import BLOCK_ROWS
 from dialworth.operators.quantiles import group_quantiles
 from dialworth.session import ship_with_tasks
 
@@ -62,11 +61,12 @@ def tally_row(owner: int, block: pa.Table, amounts: np.ndarray) -> pa.RecordBatc
 
 
 def settle_tallies(
-    tallies: DataFrame, n_blocks: int, n_owners: int, settle: Callable[[int, np.ndarray], bytes]
+    tallies: DataFrame, n_parts: int, n_owners: int, settle: Callable[[int, np.ndarray], bytes]
 ) -> dict[int, bytes]:
     """Add up each owner's tallies and return what ``settle(owner, total)`` makes of them.
 
-    The sum is taken in a tree, so no task merges much more than ``MERGE_FAN_IN`` vectors at once.
+    An owner has at most ``n_parts`` tallies. They are summed in a tree, so no task merges much
+    more than ``MERGE_FAN_IN`` of them.
     """
     cores = tallies.sparkSession.sparkContext.defaultParallelism
 
@@ -76,10 +76,10 @@ def settle_tallies(
     def finish(key: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
         return pa.table({"owner": [key[0]], "result": [settle(key[0].as_py(), _total(parts))]})
 
-    while n_blocks > MERGE_FAN_IN:
-        n_blocks = math.ceil(n_blocks / MERGE_FAN_IN)
+    while n_parts > MERGE_FAN_IN:
+        n_parts = math.ceil(n_parts / MERGE_FAN_IN)
         tallies = (
-            tallies.withColumn("part", F.pmod("part", F.lit(n_blocks)))
+            tallies.withColumn("part", F.pmod("part", F.lit(n_parts)))
             .repartition(cores, "owner", "part")
             .groupBy("owner", "part")
             .applyInArrow(merge, TALLY_SCHEMA)
@@ -88,11 +88,6 @@ def settle_tallies(
     return dict(by_owner.applyInArrow(finish, "owner INT, result BINARY").collect())
 
 
-def count_blocks(rows: DataFrame, n_rows: int) -> int:
-    """An upper bound on the number of blocks that a pass over the rows tallies."""
-    return n_rows // BLOCK_ROWS + rows.rdd.getNumPartitions()
-
-
 def _pack(owner: int, part: int, amounts: np.ndarray) -> pa.RecordBatch:
     cells = np.flatnonzero(amounts != 0)
     return pa.record_batch(

@@ -13,6 +13,7 @@ from dialworth.operators.shape import (
     name_table,
     observed,
     require_columns,
+    stack_numbers,
     stack_text,
 )
 from dialworth.sources.scratch import materialize_measured
@@ -30,7 +31,12 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
 
 def value_distribution(df: DataFrame, column: str) -> DataFrame:
     """:func:`value_counts` with each value's ``share`` and its ``frequency_rank`` from 1."""
-    counts, n_distinct = materialize_measured(value_counts(df, column), F.count("*"))
+    return rank_shares(value_counts(df, column), column)
+
+
+def rank_shares(counts: DataFrame, column: str) -> DataFrame:
+    """:func:`value_distribution` from a table of values and their ``n_rows``."""
+    counts, n_distinct = materialize_measured(counts, F.count("*"))
     shares = counts.withColumn("share", col("n_rows") / counts.agg(F.sum("n_rows")).scalar())
     order = [F.desc("n_rows"), col(column)]
     return with_position(shares, order, "frequency_rank", start=1, n_rows=n_distinct)
@@ -57,24 +63,29 @@ def cell_counts(df: DataFrame) -> DataFrame:
     values apart: for other columns, and for 64-bit integers and decimals.
     """
     numeric = columns_of_kind(df, "numeric")
-    cells = {}
-    for name, data_type in df.dtypes:
-        fits_double = name in numeric and not data_type.startswith(("bigint", "decimal"))
-        cells[name] = {
-            "number": F.lit(observed(df, name) if name in numeric else None).cast("double"),
-            "text": F.lit(None if fits_double else col(name)).cast("string"),
-        }
-    return (
-        df.select(as_rows(cells))
-        .where("number IS NOT NULL OR text IS NOT NULL")
-        .groupBy("column_name", "number", "text")
-        .agg(F.count("*").alias("n_rows"))
+    too_precise = [name for name, kind in df.dtypes if kind.startswith(("bigint", "decimal"))]
+    doubles = [name for name in numeric if name not in too_precise]
+
+    def counted(cells: DataFrame) -> DataFrame:
+        present = cells.where("value IS NOT NULL")
+        return present.groupBy("column_name", "value").agg(F.count("*").alias("n_rows"))
+
+    numbers = counted(stack_numbers(df, doubles)).withColumnRenamed("value", "number")
+    texts = counted(stack_text(df, [name for name in df.columns if name not in doubles]))
+    texts = texts.withColumnRenamed("value", "text").withColumn(
+        "number", F.when(col("column_name").isin(too_precise), col("text").try_cast("double"))
     )
+    return texts.unionByName(numbers, allowMissingColumns=True)
 
 
-def cardinality(df: DataFrame, unique_threshold: int = 20) -> DataFrame:
-    """Each column's exact count of distinct values, listed in order if there are few enough."""
-    distinct = cell_counts(df)
+def cardinality(
+    df: DataFrame, unique_threshold: int = 20, counts: DataFrame | None = None
+) -> DataFrame:
+    """Each column's exact count of distinct values, listed in order if there are few enough.
+
+    ``counts`` are the table's :func:`cell_counts`, if the caller already has them.
+    """
+    distinct = counts or cell_counts(df)
     sizes = distinct.groupBy("column_name").agg(F.count("*").alias("n_unique"))
     few = sizes.where(col("n_unique") <= unique_threshold)
     listed = (

@@ -22,11 +22,15 @@ def _gap_counts(df: DataFrame, columns: list[str]) -> Column:
 
 def missing_summary(df: DataFrame) -> DataFrame:
     """The columns that have gaps, with their count, share and percentage, ranked by count."""
-    gaps = df.select(_gap_counts(df, df.columns)).where("n_miss > 0")
+    return rank_gaps(df.select(_gap_counts(df, df.columns)), len(df.columns))
+
+
+def rank_gaps(counts: DataFrame, n_columns: int) -> DataFrame:
+    """:func:`missing_summary` from a table of ``column_name, n_rows, n_miss``."""
     order = [F.desc("n_miss"), F.asc("column_name")]
     # Decimal division keeps an exact half, such as 0.125 percent, exact until it is rounded.
     percent = F.expr("CAST(n_miss AS DECIMAL(19, 0)) * 100 / n_rows")
-    return top_k(gaps, order, len(df.columns), "gap_rank").select(
+    return top_k(counts.where("n_miss > 0"), order, n_columns, "gap_rank").select(
         "column_name",
         "n_miss",
         F.expr("n_miss / n_rows").alias("missing_ratio"),

@@ -1,25 +1,20 @@
 """Profiling: what a table holds, column by column. Column kinds are read from the schema."""
 
 from collections.abc import Callable, Sequence
-from itertools import product
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialworth.functions import aggregates
-from dialworth.functions.columns import col, total
+from dialworth.functions.columns import col
 from dialworth.operators import distributions, frequencies
-from dialworth.operators.gaps import missing_summary
-from dialworth.operators.quantiles import group_quantiles, quantile_table
+from dialworth.operators.gaps import rank_gaps
+from dialworth.operators.quantiles import tabulate_quantiles
 from dialworth.operators.ranking import table_ends
-from dialworth.operators.shape import (
-    as_rows,
-    columns_of_kind,
-    observed,
-    require_columns,
-    stack_numbers,
-)
+from dialworth.operators.shape import as_rows, columns_of_kind, observed, require_columns
 from dialworth.session import run_together
+from dialworth.sources.scratch import materialize
 
 PROFILE_PERCENTS = (0, 5, 25, 50, 75, 95, 99, 100)
 
@@ -38,104 +33,59 @@ _TYPE_WIDTHS = {
 }
 
 
-def table_shape(df: DataFrame) -> DataFrame:
-    """One row with ``n_rows``, ``n_columns`` and the ``column_names``."""
-    return df.agg(
-        F.count("*").alias("n_rows"),
-        F.lit(len(df.columns)).alias("n_columns"),
-        F.lit(df.columns).alias("column_names"),
-    )
+def spread_figures(value: Column) -> dict[str, Column]:
+    """The aggregates for a number's mean, sample standard deviation and extremes."""
+    value = value.cast("double")
+    return {
+        "mean_value": aggregates.mean(value),
+        "std_value": aggregates.sample_deviation(value),
+        "min_value": F.min(value),
+        "max_value": F.max(value),
+    }
 
 
-def column_sizes(df: DataFrame) -> DataFrame:
-    """Each column's place, type and logical payload, and a ``(total)`` row. Nulls take no space."""
+def _size_figures(df: DataFrame) -> dict[str, dict[str, object]]:
+    """Per column its place, its type, and the aggregate for its payload."""
 
     def payload(name: str, data_type: str) -> Column:
         if data_type in _TYPE_WIDTHS:
             return F.count(col(name)) * _TYPE_WIDTHS[data_type]
         return F.coalesce(F.sum(F.octet_length(col(name).cast("string"))), F.lit(0))
 
-    sizes = {
+    return {
         name: {"column_pos": place, "data_type": data_type, "n_bytes": payload(name, data_type)}
         for place, (name, data_type) in enumerate(df.dtypes, start=1)
     }
-    sizes["(total)"] = {
-        "column_pos": None,
-        "data_type": None,
-        "n_bytes": total([size["n_bytes"] for size in sizes.values()]),
-    }
-    return df.select(as_rows(sizes)).withColumn("size_mib", col("n_bytes") / 2**20)
 
 
-def type_census(df: DataFrame) -> DataFrame:
-    """Per data type, how many columns have it and how many bytes they hold."""
+def _with_total(sizes: DataFrame) -> DataFrame:
+    total = sizes.agg(F.lit("(total)").alias("column_name"), F.sum("n_bytes").alias("n_bytes"))
     return (
-        column_sizes(df)
-        .where("data_type IS NOT NULL")
-        .groupBy("data_type")
-        .agg(F.count("*").alias("n_columns"), F.sum("n_bytes").alias("n_bytes"))
+        sizes.select("column_name", "column_pos", "data_type", "n_bytes")
+        .unionByName(total, allowMissingColumns=True)
+        .withColumn("size_mib", col("n_bytes") / 2**20)
     )
 
 
-def spread_figures(value: Column) -> dict[str, Column]:
-    """The aggregates for a number's mean, sample standard deviation and extremes."""
-    value = value.cast("double")
-    return {
-        "mean_value": aggregates.mean(value),
-        "std_value": aggregates.sample_deviation(value),
-        "min_value": F.min(value),
-        "max_value": F.max(value),
-    }
+def column_sizes(df: DataFrame) -> DataFrame:
+    """Each column's place, type and logical payload, and a ``(total)`` row. Nulls take no space."""
+    return _with_total(materialize(df.select(as_rows(_size_figures(df)))))
 
 
-def describe(df: DataFrame, exact: bool = True) -> DataFrame:
-    """A row per column: counts for all, the top value for text, and the spread for numbers."""
-    numeric = columns_of_kind(df, "numeric")
-    no_figures = spread_figures(F.lit(None))
-    moments = {
-        name: {
-            "column_kind": "numeric" if name in numeric else "text",
-            "n_rows": F.count("*"),
-            "n_present": F.count(observed(df, name)),
-            **(spread_figures(observed(df, name)) if name in numeric else no_figures),
-        }
-        for name in df.columns
-    }
-    top = F.min(F.when(col("number").isNull(), F.struct(-col("n_rows"), "text", "n_rows")))
-    distinct = (
-        frequencies.cell_counts(df)
-        .groupBy("column_name")
-        .agg(F.count("*").alias("n_unique"), top.alias("top"))
-    )
-    quartiles = group_quantiles(
-        stack_numbers(df, numeric), ["column_name"], "value", [0.25, 0.5, 0.75], exact
-    )
-    return (
-        df.select(as_rows(moments))
-        .join(F.broadcast(distinct), "column_name", "left")
-        .join(F.broadcast(quartiles), "column_name", "left")
-        .selectExpr(
-            "column_name",
-            "column_kind",
-            "n_rows",
-            "n_present",
-            "try_divide(n_rows - n_present, n_rows) AS missing_ratio",
-            "coalesce(n_unique, 0) AS n_unique",
-            "top.text AS top_value",
-            "top.n_rows AS top_count",
-            "mean_value",
-            "std_value",
-            "min_value",
-            "quantiles[0] AS q1",
-            "quantiles[1] AS median_value",
-            "quantiles[2] AS q3",
-            "max_value",
-        )
+def _by_type(sizes: DataFrame) -> DataFrame:
+    return sizes.groupBy("data_type").agg(
+        F.count("*").alias("n_columns"), F.sum("n_bytes").alias("n_bytes")
     )
 
 
+def type_census(df: DataFrame) -> DataFrame:
+    """Per data type, how many columns have it and how many bytes they hold."""
+    return _by_type(df.select(as_rows(_size_figures(df))))
+
+
 def skewness(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_name, n_values, skew_value``: how lopsided each column is."""
+    require_columns(df, columns)
     values = {name: observed(df, name) for name in columns}
     report = {
         name: {"n_values": F.count(value), "skew_value": aggregates.sample_skewness(value)}
@@ -145,20 +95,30 @@ def skewness(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's coefficient for every ordered pair of columns, each over the rows that have both."""
+    """Pearson's coefficient for each ordered pair of columns, over the rows that have both."""
     require_columns(df, columns)
-    figures, cells = {}, []
-    for a, b in product(columns, repeat=2):
-        pair = frozenset((a, b))
-        if pair not in figures:
-            x, y = col(a), col(b)
-            coefficient = (
-                F.when(aggregates.varies(x), 1.0) if a == b else aggregates.correlation(x, y)
-            )
-            figures[pair] = [F.regr_count(x, y).alias("n_pairs"), coefficient.alias("correlation")]
-        cells.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), *figures[pair]))
-    values = df.select([observed(df, name).alias(name) for name in columns])
-    return values.select(F.inline(F.array(*cells)))
+    values = df.select([observed(df, name).cast("double").alias(name) for name in columns])
+    # A row of nulls changes no figure, and gives an empty table its pairs too.
+    blank = df.sparkSession.range(1, numPartitions=1).select()
+    pairs = [
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), col(a).alias("x"), col(b).alias("y"))
+        for (i, a), (j, b) in combinations_with_replacement(enumerate(columns), 2)
+    ]
+    coefficient = aggregates.correlation(col("x"), col("y"))
+    triangle = (
+        values.unionByName(blank, allowMissingColumns=True)
+        .select(F.inline(F.array(*pairs)))
+        .groupBy("i", "j")
+        .agg(F.regr_count("x", "y").alias("n_pairs"), coefficient.alias("r"))
+    )
+    names = F.lit(list(columns))
+    both_ways = F.explode(F.array_distinct(F.array(F.array("i", "j"), F.array("j", "i"))))
+    return triangle.withColumn("pair", both_ways).select(
+        F.get(names, col("pair")[0]).alias("column_a"),
+        F.get(names, col("pair")[1]).alias("column_b"),
+        "n_pairs",
+        F.expr("if(i = j, rint(r), r) AS correlation"),
+    )
 
 
 def means_by_target(df: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:
@@ -174,6 +134,103 @@ def means_by_target(df: DataFrame, target: str, columns: Sequence[str]) -> DataF
     )
 
 
+def _column_facts(df: DataFrame) -> DataFrame:
+    """A row per column with everything that one wide aggregate can tell."""
+    numeric = columns_of_kind(df, "numeric")
+    no_spread = dict.fromkeys(spread_figures(F.lit(0)), F.lit(None).cast("double"))
+    facts = _size_figures(df)
+    for name, figures in facts.items():
+        value = observed(df, name)
+        figures |= {
+            "column_kind": "numeric" if name in numeric else "text",
+            "n_rows": F.count("*"),
+            "n_present": F.count(value),
+            **(spread_figures(value) if name in numeric else no_spread),
+        }
+    return df.select(as_rows(facts)).withColumn("n_miss", col("n_rows") - col("n_present"))
+
+
+def _summary(facts: DataFrame, counts: DataFrame, quantiles: DataFrame) -> DataFrame:
+    n_unique = counts.groupBy("column_name").agg(F.count("*").alias("n_unique"))
+    tops = (
+        counts.where("number IS NULL")
+        .groupBy("column_name")
+        .agg(F.min(F.struct(-col("n_rows"), "text", "n_rows")).alias("top"))
+    )
+    quartiles = quantiles.groupBy("column_name").pivot("pct", [25, 50, 75]).max("quantile_value")
+    for per_column in (n_unique, tops, quartiles):
+        facts = facts.join(F.broadcast(per_column), "column_name", "left")
+    return facts.selectExpr(
+        "column_name",
+        "column_kind",
+        "n_rows",
+        "n_present",
+        "try_divide(n_miss, n_rows) AS missing_ratio",
+        "coalesce(n_unique, 0) AS n_unique",
+        "top.text AS top_value",
+        "top.n_rows AS top_count",
+        "mean_value",
+        "std_value",
+        "min_value",
+        "`25` AS q1",
+        "`50` AS median_value",
+        "`75` AS q3",
+        "max_value",
+    )
+
+
+def column_reports(
+    df: DataFrame, key: str | None = None, unique_threshold: int = 20
+) -> dict[str, DataFrame]:
+    """The reports that look at one column at a time, all drawn from the same two scans.
+
+    ``summary`` has counts for all columns, the top value for text and the spread for numbers. The
+    values of ``key`` are not profiled, because they are all different.
+    """
+    values = df.drop(key) if key else df
+    facts, counts = run_together(
+        df.sparkSession,
+        [
+            lambda: materialize(_column_facts(df)),
+            lambda: materialize(frequencies.cell_counts(values)),
+        ],
+    )
+    quantiles = tabulate_quantiles(
+        counts.withColumnRenamed("number", "value"),
+        columns_of_kind(values, "numeric"),
+        PROFILE_PERCENTS,
+        weight="n_rows",
+    )
+    quantiles = materialize(quantiles)
+    return {
+        "shape": facts.agg(
+            F.max("n_rows").alias("n_rows"),
+            F.count("*").alias("n_columns"),
+            F.lit(df.columns).alias("column_names"),
+        ),
+        "sizes": _with_total(facts),
+        "types": _by_type(facts),
+        "missing": rank_gaps(facts, len(df.columns)),
+        "cardinality": frequencies.cardinality(values, unique_threshold, counts),
+        "quantiles": quantiles,
+        "summary": _summary(facts.where(~col("column_name").eqNullSafe(key)), counts, quantiles),
+    }
+
+
+def _target_reports(df: DataFrame, target: str, numeric: Sequence[str]) -> dict[str, DataFrame]:
+    means = materialize(means_by_target(df, target, [name for name in numeric if name != target]))
+    shares = frequencies.rank_shares(means.select(col(target), "n_rows"), target)
+    return {"target_means": means, "target_shares": shares}
+
+
+def _plot_reports(df: DataFrame, target: str | None, numeric: Sequence[str]) -> dict[str, DataFrame]:
+    reports = {"histograms": distributions.histogram(df, numeric)}
+    if target in numeric:
+        reports["target_histogram"] = distributions.auto_histogram(df, [target])
+        reports["target_density"] = distributions.kernel_density(df, [target])
+    return reports
+
+
 def profile(
     df: DataFrame,
     key: str,
@@ -181,35 +238,23 @@ def profile(
     head: int = 5,
     unique_threshold: int = 20,
     with_distributions: bool = False,
-    exact: bool = True,
 ) -> dict[str, DataFrame]:
-    """All reports on a table, by name. ``key`` orders the rows and is not itself profiled.
+    """All reports on a table, by name. ``key`` is a unique column that orders the rows.
 
     The target reports are added only if the table has the ``target`` column, and the data for
     plots only ``with_distributions``.
     """
     require_columns(df, [key])
-    values = df.drop(key)
-    numeric = columns_of_kind(values, "numeric")
-    reports: dict[str, Callable[[], DataFrame]] = {
-        "summary": lambda: describe(values, exact),
-        "shape": lambda: table_shape(df),
-        "sizes": lambda: column_sizes(df),
-        "types": lambda: type_census(df),
-        "ends": lambda: table_ends(df, key, head),
-        "missing": lambda: missing_summary(df),
-        "cardinality": lambda: frequencies.cardinality(values, unique_threshold),
-    }
+    numeric = columns_of_kind(df.drop(key), "numeric")
+    sections: list[Callable[[], dict[str, DataFrame]]] = [
+        lambda: column_reports(df, key, unique_threshold),
+        lambda: {"ends": table_ends(df, key, head)},
+    ]
     if numeric:
-        reports["quantiles"] = lambda: quantile_table(df, numeric, PROFILE_PERCENTS, exact)
-        reports["correlations"] = lambda: correlation_matrix(df, numeric)
-        if with_distributions:
-            reports["histograms"] = lambda: distributions.histogram(df, numeric)
+        sections.append(lambda: {"correlations": correlation_matrix(df, numeric)})
     if target in df.columns:
-        others = [name for name in numeric if name != target]
-        reports["target_shares"] = lambda: frequencies.value_distribution(df, target)
-        reports["target_means"] = lambda: means_by_target(df, target, others)
-        if with_distributions and target in numeric:
-            reports["target_histogram"] = lambda: distributions.auto_histogram(df, [target], exact)
-            reports["target_density"] = lambda: distributions.kernel_density(df, [target])
-    return dict(zip(reports, run_together(df.sparkSession, reports.values())))
+        sections.append(lambda: _target_reports(df, target, numeric))
+    if with_distributions:
+        sections.append(lambda: _plot_reports(df, target, numeric))
+    built = run_together(df.sparkSession, sections)
+    return {name: report for section in built for name, report in section.items()}

@@ -32,18 +32,22 @@ def group_quantiles(
     column: str,
     probabilities: Sequence[float],
     exact: bool = True,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group that has values: the keys, ``n_values`` and the array ``quantiles``.
 
-    Exact quantiles interpolate linearly at position ``p * (n - 1)``. Otherwise they are values of
-    the data, taken from a mergeable sketch. As in ``groupBy``, null keys form a group.
+    Exact quantiles interpolate linearly at position ``p * (n - 1)``, and can count each row
+    ``weight`` times. Otherwise they are values of the data, taken from a mergeable sketch. As in
+    ``groupBy``, null keys form a group.
     """
     if not all(0 <= p <= 1 for p in probabilities):
         raise ValueError("Probabilities must lie between 0 and 1")
-    values = df.select(*cols(keys), finite(col(column).cast("double")).alias("_value"))
-    values = values.where("_value IS NOT NULL")
+    if weight and not exact:
+        raise ValueError("Only exact quantiles can be weighted")
+    values = df.withColumn("_value", finite(col(column).cast("double"))).where("_value IS NOT NULL")
     if exact:
-        counts = values.groupBy(*cols(keys), "_value").agg(F.count("*").alias("_n"))
+        n_rows = F.sum(col(weight)) if weight else F.count("*")
+        counts = values.groupBy(*cols(keys), "_value").agg(n_rows.alias("_n"))
         return _interpolate(_values_at_ranks(counts, keys, probabilities), keys, probabilities)
     sketch = F.percentile_approx("_value", [float(p) for p in probabilities], _SKETCH_ACCURACY)
     return (
@@ -75,10 +79,21 @@ def quantile_table(
     df: DataFrame, columns: Sequence[str], percents: Sequence[int], exact: bool = True
 ) -> DataFrame:
     """``column_name, pct, n_values, quantile_value``, also for columns without values."""
-    cells = stack_numbers(df, columns)
-    found = group_quantiles(cells, ["column_name"], "value", [p / 100 for p in percents], exact)
+    return tabulate_quantiles(stack_numbers(df, columns), columns, percents, exact)
+
+
+def tabulate_quantiles(
+    cells: DataFrame,
+    columns: Sequence[str],
+    percents: Sequence[int],
+    exact: bool = True,
+    weight: str | None = None,
+) -> DataFrame:
+    """:func:`quantile_table` from ``column_name, value`` cells, which may be counted already."""
+    probabilities = [percent / 100 for percent in percents]
+    found = group_quantiles(cells, ["column_name"], "value", probabilities, exact, weight)
     return (
-        name_table(df.sparkSession, columns)
+        name_table(cells.sparkSession, columns)
         .join(F.broadcast(found), "column_name", "left")
         .select("*", F.posexplode(F.lit(list(percents))).alias("place", "pct"))
         .select(

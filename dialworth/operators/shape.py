@@ -32,6 +32,13 @@ def select_by_type(df: DataFrame, kind: str) -> DataFrame:
     return df.select(cols(columns_of_kind(df, kind)))
 
 
+def select_features(df: DataFrame, key: str, label: str, drop: Sequence[str] = ()) -> DataFrame:
+    """The key, the features and then the label, without ``drop``: columns that would leak it."""
+    require_columns(df, [key, label, *drop])
+    features = [name for name in df.columns if name not in (key, label, *drop)]
+    return df.select(cols([key, *features, label]))
+
+
 def observed(df: DataFrame, name: str) -> Column:
     """The column with null as its only kind of gap: NaN and the infinities become null."""
     floating = isinstance(df.schema[name].dataType, DoubleType | FloatType)
@@ -98,9 +105,9 @@ def compute_once(df: DataFrame, keep: Sequence[str], values: Mapping[str, Column
     return df.select(*cols(keep), F.inline_outer(F.array(record)))
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of an input that has too few partitions for costly per-row work."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.isStreaming or df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, col(key))
+    return df.repartition(cores)

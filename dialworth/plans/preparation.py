@@ -156,7 +156,7 @@ class ResearchFeatures:
 
 def research_features(listings: DataFrame) -> ResearchFeatures:
     """The features that compared models share. Scaling is learned from training rows only."""
-    labelled = research_table(spread(listings, KEY)).where(col(LABEL).isNotNull())
+    labelled = research_table(spread(listings)).where(col(LABEL).isNotNull())
     rows = materialize(with_split(labelled))
     scaling, encoder = run_together(
         rows.sparkSession,

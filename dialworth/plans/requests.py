@@ -23,7 +23,7 @@ def read_requests(log: DataFrame) -> DataFrame:
     Parsing comes first so that only the needed fields are shuffled, and not whole bodies. On a
     stream there is no watermark, because a copy may come at any time: the state holds every id.
     """
-    return parse_bodies(spread(log, "request_id")).dropDuplicates(["request_id"])
+    return parse_bodies(spread(log)).dropDuplicates(["request_id"])
 
 
 def request_features(log: DataFrame) -> DataFrame:

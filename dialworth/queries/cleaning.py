@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from dialworth import presets
 from dialworth.operators import outliers, rules
 from dialworth.operators.fill import drop_missing
+from dialworth.operators.gaps import missing_summary
 from dialworth.plans.preparation import plausible_listings
+from dialworth.queries.profiling import MISSING_SUMMARY_SQL
 from dialworth.queries.shared_sql import BREACHES, LISTINGS, NUMBERS, PLAUSIBLE, RULES
 from dialworth.schemas import KEY, NUMERIC_COLUMNS
 from dialworth.sources.tables import read_listings
@@ -96,6 +98,16 @@ def drop_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
 PLAUSIBLE_LISTINGS_SQL = f"SELECT * FROM {PLAUSIBLE}"
 
 
+def missing_after_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The gaps that are left to fill once the implausible listings are gone."""
+    return missing_summary(plausible_listings(read_listings(spark, folder)))
+
+
+GAPS_AFTER_RULES_SQL = f"""
+WITH kept AS {PLAUSIBLE} SELECT * FROM (WITH listings AS (FROM kept) {MISSING_SUMMARY_SQL})
+"""
+
+
 def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """How many listings each plausibility rule removes when they apply in order."""
     return rules.rule_funnel(read_listings(spark, folder), presets.PLAUSIBILITY_RULES)

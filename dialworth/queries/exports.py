@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dialworth.plans.ingest import ingest_exports
+from dialworth.plans.ingest import export_quality, ingest_exports
 from dialworth.queries.shared_sql import RULES, VALUE_COLUMNS, decimal, each
 from dialworth.schemas import EXPORT_SCHEMA, NUMERIC_COLUMNS
 from dialworth.sources.csv_exports import GAP_TOKENS, infer_types
@@ -23,13 +23,14 @@ _SPLIT_LINES_SQL = f"""(
               FROM listing_lines))
 )"""
 
+_UNREADABLE_SQL = "{c} IS NOT NULL AND " + decimal("{c}") + " IS NULL"
+
 _RECORDS_SQL = f"""(
     SELECT * REPLACE ({each(decimal("{c}") + " AS {c}", NUMERIC_COLUMNS)}),
            CASE WHEN fields IS NULL THEN 'bad_quoting'
                 WHEN len(fields) > 18 THEN 'too_many_fields'
-                WHEN {each("{c} IS NOT NULL AND " + decimal("{c}") + " IS NULL", NUMERIC_COLUMNS, " OR ")}
-                THEN 'bad_number' END AS error
-    FROM (SELECT line_id, file_name, fields, {each("texts[{i}] AS {c}", VALUE_COLUMNS)}
+                WHEN {each(_UNREADABLE_SQL, NUMERIC_COLUMNS, " OR ")} THEN 'bad_number' END AS error
+    FROM (SELECT line_id, file_name, line_no, fields, {each("texts[{i}] AS {c}", VALUE_COLUMNS)}
           FROM {_SPLIT_LINES_SQL} WHERE line_no != 1 AND line_text != '')
 )"""
 
@@ -84,12 +85,24 @@ def stream_clean_listing_csv(spark: SparkSession, folder: str) -> DataFrame:
     return read_kept(spark, f"{work}/records")
 
 
-_IMPLAUSIBLE_SQL = f"""EXISTS (
-    FROM {RULES} AS rule WHERE rule.gender = record.gender
+_OUTCOME_SQL = f"""coalesce(error, (
+    SELECT arg_min(rule_name, step_no) FROM {RULES} AS rule WHERE rule.gender = record.gender
     AND if(column_name = 'weight_g', weight_g, case_diameter) NOT BETWEEN low AND high
-)"""
+), 'kept')"""
 
 PLAUSIBLE_LINES_SQL = f"""
-SELECT * EXCLUDE (fields, error) FROM {_RECORDS_SQL} AS record
-WHERE error IS NULL AND NOT {_IMPLAUSIBLE_SQL}
+SELECT * EXCLUDE (line_no, fields, error) FROM {_RECORDS_SQL} AS record
+WHERE {_OUTCOME_SQL} = 'kept'
+"""
+
+
+def export_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each export's records never reach training, and why."""
+    return export_quality(read_table(spark, folder, "listing_lines"))
+
+
+EXPORT_QUALITY_SQL = f"""
+SELECT file_name, outcome, count(*) AS n_records, min(line_no) AS first_line_no,
+       count(*) / sum(count(*)) OVER (PARTITION BY file_name) AS record_share
+FROM (SELECT *, {_OUTCOME_SQL} AS outcome FROM {_RECORDS_SQL} AS record) GROUP BY 1, 2
 """

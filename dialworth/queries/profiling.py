@@ -82,6 +82,17 @@ FROM (FROM sizes UNION ALL SELECT '(total)', NULL, NULL, sum(n_bytes) FROM sizes
 """
 
 
+def column_type_census(spark: SparkSession, folder: str) -> DataFrame:
+    """How many columns, and how much data, the listings hold of each type."""
+    return profile.type_census(read_listings(spark, folder))
+
+
+TYPE_CENSUS_SQL = f"""
+SELECT data_type, count(*) AS n_columns, sum(n_bytes)::BIGINT AS n_bytes
+FROM ({COLUMN_SIZES_SQL}) WHERE data_type IS NOT NULL GROUP BY 1
+"""
+
+
 def head_tail_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The first and last five listings."""
     return table_ends(read_listings(spark, folder), KEY)

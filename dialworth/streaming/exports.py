@@ -5,25 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from dialworth import presets
 from dialworth.functions.columns import col
-from dialworth.operators.rules import first_broken
-from dialworth.plans.ingest import parse_exports
+from dialworth.plans.ingest import screen_exports
 from dialworth.schemas import EXPORT_SCHEMA, TABLE_SCHEMAS
 from dialworth.streaming.runner import append_to_table
 
 _LINE_SCHEMA = TABLE_SCHEMAS["listing_lines"]
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """Each record with its values and the ``reason``, if any, to set it aside.
-
-    The reason is a parsing error, or else the first plausibility rule that the record breaks.
-    """
-    reason = F.coalesce("error", first_broken(presets.PLAUSIBILITY_RULES))
-    return parse_exports(lines).withColumn("reason", reason).drop("error")
-
-
 def start_cleaning(
     lines: DataFrame, path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
@@ -32,13 +21,13 @@ def start_cleaning(
     Both go to partitions of one sink, so that a batch commits them together or not at all.
     """
     set_aside = col("reason").isNotNull()
-    judged = judge_lines(lines).withColumns(
+    screened = screen_exports(lines).withColumns(
         {
             "line_text": F.when(set_aside, col("line_text")),
             "outcome": F.when(set_aside, "set_aside").otherwise("kept"),
         }
     )
-    return append_to_table(judged, path, checkpoint, every, "outcome")
+    return append_to_table(screened, path, checkpoint, every, "outcome")
 
 
 def read_kept(spark: SparkSession, path: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import contextlib
 import os
 
 import pyarrow as pa
@@ -13,15 +14,16 @@ pytest.register_assert_rewrite("tests.comparison")
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = (
+def spark(tmp_path_factory):
+    builder = (
         session_builder("dialworth-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
         .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
     )
+    # Started from elsewhere, Python workers cannot import the package, just as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("session")):
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from dialworth.operators import distributions, frequencies, gaps
-from dialworth.operators.profile import describe, profile
-from dialworth.operators.shape import select_by_type
+from dialworth.operators.profile import column_reports, profile
+from dialworth.operators.shape import select_by_type, select_features
 from tests.comparison import rows
 
 DAY = datetime.date(2026, 1, 1)
@@ -32,8 +32,13 @@ def test_columns_are_chosen_by_their_type(mixed):
         select_by_type(mixed, "pictures")
 
 
+def test_features_stand_between_the_key_and_the_label(mixed):
+    chosen = select_features(mixed, key="big", label="v1.0 (g)", drop=["id", "cost"])
+    assert chosen.columns == ["big", "kind", "day", "no", "v1.0 (g)"]
+
+
 def test_summary_of_any_schema(mixed):
-    summary = {row.column_name: row for row in describe(mixed).collect()}
+    summary = {row.column_name: row for row in column_reports(mixed)["summary"].collect()}
     assert summary["big"].n_unique == 2
     assert summary["cost"].median_value == summary["v1.0 (g)"].mean_value == 2
     assert (summary["kind"].top_value, summary["kind"].top_count) == ("a", 1)

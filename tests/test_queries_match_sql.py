@@ -19,6 +19,7 @@ QUERIES_WITH_SQL = [
     (exports.ingest_listing_csv, exports.INGESTED_LINES_SQL),
     (exports.infer_csv_types, exports.CSV_TYPES_SQL),
     (exports.stream_clean_listing_csv, exports.PLAUSIBLE_LINES_SQL),
+    (exports.export_quality_report, exports.EXPORT_QUALITY_SQL),
     (validation.check_required_fields, validation.REQUIRED_FIELDS_SQL),
     (validation.parse_request_records, validation.REQUEST_RECORDS_SQL),
     (validation.audit_request_warnings, validation.REQUEST_WARNINGS_SQL),
@@ -32,6 +33,7 @@ QUERIES_WITH_SQL = [
     (profiling.profile_listings, profiling.COLUMN_SUMMARY_SQL),
     (profiling.stream_listing_profile, profiling.NUMERIC_PROFILE_SQL),
     (profiling.column_sizes, profiling.COLUMN_SIZES_SQL),
+    (profiling.column_type_census, profiling.TYPE_CENSUS_SQL),
     (profiling.head_tail_rows, profiling.TABLE_ENDS_SQL),
     (profiling.top_priced_listings, profiling.DEAREST_LISTINGS_SQL),
     (profiling.missing_summary, profiling.MISSING_SUMMARY_SQL),
@@ -55,6 +57,7 @@ QUERIES_WITH_SQL = [
     (cleaning.staged_outlier_review, cleaning.STAGED_OUTLIERS_SQL),
     (cleaning.rule_violations, cleaning.RULE_BREACHES_SQL),
     (cleaning.drop_rule_violations, cleaning.PLAUSIBLE_LISTINGS_SQL),
+    (cleaning.missing_after_rules, cleaning.GAPS_AFTER_RULES_SQL),
     (cleaning.cleaning_funnel, cleaning.CLEANING_FUNNEL_SQL),
     (cleaning.drop_missing_rows, cleaning.COMPLETE_LISTINGS_SQL),
     (filling.fill_constants, filling.DEFAULT_WORD_FILL_SQL),
