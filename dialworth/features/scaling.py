@@ -59,7 +59,7 @@ class StandardizerModel(FittedStage):
 
 @dataclass(eq=False)
 class MeasureAssembler(FittedStage):
-    """Gathers standardized columns in the array ``measures``. A gap becomes 0, which is the mean."""
+    """Gathers standardized columns in the array ``measures``. A gap becomes 0, the mean."""
 
     columns: Sequence[str]
 

@@ -31,7 +31,7 @@ from dialworth.learners.boosting_tasks import (
     settle_trees,
     tally_trees,
 )
-from dialworth.learners.growth import NO_SPLIT, encode
+from dialworth.learners.growth import NO_SPLIT, Cuts, encode
 from dialworth.learners.sharding import tally_row
 from dialworth.operators.shape import spread
 from dialworth.session import ship_with_tasks
@@ -51,7 +51,7 @@ class BoostedTreesModel(FittedStage):
     """A base value plus the outputs of trees, laid out as in ``boosting_tasks``."""
 
     base: float
-    cuts: Sequence[Sequence[float]]
+    cuts: Cuts
     n_columns: int
     tests: Sequence[Sequence[int]]
     values: Sequence[Sequence[float]]
@@ -80,7 +80,7 @@ class BoostedTreesModel(FittedStage):
         return dataset.select("*", staged).withColumn("n_trees", col("n_trees") + 1)
 
     def splits(self, spark: SparkSession) -> DataFrame:
-        """``tree_no, feature_no`` per inner node. Features are the measures, then the indicators."""
+        """``tree_no, feature_no`` per inner node, numbering measures before indicators."""
         tests = np.array(self.tests)
         tree_no, node = np.nonzero(tests != NO_SPLIT)
         slot, column = np.divmod(tests[tree_no, node], self.n_columns)
@@ -268,7 +268,7 @@ class _Pass(NamedTuple):
 
     tree_numbers: range
     fits: Sequence[_Fit]
-    cuts: Sequence[Sequence[float]]
+    cuts: Cuts
     unapplied: Sequence[np.ndarray]
 
     def growing(self) -> list[int]:

@@ -6,7 +6,7 @@ shard, so the model's size is bounded by the settings and not by the table.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +19,7 @@ from dialworth.functions.columns import col
 from dialworth.learners import sharding
 from dialworth.learners.arrow import blocks
 from dialworth.learners.base import PREDICTION, Learner, NothingToLearn
-from dialworth.learners.growth import NO_SPLIT, Shard, encode
+from dialworth.learners.growth import NO_SPLIT, Cuts, Shard, encode
 from dialworth.learners.sharding import row_draws, tally_row
 from dialworth.operators.shape import spread
 from dialworth.session import ship_with_tasks
@@ -35,7 +35,7 @@ _STEPS_PER_SWEEP = 4
 class ForestModel(FittedStage):
     """The mean of trees, kept as a row per tree with its packed ``tests`` and leaf ``values``."""
 
-    cuts: Sequence[Sequence[float]]
+    cuts: Cuts
     trees: DataFrame
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ class RandomForest(Learner):
         )
         return ForestModel(cuts, dataset.sparkSession.createDataFrame(trees))
 
-    def _draft(self, rows: DataFrame, cuts: Sequence[Sequence[float]], n_shards: int) -> list[bytes]:
+    def _draft(self, rows: DataFrame, cuts: Cuts, n_shards: int) -> list[bytes]:
         """Each tree's tests, level by level. A team of trees shares a task and a shard."""
         cores = rows.sparkSession.sparkContext.defaultParallelism
         n_trees, max_depth, seed = self.n_trees, self.max_depth, self.seed
@@ -116,9 +116,7 @@ class RandomForest(Learner):
         stump = np.int32(NO_SPLIT).tobytes()
         return [drafts.get(tree_no, stump) for tree_no in range(n_trees)]
 
-    def _settle(
-        self, rows: DataFrame, cuts: Sequence[Sequence[float]], tests: list[bytes]
-    ) -> dict[int, bytes]:
+    def _settle(self, rows: DataFrame, cuts: Cuts, tests: list[bytes]) -> dict[int, bytes]:
         """Each tree's leaf values: the mean label of its whole bootstrap sample in each leaf."""
         seed, shared = self.seed, rows.sparkSession.sparkContext.broadcast(tests)
 

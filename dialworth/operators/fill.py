@@ -132,7 +132,7 @@ class Repair:
 
 
 def repair_gaps(df: DataFrame, repairs: Sequence[Repair]) -> DataFrame:
-    """Apply repairs in order, each to what the earlier ones left. All are checked before any runs."""
+    """Check all repairs, then apply them in order, each to what the earlier ones left."""
     for repair in repairs:
         repair.check(df)
     for repair in repairs:

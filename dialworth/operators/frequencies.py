@@ -111,7 +111,7 @@ def cardinality(
 
 
 def approx_cardinality(df: DataFrame) -> DataFrame:
-    """Each column's exact ``n_present`` and estimated ``approx_unique``; only sketches are shuffled."""
+    """Each column's exact ``n_present`` and, from a sketch, its ``approx_unique``."""
     estimates = {}
     for name in df.columns:
         value = observed(df, name)

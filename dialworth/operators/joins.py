@@ -1,4 +1,4 @@
-"""Joining a large table to a keyed one, whatever the size of the second or the skew of the first."""
+"""Joining a large table to a keyed one, whatever the skew of one or the size of the other."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass

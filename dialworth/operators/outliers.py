@@ -12,7 +12,7 @@ from dialworth.operators.quantiles import column_quantiles
 from dialworth.operators.rules import RangeRule, first_broken
 from dialworth.operators.shape import as_rows, observed, require_columns
 
-# A value must pass a bound by more than this, so that noise in the bound's last digit flags nothing.
+# A value must pass a bound by more than this, so noise in the bound's last digit flags nothing.
 _MARGIN = 1e-9
 
 

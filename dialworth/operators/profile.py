@@ -223,7 +223,7 @@ def _target_reports(df: DataFrame, target: str, numeric: Sequence[str]) -> dict[
     return {"target_means": means, "target_shares": shares}
 
 
-def _plot_reports(df: DataFrame, target: str | None, numeric: Sequence[str]) -> dict[str, DataFrame]:
+def _plot_reports(df: DataFrame, target: str | None, numeric: list[str]) -> dict[str, DataFrame]:
     reports = {"histograms": distributions.histogram(df, numeric)}
     if target in numeric:
         reports["target_histogram"] = distributions.auto_histogram(df, [target])

@@ -72,7 +72,7 @@ def _categorized(listings: DataFrame, cards: DataFrame, categories: DataFrame) -
 
 
 def category_rollup(listings: DataFrame, cards: DataFrame, categories: DataFrame) -> DataFrame:
-    """The menu with each category's ``n_listings``. Listings are counted by brand before joining."""
+    """The menu with each category's ``n_listings``. Listings are first counted by brand."""
     totals = (
         _memberships(cards, categories)
         .join(listings.groupBy("brand").count(), "brand")

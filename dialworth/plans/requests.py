@@ -57,7 +57,7 @@ def unseen_levels(log: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def hourly_outcomes(log: DataFrame) -> DataFrame:
-    """Per UTC hour, how many requests were rejected, accepted, or accepted with a measure missing."""
+    """Per UTC hour, how many requests were rejected, accepted, or accepted without a measure."""
     requests = coerce_numbers(read_requests(log), MEASURES)
     accepted = col("error").isNull()
     has_gap = count_true(measure.isNull() for measure in cols(MEASURES)) > 0

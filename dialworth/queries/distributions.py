@@ -60,7 +60,8 @@ WITH axes AS (
     FROM {_PRESENT_SQL} WHERE column_name IN {_PLOTTED} GROUP BY 1 HAVING min(value) < max(value)
 ), curves AS (
     SELECT column_name, point_no, low + point_no * span / 199 AS grid_value,
-           avg(exp(-pow((low + point_no * span / 199 - value) / h, 2) / 2) / h) / sqrt(2 * pi()) AS d
+           avg(exp(-pow((low + point_no * span / 199 - value) / h, 2) / 2) / h)
+               / sqrt(2 * pi()) AS d
     FROM (SELECT *, unnest(range(200))::INT AS point_no FROM axes)
     JOIN {_PRESENT_SQL} USING (column_name) GROUP BY ALL
 )

@@ -70,7 +70,7 @@ SELECT file_name, column_pos, nullif(fields[column_pos], '') AS header_name,
        count(*) AS n_records, count(*) - count(text) AS n_null,
        count(text) - count({decimal("text")}) AS n_text,
        CASE WHEN n_text > 0 THEN 'string'
-            WHEN count(TRY_CAST(text AS BIGINT)) FILTER (NOT regexp_matches(text, '[.eE]')) = count(*)
+            WHEN bool_and(TRY_CAST(text AS BIGINT) IS NOT NULL AND text !~ '.*[.eE].*')
             THEN 'bigint' ELSE 'double' END AS inferred_type
 FROM cells LEFT JOIN headers USING (file_name)
 GROUP BY 1, 2, 3

@@ -102,7 +102,7 @@ FROM listings WHERE isfinite(price_usd)
 
 
 def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Count and median price per segment, after dropping implausible listings and filling prices."""
+    """Count and median price per segment, over plausible listings with filled prices."""
     return preparation.segment_summary(read_listings(spark, folder))
 
 

@@ -205,7 +205,7 @@ def numeric_skewness(spark: SparkSession, folder: str) -> DataFrame:
 
 SKEWNESS_SQL = f"""
 SELECT column_name, count(value) AS n_values,
-       CASE WHEN n_values >= 3 THEN if(min(value) = max(value), 0, skewness(value)) END AS skew_value
+       if(n_values < 3, NULL, if(min(value) = max(value), 0, skewness(value))) AS skew_value
 FROM {NUMBERS} GROUP BY 1
 """
 

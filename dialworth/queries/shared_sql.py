@@ -18,8 +18,8 @@ def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
 
 def stacked(table: str, names: Iterable[str], keep: str = "") -> str:
     """A subquery with a ``column_name, column_pos, value`` row per cell."""
-    select = f"SELECT '{{c}}' AS column_name, {{i}} AS column_pos, {{c}} AS value, {keep} FROM {table}"
-    return f"({each(select, names, ' UNION ALL ')})"
+    cell = "'{c}' AS column_name, {i} AS column_pos, {c} AS value"
+    return "(" + each(f"SELECT {cell}, {keep} FROM {table}", names, " UNION ALL ") + ")"
 
 
 def finite(table: str, names: Iterable[str]) -> str:

@@ -153,7 +153,8 @@ def check_entry_limits(spark: SparkSession, folder: str) -> DataFrame:
 
 ENTRY_LIMITS_SQL = f"""
 WITH limits(column_name, low, high, step) AS (
-    VALUES ('case_diameter', 28, 70, 0.1), ('weight_g', 46.7, 500, NULL), ('warranty_years', 1, 3, 0.5)
+    VALUES ('case_diameter', 28, 70, 0.1), ('weight_g', 46.7, 500, NULL),
+           ('warranty_years', 1, 3, 0.5)
 )
 SELECT entry_id, column_name AS field_name, value AS field_value,
        CASE WHEN low IS NULL AND value NOT IN (3, 5, 10, 20, 50, 100, 200) THEN 'not_offered'

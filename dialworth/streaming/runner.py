@@ -1,4 +1,4 @@
-"""Starting the streaming jobs. All keep their progress in a checkpoint folder and resume from it."""
+"""Starting the streaming jobs. Each resumes from the progress in its checkpoint folder."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager

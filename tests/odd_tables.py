@@ -16,11 +16,18 @@ from dialworth.schemas import FEATURE_LABELS, FEATURES, MEASURES, TABLE_SCHEMAS,
 
 START = datetime(2026, 1, 1, tzinfo=UTC)
 HEADER = ",".join([*FEATURE_LABELS.values(), "Price (USD)"])
-BRAND_PRICES = {"Alba": 90, "alba": 400, "Ré Mi": 2000, "Re\u0301\u00a0Mi": 7000, "𝒵ed (1)": 30000}
+BRAND_PRICES = {
+    "Alba": 90,
+    "alba": 400,
+    "Ré Mi": 2000,
+    "Re\N{COMBINING ACUTE ACCENT}\N{NO-BREAK SPACE}Mi": 7000,
+    "𝒵ed (1)": 30000,
+}
 
 _TEXTS = ["Red", "Red", "Blue", "red ", "", "None", 'a,"b"', "100% +", "～", "😀", None]
 _GAPS = [None, math.nan, math.inf, -math.inf]
-_NUMBER_TEXTS = ["42", " 4.2e1 ", "+.5", "7.", "0", "-3", "", " ", "42d", "41,5", "1e999", "４２", None]
+_NUMBER_TEXTS = ["42", " 4.2e1 ", "+.5", "7.", "0", "-3"]
+_NUMBER_TEXTS += ["", " ", "42d", "41,5", "1e999", "４２", None]
 
 
 def watch(**changes) -> dict:

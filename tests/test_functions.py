@@ -43,11 +43,13 @@ def test_constant_arrays_keep_every_bit(table):
 
 
 def test_decimals_in_any_plain_spelling_are_read(apply):
-    assert set(apply(parse_decimal, "STRING", [" 42 ", "+42", "042", "42.", "4.2e1", ".42E+2"])) == {42}
+    texts = [" 42 ", "+42", "042", "42.", "4.2e1", ".42E+2"]
+    assert set(apply(parse_decimal, "STRING", texts)) == {42}
 
 
 def test_other_text_is_no_decimal(apply):
-    texts = [None, "", " ", ".", "42d", "42mm", "41,5", "4_2", "0x2A", "４２", "NaN", "1e999", "42\n"]
+    texts = [None, "", " ", ".", "42d", "42mm", "41,5", "4_2"]
+    texts += ["0x2A", "４２", "NaN", "1e999", "42\n"]
     assert set(apply(parse_decimal, "STRING", texts)) == {None}
 
 
@@ -77,7 +79,10 @@ def test_log_scale_is_undone_exactly(apply):
     ("segmentation", "expected"),
     [
         (presets.RESEARCH_SEGMENTS, [None, "Budget", "Budget", "Mid", "Luxury"]),
-        (presets.API_SEGMENTS, ["Premium Luxury", "Budget", "Mid-Range", "Luxury", "Premium Luxury"]),
+        (
+            presets.API_SEGMENTS,
+            ["Premium Luxury", "Budget", "Mid-Range", "Luxury", "Premium Luxury"],
+        ),
         (presets.APP_SEGMENTS, ["Undefined", "Budget", "Mid", "Luxury", "Premium Luxury"]),
     ],
 )
@@ -99,6 +104,16 @@ def test_malformed_segmentations_are_refused(arguments):
         Segmentation(*arguments)
 
 
+def test_slugs_join_any_run_of_white_space(apply):
+    texts = [" Ébène \u00a0\tMk.2\u3000", "ΟΔΟΣ İ", "", None]
+    assert apply(slug, "STRING", texts) == ["-ébène-mk.2-", "οδος-i\u0307", "", None]
+
+
+def test_uri_components_escape_all_but_the_unreserved_marks(apply):
+    texts = ["".join(map(chr, range(128))), "é😀 %21+", ""]
+    assert apply(uri_component, "STRING", texts) == [quote(text, "!*'()") for text in texts]
+
+
 def test_sides_and_folds_follow_the_digest_of_the_key(apply):
     def draw(text):
         return int(hashlib.md5(text.encode()).hexdigest()[:8], 16)

@@ -16,7 +16,8 @@ DAY = datetime.date(2026, 1, 1)
 @pytest.fixture(scope="module")
 def mixed(table):
     return table(
-        "id INT, `v1.0 (g)` FLOAT, big BIGINT, cost DECIMAL(9, 2), kind STRING, day DATE, no DOUBLE",
+        "id INT, `v1.0 (g)` FLOAT, big BIGINT, cost DECIMAL(9, 2), "
+        "kind STRING, day DATE, no DOUBLE",
         [
             (1, 1.0, 2**60, Decimal("1.50"), "b", DAY, None),
             (2, math.nan, 2**60 + 1, Decimal("2.50"), "a", DAY, None),
@@ -99,7 +100,9 @@ def test_missing_map_is_exact_over_the_whole_range_of_keys(table):
     assert rows(found) == [(0, 1), (49, 0), (50, 0), (99, 1)]
 
 
-@pytest.mark.parametrize("numbers", [np.random.default_rng(1).lognormal(0, 1, 999), np.full(5, 3.0)])
+@pytest.mark.parametrize(
+    "numbers", [np.random.default_rng(1).lognormal(0, 1, 999), np.full(5, 3.0)]
+)
 def test_histograms_equal_numpy(table, numbers):
     df = table("x DOUBLE, nothing DOUBLE", [(x, None) for x in numbers])
     for result, bins in [

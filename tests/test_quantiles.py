@@ -49,7 +49,8 @@ def test_null_keys_have_no_median(grouped):
 
 
 def test_sketched_quantiles_stay_within_a_thousandth_in_rank(spark):
-    df = spark.range(200_000, numPartitions=6).selectExpr("exp(3 * randn(1)) AS x", "DOUBLE(NULL) y")
+    df = spark.range(200_000, numPartitions=6)
+    df = df.selectExpr("exp(3 * randn(1)) AS x", "DOUBLE(NULL) y")
     numbers = np.sort(df.toArrow()["x"].to_numpy())
     found = rows(quantile_table(df, ["x", "y"], [0, 5, 50, 99, 100], exact=False))
     assert (found[0][3], found[4][3]) == (numbers[0], numbers[-1])

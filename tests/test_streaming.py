@@ -79,8 +79,9 @@ def test_the_running_profile_covers_every_listing_once(spark, odd_folder, delive
 
 def test_streamed_answers_equal_batch_answers(spark, odd_folder, deliver, tmp_path):
     model = str(tmp_path / "model")
-    train_price_model(read_table(spark, odd_folder, "listing_lines"), model, LeastSquares(KEY, LABEL))
-    output = deliver("price_requests", lambda df, *paths: requests.start_answering(df, model, *paths))
+    lines = read_table(spark, odd_folder, "listing_lines")
+    train_price_model(lines, model, LeastSquares(KEY, LABEL))
+    output = deliver("price_requests", lambda df, *to: requests.start_answering(df, model, *to))
     log = read_table(spark, odd_folder, "price_requests")
     expected = answer_requests(log, load_price_model(spark, model))
     assert rows(requests.read_streamed_answers(spark, output)) == rows(expected)
@@ -88,6 +89,7 @@ def test_streamed_answers_equal_batch_answers(spark, odd_folder, deliver, tmp_pa
 
 def test_answering_does_not_start_without_a_model(spark, odd_folder, tmp_path):
     log = stream_table(spark, odd_folder, "price_requests")
+    paths = [str(tmp_path / name) for name in ("model", "output", "progress")]
     with pytest.raises(FileNotFoundError):
-        requests.start_answering(log, *(str(tmp_path / name) for name in ("model", "out", "progress")))
+        requests.start_answering(log, *paths)
     assert not spark.streams.active and not list(tmp_path.iterdir())

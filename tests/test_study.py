@@ -42,7 +42,8 @@ def test_the_search_refits_its_best_candidate_and_ignores_test_rows(odd_features
     assert best.cv_rmse == pytest.approx(sum(best.fold_rmse) / 3) and best.test_rmse > 0
     assert [(row.is_best, row.test_rmse) for row in others] == [(False, None)] * 3
 
-    without_test = study.tune_booster(replace(odd_features, rows=odd_features.training), SHORT_SEARCH)
+    training_only = replace(odd_features, rows=odd_features.training)
+    without_test = study.tune_booster(training_only, SHORT_SEARCH)
     assert without_test.model.values == search.model.values
 
 
