@@ -22,7 +22,7 @@ from dialworth.operators.shape import name_table, spread
 from dialworth.schemas import FEATURES, KEY, LABEL, MEASURES, PRICE, TEXT_FEATURES
 from dialworth.session import run_together
 from dialworth.sources.published import publish_tables
-from dialworth.sources.scratch import materialize
+from dialworth.sources.scratch import ScratchTable, materialize
 
 SCALED_MEASURES = tuple(scaled_name(name) for name in MEASURES)
 
@@ -157,7 +157,7 @@ class ResearchFeatures:
 def research_features(listings: DataFrame) -> ResearchFeatures:
     """The features that compared models share. Scaling is learned from training rows only."""
     labelled = research_table(spread(listings)).where(col(LABEL).isNotNull())
-    rows = materialize(with_split(labelled))
+    rows = ScratchTable(with_split(labelled)).rows
     scaling, encoder = run_together(
         rows.sparkSession,
         [

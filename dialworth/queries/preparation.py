@@ -26,7 +26,7 @@ from dialworth.queries.shared_sql import (
 )
 from dialworth.schemas import KEY, LABEL, MEASURES, PRICE, TEXT_FEATURES
 from dialworth.sources.published import read_published
-from dialworth.sources.scratch import materialize, scratch_folder
+from dialworth.sources.scratch import ScratchTable, scratch_folder
 from dialworth.sources.tables import read_listings, read_table
 
 _ON_TRAINING_SQL = "({c}) FILTER (split = 'train') OVER ()"
@@ -197,7 +197,7 @@ FROM {_scaled_sql("labelled")} JOIN {_dummies_sql("labelled")} USING (listing_id
 
 def assemble_model_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each labelled listing's vector for the production model: the measures, then indicators."""
-    rows = materialize(preparation.training_set(read_listings(spark, folder)).rows)
+    rows = ScratchTable(preparation.training_set(read_listings(spark, folder)).rows).rows
     fitted = preparation.production_preparation().fit(rows.where(col("split") == TRAIN))
     return fitted.transform(rows).select(
         KEY,

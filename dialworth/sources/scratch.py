@@ -1,6 +1,7 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
-Whatever is stored here outlives the executor that computed it.
+Whatever is stored here outlives the executor that computed it, and is removed again when the
+application ends.
 """
 
 import tempfile
@@ -22,10 +23,18 @@ def _shared_folder(spark: SparkSession) -> str:
     return configured or context.getCheckpointDir()
 
 
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = filesystem.resolve(spark, own_folder)
+    file_system.deleteOnExit(location)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint."""
     _shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    written = stored._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    _remove_at_exit(df.sparkSession, written.get())
+    return stored
 
 
 def materialize_measured(df: DataFrame, measure: Column) -> tuple[DataFrame, int]:
@@ -36,16 +45,20 @@ def materialize_measured(df: DataFrame, measure: Column) -> tuple[DataFrame, int
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, empty shared folder, which is removed when the application ends."""
+    """Make a new, empty folder that all executors can reach."""
     path = f"{_shared_folder(spark)}/dialworth-{purpose}-{uuid.uuid4().hex}"
     file_system, location = filesystem.resolve(spark, path)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    _remove_at_exit(spark, path)
     return path
 
 
 class ScratchTable:
-    """A table written to a scratch folder of its own, for loops that must free space as they go."""
+    """Rows written as Parquet to a scratch folder of their own.
+
+    Slower to make than a checkpoint, but later scans read only the columns that they need, and a
+    loop can free the space as it goes.
+    """
 
     def __init__(self, df: DataFrame) -> None:
         self._spark = df.sparkSession
