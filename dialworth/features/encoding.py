@@ -7,6 +7,7 @@ number of levels, and the levels stay in a table, so none is left out for being
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import TypedDict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,17 @@ from dialworth.sources.scratch import materialize
 
 NO_SLOT = -1
 _WIDEST_TABLE = 5000
+# Searching a list this short is quicker than a join.
+_LISTED_LEVELS, _LISTED_BYTES = 32, 2**16
+
+
+class _Layout(TypedDict):
+    """One column's slots, the size of its levels, and the levels themselves if they are few."""
+
+    first_slot: int
+    null_slot: int
+    n_bytes: int
+    listed: list[str | None] | None
 
 
 @dataclass(eq=False)
@@ -50,50 +62,58 @@ class LevelEncoder(LearningStage):
         found = {name: figures for name, *figures in census.collect()}
 
         skipped = int(self.drop_first)
-        n_slots, first_slots, null_slots, level_bytes = 0, {}, {}, {}
+        n_slots, layouts = 0, {}
         for name in self.columns:
-            n_levels, has_null, level_bytes[name] = found.get(name, (0, False, 0))
-            first_slots[name] = n_slots
-            n_slots += max(n_levels - skipped, 0)
-            null_slots[name] = n_slots - 1 if has_null and n_levels > skipped else NO_SLOT
+            n_levels, has_null, n_bytes = found.get(name, (0, False, 0))
+            first_slot, n_slots = n_slots, n_slots + max(n_levels - skipped, 0)
+            layouts[name] = _Layout(
+                first_slot=first_slot,
+                null_slot=n_slots - 1 if has_null and n_slots > first_slot else NO_SLOT,
+                n_bytes=n_bytes,
+                listed=[] if n_levels <= _LISTED_LEVELS and n_bytes <= _LISTED_BYTES else None,
+            )
 
         order = [F.asc_nulls_last("level")]
         most_rows = n_slots + len(self.columns)
         numbered = with_position(levels, order, "place", ["column_name"], -skipped, most_rows)
-        slot = (per_column(first_slots) + col("place")).cast("int")
-        table = numbered.where("place >= 0").select(slot.alias("slot"), "column_name", "level")
-        stored = LookupTable(materialize(table), sum(level_bytes.values()))
-        return LevelEncoderModel(list(self.columns), n_slots, stored, null_slots, level_bytes)
+        slot = per_column({name: own["first_slot"] for name, own in layouts.items()}) + col("place")
+        table = numbered.where("place >= 0").withColumn("slot", slot.cast("int"))
+        table = materialize(table.select("slot", "column_name", "level"))
+        short = [name for name, own in layouts.items() if own["listed"] is not None]
+        for _, name, level in sorted(table.where(col("column_name").isin(short)).collect()):
+            layouts[name]["listed"].append(level)
+        return LevelEncoderModel(layouts, n_slots, table)
 
 
 @dataclass(eq=False)
 class LevelEncoderModel(FittedStage):
     """Adds ``slots``. A value that was not seen while fitting sets no indicator."""
 
-    columns: Sequence[str]
+    columns: Mapping[str, _Layout]
     n_slots: int
-    levels: LookupTable
-    null_slots: Mapping[str, int]
-    level_bytes: Mapping[str, int]
+    levels: DataFrame
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.columns)
         encoded, slots = dataset, []
-        for place, name in enumerate(self.columns):
-            own = self.levels.rows.where(col("column_name") == name).select(
-                col("level").alias(name), col("slot").alias(f"_slot_{place}")
-            )
-            # Sizes are judged per column, so one free-text column does not shuffle the others.
-            encoded = lookup(encoded, LookupTable(own, self.level_bytes[name]), [name])
-            unmatched = F.when(col(name).isNull(), self.null_slots[name]).otherwise(NO_SLOT)
-            slots.append(F.coalesce(f"_slot_{place}", unmatched))
+        for place, (name, layout) in enumerate(self.columns.items()):
+            if layout["listed"] is None:
+                own = self.levels.where(col("column_name") == name).select("level", "slot")
+                table = LookupTable(own.toDF(name, f"_slot_{place}"), layout["n_bytes"])
+                encoded, slot = lookup(encoded, table, [name]), col(f"_slot_{place}")
+            else:
+                listed = F.lit(layout["listed"]).cast("array<string>")
+                position = F.array_position(listed, col(name).cast("string"))
+                slot = F.nullif(position, F.lit(0)) + (layout["first_slot"] - 1)
+            unmatched = F.when(col(name).isNull(), layout["null_slot"]).otherwise(NO_SLOT)
+            slots.append(F.coalesce(slot, unmatched))
         slots = F.array(*slots).cast("array<int>")
         return encoded.select(*cols(dataset.columns), slots.alias("slots"))
 
     def indicators(self) -> DataFrame:
         """``slot, column_name, level, name`` for every indicator."""
         name = _indicator_name(col("column_name"), col("level"))
-        return self.levels.rows.withColumn("name", name)
+        return self.levels.withColumn("name", name)
 
     def hot_names(self) -> Column:
         """On an encoded table, the names of the row's indicators that are 1, in slot order."""

@@ -1,6 +1,5 @@
 """Small building blocks for column expressions."""
 
-import json
 import math
 import operator
 from collections.abc import Iterable
@@ -52,5 +51,6 @@ def elements(array: str, places: Iterable[int]) -> Column:
 
 
 def double_array(values: Iterable[float]) -> Column:
-    """A constant ``array<double>``, sent to the JVM in one call however long it is."""
-    return F.from_json(F.lit(json.dumps([float(value) for value in values])), "array<double>")
+    """A constant array of finite doubles, sent to the JVM in one call however long it is."""
+    listed = ",".join(repr(float(value)) for value in values)
+    return (F.split(F.lit(listed), ",") if listed else F.array()).cast("array<double>")

@@ -1,11 +1,11 @@
 """Quantiles and medians of groups of any size.
 
-Spark's ``percentile`` holds all distinct values of a group in one in-memory buffer. The exact
-method here never does. It counts each distinct value and takes running totals in value order.
-When there are too many distinct values to order in one task, it first zooms in on the wanted
-ranks over a logarithmic grid: coarse cells, then fine cells within those that hold a wanted rank,
-then the values within those. Doubles have a fixed range and precision, so no step orders more
-than a few million rows per cell, however large the group is or however its values are spread.
+Exact quantiles start by counting each distinct value. Spark's ``percentile`` holds all distinct
+values of a group in one in-memory buffer, so it is used only if they are few. Otherwise the wanted
+ranks are narrowed down over a logarithmic grid: coarse cells, then fine cells within those that
+hold a wanted rank, then the values within those. Doubles have a fixed range and precision, so no
+step orders more than a few million rows per cell, however large the group is or however its values
+are spread.
 """
 
 from collections.abc import Sequence
@@ -18,8 +18,8 @@ from dialworth.operators import ranking
 from dialworth.operators.shape import name_table, require_columns, stack_numbers
 from dialworth.sources.scratch import materialize_measured
 
-# Grid cells per unit of ln|value|, coarse to fine. Powers of two make the cells nest exactly.
-_GRID_RESOLUTIONS = (2**8, 2**30)
+# Grid cells per unit of ln|value|. Powers of two make the cells nest exactly.
+_COARSE, _FINE = 2**8, 2**30
 # Lifts ln|value| above 0 for the smallest double, which leaves the sign to order the two halves.
 _LOG_SHIFT = 750
 # A sketch is off by at most one part in this many ranks.
@@ -48,13 +48,16 @@ def group_quantiles(
     if exact:
         n_rows = F.sum(col(weight)) if weight else F.count("*")
         counts = values.groupBy(*cols(keys), "_value").agg(n_rows.alias("_n"))
-        return _interpolate(_values_at_ranks(counts, keys, probabilities), keys, probabilities)
-    sketch = F.percentile_approx("_value", [float(p) for p in probabilities], _SKETCH_ACCURACY)
-    return (
-        values.groupBy(*cols(keys))
-        .agg(F.count("*").alias("n_values"), sketch.alias("quantiles"))
-        .where("n_values > 0")
-    )
+        counts, n_distinct = materialize_measured(counts, F.count("*"))
+        if n_distinct > ranking.ROWS_PER_SORT:
+            return _interpolate(_values_at_ranks(counts, keys, probabilities), keys, probabilities)
+        groups, n_values = counts.groupBy(*cols(keys)), F.sum("_n")
+        quantiles = F.percentile("_value", double_array(probabilities), col("_n"))
+    else:
+        groups, n_values = values.groupBy(*cols(keys)), F.count("*")
+        quantiles = F.percentile_approx("_value", double_array(probabilities), _SKETCH_ACCURACY)
+    found = groups.agg(n_values.alias("n_values"), quantiles.alias("quantiles"))
+    return found.where("n_values > 0")
 
 
 def group_median(df: DataFrame, keys: Sequence[str], column: str, exact: bool = True) -> DataFrame:
@@ -120,32 +123,26 @@ def _values_at_ranks(
     counts: DataFrame, keys: Sequence[str], probabilities: Sequence[float]
 ) -> DataFrame:
     """The distinct values next to a wanted position, each covering ranks ``_start`` to ``_end``."""
-    counts, n_distinct = materialize_measured(counts, F.count("*"))
-    resolutions = _GRID_RESOLUTIONS if n_distinct > ranking.ROWS_PER_SORT else ()
-    grid = {f"_cell_{resolution}": _grid_cell(resolution) for resolution in resolutions}
-    counts = counts.withColumns(grid)
     holds_wanted_rank = F.exists(
-        F.transform(double_array(probabilities), _position),
-        lambda position: (position > F.col("_start") - 1) & (position < F.col("_end")),
+        double_array(probabilities),
+        lambda p: (_position(p) > F.col("_start") - 1) & (_position(p) < F.col("_end")),
     )
 
-    parent, wanted = list(keys), None
-    for level in [*grid, "_value"]:
-        cells = counts if wanted is None else _inside(counts, wanted, parent)
-        if level in grid:
-            carried = [] if wanted is None else ["_start", "n_values"]
-            cells = cells.groupBy(*cols(parent), level, *carried).agg(F.sum("_n").alias("_n"))
-        siblings = Window.partitionBy(*cols(parent))
-        if wanted is None:
-            cells = cells.withColumns({"_start": F.lit(0), "n_values": F.sum("_n").over(siblings)})
-        end = F.col("_start") + F.sum("_n").over(siblings.orderBy(level))
-        wanted = (
-            cells.withColumn("_end", end)
-            .withColumn("_start", F.expr("_end - _n"))
-            .where(holds_wanted_rank)
-        )
-        parent.append(level)
-    return wanted
+    def wanted(cells: DataFrame, parent: Sequence[str], child: str) -> DataFrame:
+        end = F.col("_start") + F.sum("_n").over(Window.partitionBy(*cols(parent)).orderBy(child))
+        ranked = cells.withColumn("_end", end).withColumn("_start", F.expr("_end - _n"))
+        return ranked.where(holds_wanted_rank)
+
+    counts = counts.withColumns({"_coarse": _grid_cell(_COARSE), "_fine": _grid_cell(_FINE)})
+    coarse_path, fine_path = [*keys, "_coarse"], [*keys, "_coarse", "_fine"]
+    size = F.sum("_n").alias("_n")
+
+    whole_group = {"_start": F.lit(0), "n_values": F.sum("_n").over(Window.partitionBy(cols(keys)))}
+    coarse = counts.groupBy(cols(coarse_path)).agg(size).withColumns(whole_group)
+    fine = _inside(counts, wanted(coarse, keys, "_coarse"), coarse_path)
+    fine = fine.groupBy(*cols(fine_path), "_start", "n_values").agg(size)
+    values = _inside(counts, wanted(fine, coarse_path, "_fine"), fine_path)
+    return wanted(values, fine_path, "_value")
 
 
 def _inside(counts: DataFrame, cells: DataFrame, path: Sequence[str]) -> DataFrame:

@@ -156,8 +156,8 @@ class ResearchFeatures:
 
 def research_features(listings: DataFrame) -> ResearchFeatures:
     """The features that compared models share. Scaling is learned from training rows only."""
-    labelled = research_table(spread(listings)).where(col(LABEL).isNotNull())
-    rows = ScratchTable(with_split(labelled)).rows
+    labelled = research_table(listings).where(col(LABEL).isNotNull())
+    rows = ScratchTable(with_split(spread(labelled))).rows
     scaling, encoder = run_together(
         rows.sparkSession,
         [
