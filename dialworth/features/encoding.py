@@ -102,12 +102,10 @@ class LevelEncoderModel(FittedStage):
                 table = LookupTable(own.toDF(name, f"_slot_{place}"), layout["n_bytes"])
                 encoded, slot = lookup(encoded, table, [name]), col(f"_slot_{place}")
             else:
-                listed = F.lit(layout["listed"]).cast("array<string>")
-                position = F.array_position(listed, col(name).cast("string"))
-                slot = F.nullif(position, F.lit(0)) + (layout["first_slot"] - 1)
+                slot = _listed_slot(col(name), layout["listed"], layout["first_slot"])
             unmatched = F.when(col(name).isNull(), layout["null_slot"]).otherwise(NO_SLOT)
             slots.append(F.coalesce(slot, unmatched))
-        slots = F.array(*slots).cast("array<int>")
+        slots = F.array(*slots) if slots else F.array().cast("array<int>")
         return encoded.select(*cols(dataset.columns), slots.alias("slots"))
 
     def indicators(self) -> DataFrame:
@@ -117,11 +115,10 @@ class LevelEncoderModel(FittedStage):
 
     def hot_names(self) -> Column:
         """On an encoded table, the names of the row's indicators that are 1, in slot order."""
-        names = (
-            F.when(col("slots")[place] != NO_SLOT, _indicator_name(F.lit(name), col(name)))
-            for place, name in enumerate(self.columns)
+        names = F.array(*(_indicator_name(F.lit(name), col(name)) for name in self.columns))
+        return F.array_compact(
+            F.zip_with("slots", names, lambda slot, name: F.when(slot != NO_SLOT, name))
         )
-        return F.array_compact(F.array(*names))
 
     def widen(self, dataset: DataFrame) -> DataFrame:
         """Replace the text columns by a named 0/1 column per indicator."""
@@ -135,6 +132,12 @@ class LevelEncoderModel(FittedStage):
         return dataset.select(*cols(kept), *indicators)
 
 
+def _listed_slot(value: Column, levels: Sequence[str | None], first_slot: int) -> Column:
+    """The value's slot, if the levels take consecutive slots from ``first_slot`` on."""
+    position = F.array_position(F.lit(list(levels)).cast("array<string>"), value.cast("string"))
+    return F.get(F.lit([NO_SLOT, *range(first_slot, first_slot + len(levels))]), position)
+
+
 def _indicator_name(column_name: Column, level: Column) -> Column:
     """``column_level``; the indicator of a null level is named after the column alone."""
     return F.concat_ws("_", column_name, level)

@@ -5,7 +5,6 @@ Each pass over the training rows adds a few dozen trees, drafted on a shard and
 cross-validated search reads the table no more often than its longest candidate would alone.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -160,7 +159,7 @@ class _Training:
 
         self.cuts, self.n_columns = sharding.learn_cuts(examples), folds[0].width
         self._fits, self._n_rows = fits, sum(fold.n for fold in folds)
-        self._n_shards = math.ceil(self._n_rows / shard_rows)
+        self._n_shards = sharding.count_shards(self._n_rows, shard_rows)
         self._cores = examples.sparkSession.sparkContext.defaultParallelism
         residuals = F.transform(double_array(self.bases), lambda base: col("label") - base)
         shard = sharding.shard_number(self._n_shards).alias("shard")
@@ -252,8 +251,9 @@ class _Training:
 
     def _settle(self, work: "_Pass", drafts: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in blocks(batches):
-                yield from work.tally(drafts, block)
+            for block_no, block in enumerate(blocks(batches)):
+                for number, amounts in work.tally(drafts, block):
+                    yield tally_row(number, amounts, block_no)
 
         def settle(number: int, total: np.ndarray) -> bytes:
             return settle_trees(drafts[number], total, work.fits[number].settings).tobytes()
@@ -293,7 +293,9 @@ class _Pass(NamedTuple):
             drafts.append(trees.tobytes())
         return pa.table({"fit": members, "trees": drafts})
 
-    def tally(self, drafts: dict[int, np.ndarray], block: pa.Table) -> Iterator[pa.RecordBatch]:
+    def tally(
+        self, drafts: dict[int, np.ndarray], block: pa.Table
+    ) -> Iterator[tuple[int, np.ndarray]]:
         tests = (trees["test"] for trees in [*self.unapplied, *drafts.values()])
         router = Router(encode(block["measures"], block["slots"], self.cuts), len(self.cuts), tests)
         stored = by_column(block["residuals"])
@@ -308,4 +310,4 @@ class _Pass(NamedTuple):
                 fit.among(self.tree_numbers),
                 fit.settings,
             )
-            yield tally_row(number, block, amounts)
+            yield number, amounts

@@ -6,6 +6,7 @@ shard, so the model's size is bounded by the settings and not by the table.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -62,7 +63,7 @@ class RandomForest(Learner):
     """Fits trees on bootstrap samples of all rows. Every split may use any feature."""
 
     n_trees: int = 200
-    max_depth: int = 64
+    max_depth: int | None = None
     seed: int = 42
     shard_rows: int = sharding.SHARD_ROWS
 
@@ -73,7 +74,7 @@ class RandomForest(Learner):
             raise NothingToLearn()
         cuts = sharding.learn_cuts(examples)
         rows = spread(examples).select("*", sharding.row_hash())
-        tests = self._draft(rows, cuts, math.ceil(n_rows / self.shard_rows))
+        tests = self._draft(rows, cuts, sharding.count_shards(n_rows, self.shard_rows))
         values = self._settle(rows, cuts, tests)
         # A tree whose sample of a tiny table came out empty has nothing to say.
         grown = [number for number in range(self.n_trees) if values[number]]
@@ -89,7 +90,7 @@ class RandomForest(Learner):
         cores = rows.sparkSession.sparkContext.defaultParallelism
         n_trees, max_depth, seed = self.n_trees, self.max_depth, self.seed
         # A multiple of the shards, so that a tree's shard does not depend on the cluster's size.
-        n_teams = n_shards * math.ceil(2 * cores / n_shards)
+        n_teams = n_shards * math.ceil(4 * cores / n_shards)
 
         def draft(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
             table = table.sort_by("id")
@@ -121,8 +122,7 @@ class RandomForest(Learner):
         seed, shared = self.seed, rows.sparkSession.sparkContext.broadcast(tests)
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = [0.0] * len(shared.value)
-            block = None
+            totals = defaultdict(float)
             for block in blocks(batches):
                 codes = encode(block["measures"], block["slots"], cuts)
                 for tree_no, tree in enumerate(shared.value):
@@ -132,8 +132,7 @@ class RandomForest(Learner):
                     n_leaves = np.count_nonzero(np.frombuffer(tree, np.int32) == NO_SPLIT)
                     amounts = counts[drawn], (counts * block["label"].to_numpy())[drawn]
                     totals[tree_no] += np.ravel([np.bincount(leaf, x, n_leaves) for x in amounts])
-            if block:
-                yield from (tally_row(n, block, total) for n, total in enumerate(totals))
+            yield from (tally_row(tree_no, total) for tree_no, total in totals.items())
 
         def settle(tree_no: int, total: np.ndarray) -> bytes:
             counts, sums = total.reshape(2, -1)

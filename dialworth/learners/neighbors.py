@@ -33,6 +33,7 @@ from dialworth.sources.scratch import materialize, materialize_measured
 
 _ORDERS_AT_ONCE = 4
 _CHECKED_QUERIES = 1000
+_FEWEST_CELLS = 8
 _BOX_FAN_OUT = 16
 _SIGNATURE_BITS = 63
 _TIE_MARGIN = 1e-9
@@ -201,7 +202,8 @@ class NeighborModel(FittedStage):
 
         # A cell is copied to as many tasks as its visitors need, so a popular one is no hot spot.
         cores = queries.sparkSession.sparkContext.defaultParallelism
-        visitors_per_task = min(2 * self.cell_rows, max(self.run_rows, n_queries // cores))
+        fair_share = max(self.run_rows, n_queries * n_cells // (2 * cores))
+        visitors_per_task = min(2 * self.cell_rows, fair_share)
         n_copies = F.ceil(F.count("*") / visitors_per_task)
         copies = LookupTable.stored(visits.groupBy("cell").agg(n_copies.alias("n_copies")))
         visits = lookup(visits, copies, ["cell"], "inner").withColumn(
@@ -224,8 +226,9 @@ class NeighborModel(FittedStage):
             F.count("*"),
         )
         placed = with_position(needed, cols([*features, "id"]), "position")
-        points = placed.withColumn("cell", F.floor(col("position") / self.cell_rows))
-        return points, math.ceil(n_points / self.cell_rows)
+        cell_rows = min(self.cell_rows, math.ceil(n_points / _FEWEST_CELLS))
+        points = placed.withColumn("cell", F.floor(col("position") / cell_rows))
+        return points, math.ceil(n_points / cell_rows)
 
     def _signature(self) -> Column:
         """The row's most frequent indicators as bits, the most frequent one highest."""

@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +42,11 @@ def learn_cuts(examples: DataFrame) -> list[list[float]]:
     ]
 
 
+def count_shards(n_rows: int, shard_rows: int) -> int:
+    """At least two, so that small tables are fitted by the same method as large ones."""
+    return max(2, math.ceil(n_rows / shard_rows))
+
+
 def shard_number(n_shards: int) -> Column:
     return F.pmod(F.xxhash64("id", F.lit("shard")), F.lit(n_shards)).cast("int")
 
@@ -55,9 +61,10 @@ def row_draws(row_hashes: np.ndarray, seed: int, tree_no: int) -> np.ndarray:
     return (row_hashes.astype(np.uint32) * multiplier) * 2.0**-32
 
 
-def tally_row(owner: int, block: pa.Table, amounts: np.ndarray) -> pa.RecordBatch:
-    """One block's vector of amounts for one tree or model, as a sparse row of ``TALLY_SCHEMA``."""
-    return _pack(owner, block["row_hash"][0].as_py(), amounts)
+def tally_row(owner: int, amounts: np.ndarray, block_no: int = 0) -> pa.RecordBatch:
+    """A task's vector of amounts for one tree or model, as a sparse row of ``TALLY_SCHEMA``."""
+    # The part decides where the row is merged, so a task that is run again must give the same one.
+    return _pack(owner, TaskContext.get().partitionId() + block_no, amounts)
 
 
 def settle_tallies(

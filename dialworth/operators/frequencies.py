@@ -16,7 +16,7 @@ from dialworth.operators.shape import (
     stack_numbers,
     stack_text,
 )
-from dialworth.sources.scratch import materialize_measured
+from dialworth.sources.scratch import materialize, materialize_measured
 
 # 2**14 registers give a distinct-count sketch a standard error of about 0.8 percent.
 _SKETCH_LOG_SIZE = 14
@@ -85,7 +85,7 @@ def cardinality(
 
     ``counts`` are the table's :func:`cell_counts`, if the caller already has them.
     """
-    distinct = counts or cell_counts(df)
+    distinct = materialize(cell_counts(df)) if counts is None else counts
     sizes = distinct.groupBy("column_name").agg(F.count("*").alias("n_unique"))
     few = sizes.where(col("n_unique") <= unique_threshold)
     listed = (

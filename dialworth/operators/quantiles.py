@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dialworth.functions.columns import all_of, col, cols, double_array, finite
 from dialworth.operators import ranking
+from dialworth.operators.joins import LookupTable, lookup
 from dialworth.operators.shape import name_table, require_columns, stack_numbers
 from dialworth.sources.scratch import materialize_measured
 
@@ -147,10 +148,10 @@ def _values_at_ranks(
 
 def _inside(counts: DataFrame, cells: DataFrame, path: Sequence[str]) -> DataFrame:
     """The counted values that lie in one of ``cells``, with that cell's first rank."""
-    names = [f"_path_{place}" for place in range(len(path))]
-    cells = cells.select(*cols(path), "_start", "n_values").toDF(*names, "_start", "n_values")
-    same_cell = all_of(col(part).eqNullSafe(col(name)) for part, name in zip(path, names))
-    return counts.join(cells, same_cell)
+    # Within a struct, null keys match each other.
+    cell = F.struct(cols(path)).alias("_cell")
+    table = LookupTable.stored(cells.select(cell, "_start", "n_values"))
+    return lookup(counts.select("*", cell), table, ["_cell"], "inner")
 
 
 def _interpolate(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dialworth.functions.columns import col, cols, count_true, first_match
 from dialworth.functions.numbers import off_step, parse_decimal
 from dialworth.operators.joins import LookupTable, lookup
-from dialworth.operators.shape import as_rows, observed, require_columns, stack_text
+from dialworth.operators.shape import as_rows, compute_once, observed, require_columns, stack_text
 
 
 def is_blank(text: Column) -> Column:
@@ -35,14 +35,13 @@ def check_blank(df: DataFrame, fields: Sequence[str], keep: Sequence[str]) -> Da
 def coerce_numbers(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Read text fields as doubles. Unreadable text becomes a gap and counts in ``n_unreadable``."""
     require_columns(df, fields)
-    typed = df.withColumns(
-        {
-            **{name: parse_decimal(col(name)) for name in fields},
-            "_n_blank": count_true(is_blank(text) for text in cols(fields)),
-        }
-    )
+    numbers = {name: parse_decimal(col(name)) for name in fields}
+    n_blank = count_true(is_blank(text) for text in cols(fields))
+    others = [name for name in df.columns if name not in numbers]
     n_gaps = count_true(number.isNull() for number in cols(fields))
-    return typed.withColumn("n_unreadable", n_gaps - col("_n_blank")).drop("_n_blank")
+    return compute_once(df, others, {**numbers, "_n_blank": n_blank}).select(
+        *cols(df.columns), (n_gaps - col("_n_blank")).alias("n_unreadable")
+    )
 
 
 @dataclass(frozen=True)
@@ -109,22 +108,26 @@ def form_warnings(
     A field earns the first that applies of "blank", "not_offered" or "unreadable", and a problem
     with its limits.
     """
-    cells = {
-        name: {
-            "option_text": col(name),
-            "warning": F.when(is_blank(col(name)), "blank").otherwise("not_offered"),
-        }
-        for name in text_fields
-    }
-    for name, limit in limits.items():
-        number = parse_decimal(col(name))
-        warning = F.when(is_blank(col(name)), "blank").when(number.isNull(), "unreadable")
-        cells[name] = {"option_text": None, "warning": warning.otherwise(limit.problem(number))}
-    # Every filled-in text starts out as "not_offered"; the join clears those that are offered.
-    suspects = df.select(*cols(keep), as_rows(cells, "field_name")).where("warning IS NOT NULL")
-    offered = options.select("field_name", "option_text").where(~is_blank(col("option_text")))
-    warnings = lookup(suspects, LookupTable.measured(offered), offered.columns, "left_anti")
-    return warnings.drop("option_text")
+    cells = stack_text(df, [*text_fields, *limits], keep).toDF(*keep, "field_name", "option_text")
+    text = col("option_text")
+    offered = options.where(col("field_name").isin(*text_fields) & ~is_blank(text))
+    offered = offered.select("field_name", "option_text")
+    unlisted = lookup(cells, LookupTable.measured(offered), offered.columns, "left_anti")
+
+    problem = first_match(
+        (col("field_name") == name, limit.problem(col("number"))) for name, limit in limits.items()
+    )
+    warning = (
+        F.when(is_blank(text), "blank")
+        .when(col("field_name").isin(*text_fields), "not_offered")
+        .when(col("number").isNull(), "unreadable")
+        .otherwise(problem)
+    )
+    return (
+        compute_once(unlisted, unlisted.columns, {"number": parse_decimal(text)})
+        .select(*cols(keep), "field_name", warning.alias("warning"))
+        .where("warning IS NOT NULL")
+    )
 
 
 def reconcile_options(

@@ -27,7 +27,8 @@ def json_object(body: Column) -> Column:
     Only a body that is exactly one value leaves both seals in place.
     """
     seal = F.xxhash64(body).cast("string")
-    envelope = F.format_string('{"items":[{"seal":%1$s},%2$s,{"seal":%1$s}]}', seal, body)
+    parts = ['{"items":[{"seal":', seal, "},", body, ',{"seal":', seal, "}]}"]
+    envelope = F.concat(*map(F.lit, parts))
     parsed = F.from_json(envelope, "items ARRAY<MAP<STRING, STRING>>, corrupt STRING", _STRICT_JSON)
 
     def unwrap(result: Column) -> Column:
