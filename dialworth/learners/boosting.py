@@ -1,13 +1,7 @@
-"""Squared-error gradient-boosted trees.
+"""Squared-error gradient-boosted trees: the learner and its model."""
 
-Each pass over the training rows adds a few dozen trees, drafted on a shard and settled on all rows
-(see :mod:`dialworth.learners.sharding`). Any number of boosters can share the passes, so a
-cross-validated search reads the table no more often than its longest candidate would alone.
-"""
-
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,34 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialworth.features.stage import FittedStage
-from dialworth.functions.columns import col, double_array, elements
+from dialworth.functions.columns import col
 from dialworth.functions.splits import fold_number
-from dialworth.learners import sharding
-from dialworth.learners.arrow import BLOCK_ROWS, as_lists, blocks, by_column
-from dialworth.learners.base import PREDICTION, Learner, NothingToLearn
-from dialworth.learners.boosting_tasks import (
-    DEEPEST,
-    NODE,
-    BoosterSettings,
-    Router,
-    draft_trees,
-    empty_trees,
-    settle_trees,
-    tally_trees,
-)
+from dialworth.learners.arrow import as_lists
+from dialworth.learners.base import PREDICTION, Learner
+from dialworth.learners.boosting_run import BoostingRun, Fit
+from dialworth.learners.boosting_tasks import NODE, BoosterSettings, Router
 from dialworth.learners.growth import NO_SPLIT, Cuts, encode
-from dialworth.learners.sharding import tally_row
-from dialworth.operators.shape import spread
-from dialworth.session import ship_with_tasks
-from dialworth.sources.scratch import ScratchTable
-
-ship_with_tasks(__name__)
-
-# Settling costs the square of the trees in a pass, so long passes only pay on little work.
-_LONG_PASS, _SHORT_PASS, _LITTLE_WORK = 60, 30, 200_000
-# Stored residuals are brought up to date once replaying newer trees costs more than a rewrite.
-_REPLAY_LIMIT = 240
-_NO_FOLD = -1
+from dialworth.learners.sharding import SHARD_ROWS
 
 
 @dataclass(eq=False)
@@ -97,19 +71,22 @@ class BoostedTreesModel(FittedStage):
 
 @dataclass(eq=False)
 class BoostedTrees(Learner):
-    """Fits one booster. Larger shards draft better splits, and take longer over it."""
+    """Fits a booster whose splits are proposed by shards, and pruned and valued by all rows.
+
+    Larger shards propose better splits, and take longer over it.
+    """
 
     settings: BoosterSettings = BoosterSettings()
-    shard_rows: int = sharding.SHARD_ROWS
+    shard_rows: int = SHARD_ROWS
 
     def _fit(self, dataset: DataFrame) -> BoostedTreesModel:
         examples = self.examples(dataset).withColumn("fold", F.lit(0))
-        with _Training(examples, [_Fit(self.settings, _NO_FOLD)], self.shard_rows) as training:
-            trees = np.concatenate([added[0] for added in training.passes()])
+        with BoostingRun(examples, [Fit(self.settings)], self.shard_rows) as run:
+            trees = np.concatenate([added[0] for added in run.passes()])
         return BoostedTreesModel(
-            base=training.bases[0],
-            cuts=training.cuts,
-            n_columns=training.n_columns,
+            base=run.bases[0],
+            cuts=run.cuts,
+            n_columns=run.n_columns,
             tests=trees["test"].tolist(),
             values=trees["value"].tolist(),
         )
@@ -119,195 +96,7 @@ class BoostedTrees(Learner):
     ) -> list[list[float | None]]:
         """For each candidate, the RMSE on each fold after fitting the others; ``None`` if empty."""
         examples = self.examples(dataset).withColumn("fold", fold_number(col("id"), n_folds, seed))
-        fits = [_Fit(settings, fold) for settings in candidates for fold in range(n_folds)]
-        with _Training(examples, fits, self.shard_rows) as training:
-            errors = training.held_out_errors()
+        fits = [Fit(settings, fold) for settings in candidates for fold in range(n_folds)]
+        with BoostingRun(examples, fits, self.shard_rows) as run:
+            errors = run.held_out_errors()
         return [errors[first : first + n_folds] for first in range(0, len(fits), n_folds)]
-
-
-class _Fit(NamedTuple):
-    settings: BoosterSettings
-    held_out: int
-
-    def among(self, tree_numbers: range) -> range:
-        """Those of the tree numbers that this booster has."""
-        return range(tree_numbers.start, min(tree_numbers.stop, self.settings.n_trees))
-
-    def unpack(self, trees: bytes) -> np.ndarray:
-        return np.frombuffer(trees, dtype=NODE).reshape(-1, 2**self.settings.max_depth)
-
-
-class _Training:
-    """Boosters that grow in step over a stored table with one residual per row and booster."""
-
-    def __init__(self, examples: DataFrame, fits: Sequence[_Fit], shard_rows: int) -> None:
-        for settings, _ in fits:
-            if settings.n_trees < 1 or not 1 <= settings.max_depth <= DEEPEST:
-                raise ValueError(f"A booster needs at least one tree of depth 1 to {DEEPEST}")
-        width = F.max(F.size("measures") + F.size("slots")).alias("width")
-        folds = examples.groupBy("fold").agg(
-            F.count("*").alias("n"), F.sum("label").alias("total"), width
-        )
-        folds = sorted(folds.collect())
-        self.bases = []
-        for fit in fits:
-            used = [fold for fold in folds if fold.fold != fit.held_out]
-            if not used:
-                raise NothingToLearn()
-            mean = sum(fold.total for fold in used) / sum(fold.n for fold in used)
-            self.bases.append(float(np.float32(mean)))
-
-        self.cuts, self.n_columns = sharding.learn_cuts(examples), folds[0].width
-        self._fits, self._n_rows = fits, sum(fold.n for fold in folds)
-        self._n_shards = sharding.count_shards(self._n_rows, shard_rows)
-        self._cores = examples.sparkSession.sparkContext.defaultParallelism
-        residuals = F.transform(double_array(self.bases), lambda base: col("label") - base)
-        shard = sharding.shard_number(self._n_shards).alias("shard")
-        rows = spread(examples).select(
-            sharding.row_hash(), shard, "fold", "measures", "slots", residuals.alias("residuals")
-        )
-        self._table = None
-        # In this order, Parquet's statistics let the scan for one shard skip the others.
-        self._store(rows.sortWithinPartitions("shard"))
-
-    def __enter__(self) -> "_Training":
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self._table.discard()
-
-    def passes(self) -> Iterator[dict[int, np.ndarray]]:
-        """Grow all boosters to their full size, yielding the trees that each pass adds to each."""
-        longest = max(fit.settings.n_trees for fit in self._fits)
-        length = _LONG_PASS if self._n_rows * len(self._fits) <= _LITTLE_WORK else _SHORT_PASS
-        for pass_no, first in enumerate(range(0, longest, length)):
-            if sum(map(len, self._unapplied)) >= _REPLAY_LIMIT:
-                self._store(self._current_rows())
-            work = _Pass(range(first, first + length), self._fits, self.cuts, self._unapplied)
-            added = self._settle(work, self._draft(work, pass_no % self._n_shards))
-            for number, trees in added.items():
-                self._unapplied[number] = np.concatenate([self._unapplied[number], trees])
-            yield added
-
-    def held_out_errors(self) -> list[float | None]:
-        """Grow all boosters without keeping their trees, and give each one's held-out RMSE."""
-        for _ in self.passes():
-            pass
-        held_out = F.get(double_array(fit.held_out for fit in self._fits), "fit")
-        errors = dict(
-            self._current_rows()
-            .select("fold", F.posexplode("residuals").alias("fit", "residual"))
-            .where(col("fold") == held_out)
-            .groupBy("fit")
-            .agg(F.expr("sqrt(avg(residual * residual))"))
-            .collect()
-        )
-        return [errors.get(number) for number in range(len(self._fits))]
-
-    def _store(self, rows: DataFrame) -> None:
-        earlier, self._table = self._table, ScratchTable(rows)
-        if earlier:
-            earlier.discard()
-        self._n_blocks = self._n_rows // BLOCK_ROWS + self._table.rows.rdd.getNumPartitions()
-        self._unapplied = [empty_trees(0, fit.settings.max_depth) for fit in self._fits]
-
-    def _current_rows(self) -> DataFrame:
-        cuts, unapplied = self.cuts, list(self._unapplied)
-
-        @F.arrow_udf("array<double>")
-        def updated(measures: pa.Array, slots: pa.Array, residuals: pa.Array) -> pa.Array:
-            tests = (trees["test"] for trees in unapplied)
-            router = Router(encode(measures, slots, cuts), len(cuts), tests)
-            return as_lists((by_column(residuals) - [router.predict(t) for t in unapplied]).T)
-
-        return self._table.rows.withColumn("residuals", updated("measures", "slots", "residuals"))
-
-    def _draft(self, work: "_Pass", shard_no: int) -> dict[int, np.ndarray]:
-        """Deal the growing boosters out to teams, and send each team this pass's shard."""
-        growing = sorted(work.growing(), key=lambda number: self._fits[number].settings.max_depth)
-        n_teams = min(self._cores, len(growing))
-        teams = [growing[team::n_teams] for team in range(n_teams)]
-        shares = F.array(*(elements("residuals", members) for members in teams))
-
-        def draft(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
-            return work.draft(teams[key[0].as_py()], shard, n_shards)
-
-        n_shards = self._n_shards
-        found = dict(
-            self._table.rows.where(col("shard") == shard_no)
-            .select("row_hash", "fold", "measures", "slots", F.posexplode(shares))
-            .withColumnsRenamed({"pos": "team", "col": "residuals"})
-            .repartitionById(n_teams, col("team"))
-            .groupBy("team")
-            .applyInArrow(draft, "fit BIGINT, trees BINARY")
-            .collect()
-        )
-        drafts = {}
-        for number in growing:
-            fit = self._fits[number]
-            stumps = empty_trees(len(fit.among(work.tree_numbers)), fit.settings.max_depth)
-            drafts[number] = fit.unpack(found[number]) if found else stumps
-        return drafts
-
-    def _settle(self, work: "_Pass", drafts: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block_no, block in enumerate(blocks(batches)):
-                for number, amounts in work.tally(drafts, block):
-                    yield tally_row(number, amounts, block_no)
-
-        def settle(number: int, total: np.ndarray) -> bytes:
-            return settle_trees(drafts[number], total, work.fits[number].settings).tobytes()
-
-        tallies = self._table.rows.mapInArrow(tally, sharding.TALLY_SCHEMA)
-        settled = sharding.settle_tallies(tallies, self._n_blocks, len(self._fits), settle)
-        return {number: self._fits[number].unpack(trees) for number, trees in settled.items()}
-
-
-class _Pass(NamedTuple):
-    """What tasks know during one pass. ``unapplied`` holds the trees newer than the residuals."""
-
-    tree_numbers: range
-    fits: Sequence[_Fit]
-    cuts: Cuts
-    unapplied: Sequence[np.ndarray]
-
-    def growing(self) -> list[int]:
-        return [number for number, fit in enumerate(self.fits) if fit.among(self.tree_numbers)]
-
-    def draft(self, members: Sequence[int], shard: pa.Table, n_shards: int) -> pa.Table:
-        shard = shard.sort_by("row_hash")
-        codes = encode(shard["measures"], shard["slots"], self.cuts)
-        router = Router(codes, len(self.cuts), (self.unapplied[n]["test"] for n in members))
-        drafts = []
-        for number, stored in zip(members, by_column(shard["residuals"])):
-            fit = self.fits[number]
-            rows = np.flatnonzero(shard["fold"].to_numpy() != fit.held_out)
-            trees = draft_trees(
-                codes.take(rows, axis=1),
-                len(self.cuts),
-                shard["row_hash"].to_numpy()[rows],
-                (stored - router.predict(self.unapplied[number]))[rows],
-                fit.among(self.tree_numbers),
-                fit.settings.for_one_of(n_shards),
-            )
-            drafts.append(trees.tobytes())
-        return pa.table({"fit": members, "trees": drafts})
-
-    def tally(
-        self, drafts: dict[int, np.ndarray], block: pa.Table
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        tests = (trees["test"] for trees in [*self.unapplied, *drafts.values()])
-        router = Router(encode(block["measures"], block["slots"], self.cuts), len(self.cuts), tests)
-        stored = by_column(block["residuals"])
-        for number, trees in drafts.items():
-            fit = self.fits[number]
-            rows = np.flatnonzero(block["fold"].to_numpy() != fit.held_out)
-            amounts = tally_trees(
-                trees,
-                router.paths(trees).take(rows, axis=1),
-                block["row_hash"].to_numpy()[rows],
-                (stored[number] - router.predict(self.unapplied[number]))[rows],
-                fit.among(self.tree_numbers),
-                fit.settings,
-            )
-            yield number, amounts

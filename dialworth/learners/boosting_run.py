@@ -1,0 +1,242 @@
+"""The Spark jobs that grow boosters.
+
+Each pass over the training rows adds a few dozen trees, drafted on a shard and settled on all rows
+(see :mod:`dialworth.learners.sharding`). Any number of boosters can share the passes, so a
+cross-validated search reads the table no more often than its longest candidate would alone.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from dialworth.functions.columns import col, double_array, elements
+from dialworth.learners import sharding
+from dialworth.learners.arrow import BLOCK_ROWS, as_lists, blocks, by_column
+from dialworth.learners.base import NothingToLearn
+from dialworth.learners.boosting_tasks import (
+    NODE,
+    BoosterSettings,
+    Router,
+    draft_trees,
+    empty_trees,
+    settle_trees,
+    tally_trees,
+)
+from dialworth.learners.growth import Cuts, encode
+from dialworth.learners.sharding import tally_row
+from dialworth.operators.shape import spread
+from dialworth.session import ship_with_tasks
+from dialworth.sources.scratch import ScratchTable
+
+ship_with_tasks(__name__)
+
+# Settling costs the square of the trees in a pass, so long passes only pay on few residuals.
+_LONG_PASS, _SHORT_PASS, _FEW_RESIDUALS = 60, 30, 200_000
+# Trees newer than the stored residuals are replayed in every pass, until there are so many, in all
+# and per booster, that rewriting the table is cheaper.
+_REPLAYED_TREES, _REPLAYED_TREES_PER_FIT = 200, 40
+
+
+class Fit(NamedTuple):
+    """One booster to grow, on all rows outside the fold ``held_out``."""
+
+    settings: BoosterSettings
+    held_out: int = -1
+
+    def among(self, tree_numbers: range) -> range:
+        """Those of the tree numbers that this booster has."""
+        return range(tree_numbers.start, min(tree_numbers.stop, self.settings.n_trees))
+
+    def unpack(self, trees: bytes) -> np.ndarray:
+        return np.frombuffer(trees, dtype=NODE).reshape(-1, 2**self.settings.max_depth)
+
+
+def _base_value(fit: Fit, folds: Sequence[Row]) -> float:
+    """The mean label of a booster's rows, in the precision of its trees."""
+    used = [fold for fold in folds if fold.fold != fit.held_out]
+    if not used:
+        raise NothingToLearn()
+    return float(np.float32(sum(fold.total for fold in used) / sum(fold.n for fold in used)))
+
+
+class BoostingRun:
+    """Boosters that grow in step over a stored table with one residual per row and booster.
+
+    ``examples`` are a learner's, with a ``fold`` added. The table exists within a ``with`` block.
+    """
+
+    def __init__(self, examples: DataFrame, fits: Sequence[Fit], shard_rows: int) -> None:
+        for fit in fits:
+            fit.settings.check()
+        by_fold = examples.groupBy("fold").agg(
+            F.count("*").alias("n"),
+            F.sum("label").alias("total"),
+            F.max(F.size("measures") + F.size("slots")).alias("n_columns"),
+        )
+        folds = sorted(by_fold.collect())
+        self.bases = [_base_value(fit, folds) for fit in fits]
+        self.n_columns = folds[0].n_columns
+        self.cuts = sharding.learn_cuts(examples)
+        self._examples, self._fits = examples, fits
+        self._n_rows = sum(fold.n for fold in folds)
+        self._n_shards = sharding.count_shards(self._n_rows, shard_rows)
+
+    def __enter__(self) -> Self:
+        residuals = F.transform(double_array(self.bases), lambda base: col("label") - base)
+        shard = sharding.shard_number(self._n_shards).alias("shard")
+        rows = spread(self._examples).select(
+            sharding.row_hash(), shard, "fold", "measures", "slots", residuals.alias("residuals")
+        )
+        # In this order, Parquet's statistics let the scan for one shard skip the others.
+        self._store(rows.sortWithinPartitions("shard"))
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._table.discard()
+
+    def passes(self) -> Iterator[dict[int, np.ndarray]]:
+        """Grow all boosters to their full size, yielding the trees that each pass adds to each."""
+        longest = max(fit.settings.n_trees for fit in self._fits)
+        length = _LONG_PASS if self._n_rows * len(self._fits) <= _FEW_RESIDUALS else _SHORT_PASS
+        replay_limit = _REPLAYED_TREES + _REPLAYED_TREES_PER_FIT * len(self._fits)
+        for pass_no, first in enumerate(range(0, longest, length)):
+            if sum(map(len, self._unapplied)) >= replay_limit:
+                outdated = self._table
+                self._store(self._current_rows())
+                outdated.discard()
+            tree_numbers = range(first, first + length)
+            work = _Pass(tree_numbers, self._fits, self.cuts, self._n_shards, self._unapplied)
+            added = self._settle(work, self._draft(work, pass_no % self._n_shards))
+            for number, trees in added.items():
+                self._unapplied[number] = np.concatenate([self._unapplied[number], trees])
+            yield added
+
+    def held_out_errors(self) -> list[float | None]:
+        """Grow all boosters without keeping their trees, and give each one's held-out RMSE."""
+        for _ in self.passes():
+            pass
+        held_out = F.get(double_array(fit.held_out for fit in self._fits), "fit")
+        errors = dict(
+            self._current_rows()
+            .select("fold", F.posexplode("residuals").alias("fit", "residual"))
+            .where(col("fold") == held_out)
+            .groupBy("fit")
+            .agg(F.expr("sqrt(avg(residual * residual))"))
+            .collect()
+        )
+        return [errors.get(number) for number in range(len(self._fits))]
+
+    def _store(self, rows: DataFrame) -> None:
+        self._table = ScratchTable(rows)
+        self._n_blocks = self._n_rows // BLOCK_ROWS + self._table.rows.rdd.getNumPartitions()
+        self._unapplied = [empty_trees(0, fit.settings.max_depth) for fit in self._fits]
+
+    def _current_rows(self) -> DataFrame:
+        cuts, unapplied = self.cuts, list(self._unapplied)
+
+        @F.arrow_udf("array<double>")
+        def updated(measures: pa.Array, slots: pa.Array, residuals: pa.Array) -> pa.Array:
+            tests = (trees["test"] for trees in unapplied)
+            router = Router(encode(measures, slots, cuts), len(cuts), tests)
+            return as_lists((by_column(residuals) - [router.predict(t) for t in unapplied]).T)
+
+        return self._table.rows.withColumn("residuals", updated("measures", "slots", "residuals"))
+
+    def _draft(self, work: "_Pass", shard_no: int) -> dict[int, np.ndarray]:
+        """Deal the growing boosters out to teams, and send each team this pass's shard."""
+        rows = self._table.rows
+        growing = sorted(work.growing(), key=lambda number: self._fits[number].settings.max_depth)
+        n_teams = min(rows.sparkSession.sparkContext.defaultParallelism, len(growing))
+        teams = [growing[team::n_teams] for team in range(n_teams)]
+        shares = F.array(*(elements("residuals", members) for members in teams))
+
+        def draft(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
+            return work.draft(teams[key[0].as_py()], shard)
+
+        found = dict(
+            rows.where(col("shard") == shard_no)
+            .select("row_hash", "fold", "measures", "slots", F.posexplode(shares))
+            .withColumnsRenamed({"pos": "team", "col": "residuals"})
+            .repartitionById(n_teams, col("team"))
+            .groupBy("team")
+            .applyInArrow(draft, "fit BIGINT, trees BINARY")
+            .collect()
+        )
+        drafts = {}
+        for number in growing:
+            fit = self._fits[number]
+            # A shard of a tiny table may be empty, and then proposes no splits.
+            unsplit = empty_trees(len(fit.among(work.tree_numbers)), fit.settings.max_depth)
+            drafts[number] = fit.unpack(found[number]) if found else unsplit
+        return drafts
+
+    def _settle(self, work: "_Pass", drafts: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
+        """Route every row through the drafts, and turn each booster's tallies into its trees."""
+
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block_no, block in enumerate(blocks(batches)):
+                yield from work.tally(drafts, block, block_no)
+
+        def settle(number: int, total: np.ndarray) -> bytes:
+            return settle_trees(drafts[number], total, work.fits[number].settings).tobytes()
+
+        tallies = self._table.rows.mapInArrow(tally, sharding.TALLY_SCHEMA)
+        settled = sharding.settle_tallies(tallies, self._n_blocks, len(self._fits), settle)
+        return {number: self._fits[number].unpack(trees) for number, trees in settled.items()}
+
+
+class _Pass(NamedTuple):
+    """What tasks know during one pass. ``unapplied`` holds the trees newer than the residuals."""
+
+    tree_numbers: range
+    fits: Sequence[Fit]
+    cuts: Cuts
+    n_shards: int
+    unapplied: Sequence[np.ndarray]
+
+    def growing(self) -> list[int]:
+        return [number for number, fit in enumerate(self.fits) if fit.among(self.tree_numbers)]
+
+    def draft(self, members: Sequence[int], shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("row_hash")
+        codes = encode(shard["measures"], shard["slots"], self.cuts)
+        router = Router(codes, len(self.cuts), (self.unapplied[n]["test"] for n in members))
+        folds, row_hashes = shard["fold"].to_numpy(), shard["row_hash"].to_numpy()
+        drafts = []
+        for number, stored in zip(members, by_column(shard["residuals"])):
+            fit = self.fits[number]
+            rows = np.flatnonzero(folds != fit.held_out)
+            trees = draft_trees(
+                codes.take(rows, axis=1),
+                len(self.cuts),
+                row_hashes[rows],
+                (stored - router.predict(self.unapplied[number]))[rows],
+                fit.among(self.tree_numbers),
+                fit.settings.for_one_of(self.n_shards),
+            )
+            drafts.append(trees.tobytes())
+        return pa.table({"fit": members, "trees": drafts})
+
+    def tally(
+        self, drafts: Mapping[int, np.ndarray], block: pa.Table, block_no: int
+    ) -> Iterator[pa.RecordBatch]:
+        tests = (trees["test"] for trees in [*self.unapplied, *drafts.values()])
+        router = Router(encode(block["measures"], block["slots"], self.cuts), len(self.cuts), tests)
+        folds, row_hashes = block["fold"].to_numpy(), block["row_hash"].to_numpy()
+        stored = by_column(block["residuals"])
+        for number, trees in drafts.items():
+            fit = self.fits[number]
+            rows = np.flatnonzero(folds != fit.held_out)
+            amounts = tally_trees(
+                trees,
+                router.paths(trees).take(rows, axis=1),
+                row_hashes[rows],
+                (stored[number] - router.predict(self.unapplied[number]))[rows],
+                fit.among(self.tree_numbers),
+                fit.settings,
+            )
+            yield tally_row(number, amounts, block_no)

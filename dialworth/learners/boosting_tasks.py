@@ -6,7 +6,7 @@ root is at 1 and the children of node ``i`` at ``2i`` and, for matching rows, ``
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +37,12 @@ class BoosterSettings(NamedTuple):
     min_leaf_rows: int = 1
     seed: int = 42
 
+    def check(self) -> None:
+        if self.n_trees < 1 or not 1 <= self.max_depth <= DEEPEST:
+            raise ValueError(f"A booster needs at least one tree of depth 1 to {DEEPEST}")
+        if not all(0 < x <= 1 for x in (self.learning_rate, self.row_sample, self.feature_sample)):
+            raise ValueError("The learning rate and the samples must be above 0 and at most 1")
+
     def for_one_of(self, n_shards: int) -> "BoosterSettings":
         """The settings with their thresholds scaled down to a shard's share of the rows."""
         min_leaf_rows = math.ceil(self.min_leaf_rows / n_shards)
@@ -116,30 +122,23 @@ def tally_trees(
     residuals: np.ndarray,
     tree_numbers: range,
     settings: BoosterSettings,
-) -> np.ndarray:
+) -> Iterator[np.ndarray]:
     """What :func:`settle_trees` needs to know of a block of rows. Tallies of blocks add up.
 
-    For each leaf, over the rows in its tree's sample: how many also lie in each leaf of the
-    earlier trees, how many there are, and the sum of their residuals.
+    For each tree, over the rows in its sample: how many rows each leaf holds, the sum of their
+    residuals, and how many of them also lie in each leaf of the earlier trees.
     """
-    is_leaf = _leaf_paths(trees)
-    leaves = np.empty(paths.shape, dtype=np.intp)
-    tables, n_earlier = [], 0
-    for place, tree_no in enumerate(tree_numbers):
-        n_leaves, width = is_leaf[place].sum(), n_earlier + 2
-        leaf = (is_leaf[place].cumsum() - 1).take(paths[place])
-        np.add(leaf, n_earlier, out=leaves[place])
-        # Rows outside the sample go to a spare line, which is then cut off.
-        sampled = row_draws(row_hashes, settings.seed, tree_no) < settings.row_sample
-        line = (leaf + 1) * sampled
-        pairs = line * width + leaves[:place]
-        table = np.bincount(pairs.ravel(), minlength=(n_leaves + 1) * width)
-        table = table.reshape(-1, width).astype(float)
-        table[:, -2] = np.bincount(line, minlength=n_leaves + 1)
-        table[:, -1] = np.bincount(line, residuals, n_leaves + 1)
-        tables.append(table[1:].ravel())
-        n_earlier += n_leaves
-    return np.concatenate(tables)
+    leaves, n_earlier = np.empty(paths.shape, dtype=np.intp), 0
+    for place, (tree_no, is_leaf) in enumerate(zip(tree_numbers, _leaf_paths(trees))):
+        n_lines, leaf = is_leaf.sum() + 1, is_leaf.cumsum().take(paths[place])
+        np.add(leaf, n_earlier - 1, out=leaves[place])
+        # Leaves count from 1 here. Rows outside the sample go to line 0, which is then cut off.
+        line = leaf * (row_draws(row_hashes, settings.seed, tree_no) < settings.row_sample)
+        pairs = line * n_earlier + leaves[:place]
+        yield np.bincount(line, minlength=n_lines)[1:]
+        yield np.bincount(line, residuals, n_lines)[1:]
+        yield np.bincount(pairs.ravel(), minlength=n_lines * n_earlier)[n_earlier:]
+        n_earlier += n_lines - 1
 
 
 def settle_trees(drafts: np.ndarray, tally: np.ndarray, settings: BoosterSettings) -> np.ndarray:
@@ -149,12 +148,10 @@ def settle_trees(drafts: np.ndarray, tally: np.ndarray, settings: BoosterSetting
     """
     trees, earlier_values = drafts.copy(), np.zeros(0)
     for tree, is_leaf in zip(trees, _leaf_paths(drafts)):
-        shape = is_leaf.sum(), len(earlier_values) + 2
-        table, tally = np.split(tally, [np.prod(shape)])
-        table = table.reshape(shape)
+        ends = is_leaf.sum() * np.array([1, 2, 2 + len(earlier_values)])
         counts, sums = np.zeros((2, len(tree)))
-        counts[is_leaf] = table[:, -2]
-        sums[is_leaf] = table[:, -1] - table[:, :-2] @ earlier_values
+        counts[is_leaf], sums[is_leaf], shared, tally = np.split(tally, ends)
+        sums[is_leaf] -= shared.reshape(is_leaf.sum(), -1) @ earlier_values
         _fit_leaves(tree, counts, sums, settings)
         earlier_values = np.append(earlier_values, tree["value"][is_leaf])
     return trees

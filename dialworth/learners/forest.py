@@ -132,7 +132,7 @@ class RandomForest(Learner):
                     n_leaves = np.count_nonzero(np.frombuffer(tree, np.int32) == NO_SPLIT)
                     amounts = counts[drawn], (counts * block["label"].to_numpy())[drawn]
                     totals[tree_no] += np.ravel([np.bincount(leaf, x, n_leaves) for x in amounts])
-            yield from (tally_row(tree_no, total) for tree_no, total in totals.items())
+            yield from (tally_row(tree_no, [total]) for tree_no, total in totals.items())
 
         def settle(tree_no: int, total: np.ndarray) -> bytes:
             counts, sums = total.reshape(2, -1)

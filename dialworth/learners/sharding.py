@@ -10,7 +10,7 @@ model. The tree learners work in two steps instead, which need a few dozen:
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -61,10 +61,10 @@ def row_draws(row_hashes: np.ndarray, seed: int, tree_no: int) -> np.ndarray:
     return (row_hashes.astype(np.uint32) * multiplier) * 2.0**-32
 
 
-def tally_row(owner: int, amounts: np.ndarray, block_no: int = 0) -> pa.RecordBatch:
-    """A task's vector of amounts for one tree or model, as a sparse row of ``TALLY_SCHEMA``."""
+def tally_row(owner: int, pieces: Iterable[np.ndarray], block_no: int = 0) -> pa.RecordBatch:
+    """A vector of amounts, given in consecutive pieces, as a sparse row of ``TALLY_SCHEMA``."""
     # The part decides where the row is merged, so a task that is run again must give the same one.
-    return _pack(owner, TaskContext.get().partitionId() + block_no, amounts)
+    return _pack(owner, TaskContext.get().partitionId() + block_no, pieces)
 
 
 def settle_tallies(
@@ -78,7 +78,7 @@ def settle_tallies(
     cores = tallies.sparkSession.sparkContext.defaultParallelism
 
     def merge(key: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_pack(key[0].as_py(), key[1].as_py(), _total(parts))])
+        return pa.Table.from_batches([_pack(key[0].as_py(), key[1].as_py(), [_total(parts)])])
 
     def finish(key: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
         return pa.table({"owner": [key[0]], "result": [settle(key[0].as_py(), _total(parts))]})
@@ -95,15 +95,20 @@ def settle_tallies(
     return dict(by_owner.applyInArrow(finish, "owner INT, result BINARY").collect())
 
 
-def _pack(owner: int, part: int, amounts: np.ndarray) -> pa.RecordBatch:
-    cells = np.flatnonzero(amounts != 0)
+def _pack(owner: int, part: int, pieces: Iterable[np.ndarray]) -> pa.RecordBatch:
+    cells, amounts, size = [], [], 0
+    for piece in pieces:
+        filled = np.flatnonzero(piece != 0)
+        cells.append(size + filled)
+        amounts.append(piece[filled])
+        size += len(piece)
     return pa.record_batch(
         {
             "owner": pa.array([owner], pa.int32()),
             "part": [part],
-            "size": [len(amounts)],
-            "cells": [cells.astype(np.int32).tobytes()],
-            "amounts": [amounts[cells].tobytes()],
+            "size": [size],
+            "cells": [np.concatenate(cells, dtype=np.int32).tobytes()],
+            "amounts": [np.concatenate(amounts, dtype=float).tobytes()],
         }
     )
 
