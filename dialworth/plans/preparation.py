@@ -1,9 +1,9 @@
 """From raw listings to the tables that models learn from."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.ml import Estimator, Pipeline, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +53,7 @@ def segment_summary(listings: DataFrame) -> DataFrame:
     """Per price segment of :func:`priced_listings`: how many, how many filled, and the median."""
     segment = presets.RESEARCH_SEGMENTS.label(col(PRICE))
     priced = priced_listings(listings).withColumn("price_segment", segment)
+    # A row per segment, so always small enough to broadcast.
     filled = priced.groupBy("price_segment").agg(F.count_if("price_filled").alias("n_filled"))
     return (
         group_median(priced, ["price_segment"], PRICE)
@@ -135,9 +136,10 @@ def feature_names(encoder: LevelEncoderModel) -> DataFrame:
 
 @dataclass(frozen=True)
 class ResearchFeatures:
-    """The labelled research table with ``split``, ``measures`` and ``slots``, and its encoder."""
+    """The labelled research table with ``split``, ``measures`` and ``slots``, and their makers."""
 
     rows: DataFrame
+    scaling: PipelineModel
     encoder: LevelEncoderModel
 
     @property
@@ -151,7 +153,7 @@ class ResearchFeatures:
     def stored(self) -> "ResearchFeatures":
         """The columns that studies need, computed once, because learners read them many times."""
         rows = self.rows.select(KEY, "split", LABEL, "brand", "price_segment", "measures", "slots")
-        return ResearchFeatures(materialize(rows), self.encoder)
+        return replace(self, rows=materialize(rows))
 
 
 def research_features(listings: DataFrame) -> ResearchFeatures:
@@ -165,4 +167,4 @@ def research_features(listings: DataFrame) -> ResearchFeatures:
             lambda: LevelEncoder.dummies(TEXT_FEATURES).fit(rows),
         ],
     )
-    return ResearchFeatures(encoder.transform(scaling.transform(rows)), encoder)
+    return ResearchFeatures(encoder.transform(scaling.transform(rows)), scaling, encoder)

@@ -8,24 +8,28 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dialworth.sources.published import SnapshotPublisher
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_DISK_BACKED_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @contextmanager
 def disk_backed_state(spark: SparkSession) -> Iterator[None]:
     """Streams started in this block keep their state in RocksDB, where it can outgrow the heap.
 
-    A state store that the session names itself is left alone.
+    Each batch then uploads only its changes. Settings that the session makes itself are left alone.
     """
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKS_DB)
+    unset = [key for key in _DISK_BACKED_STATE if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _DISK_BACKED_STATE[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def append_to_table(

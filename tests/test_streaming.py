@@ -67,8 +67,9 @@ def test_csv_files_can_be_streamed_directly(spark, tmp_path):
     ]
 
 
-def test_late_and_repeated_requests_are_counted_once(spark, odd_folder, deliver):
+def test_late_and_repeated_requests_are_counted_once(spark, odd_folder, deliver, tmp_path):
     output = deliver("price_requests", requests.start_counting_outcomes)
+    assert "RocksDB" in (tmp_path / "progress" / "offsets" / "0").read_text()
     assert_matches_sql(read_published(spark, output, "outcomes"), HOURLY_OUTCOMES_SQL, odd_folder)
 
 

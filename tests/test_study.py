@@ -2,13 +2,13 @@ import math
 from dataclasses import replace
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from dialworth import presets
 from dialworth.learners.baseline import GroupMean
-from dialworth.learners.boosting import BoostedTreesModel
-from dialworth.operators.metrics import split_scores
+from dialworth.operators.metrics import regression_metrics, split_scores
 from dialworth.plans import study
-from dialworth.plans.preparation import research_features
+from dialworth.plans.preparation import research_features, research_table
 from dialworth.queries import modelling
 from dialworth.schemas import LABEL
 from dialworth.sources.published import current_version, read_published
@@ -102,8 +102,10 @@ def test_a_study_publishes_all_its_reports(spark, small_folder, tmp_path):
         for name, _, _, a, b, c, d, status in exact
     ]
 
-    model = BoostedTreesModel.load(f"{current_version(spark, location)}/tuned_model")
+    model = PipelineModel.load(f"{current_version(spark, location)}/tuned_model")
+    unseen = model.transform(research_table(read_listings(spark, small_folder)))
+    assert regression_metrics(unseen, LABEL).first().r2 > 0.5
     ranking = rows(read_published(spark, location, "feature_importance"), "importance_rank")
     assert ranking == sorted(ranking, key=lambda row: (-row[1], row[0]))
-    assert sum(row[1] for row in ranking) == ranking[0][3] - len(model.tests)
+    assert sum(row[1] for row in ranking) == ranking[0][3] - len(model.stages[-1].tests)
     assert any(name.startswith("brand_") for name, *_ in ranking[:20])
