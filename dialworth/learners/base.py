@@ -6,10 +6,12 @@ They read a row's features from two arrays of fixed length: ``measures`` (finite
 
 from dataclasses import dataclass
 
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 
 from dialworth.features.stage import LearningStage
 from dialworth.functions.columns import col, finite
+from dialworth.functions.splits import fold_number
 from dialworth.operators.shape import require_columns
 
 PREDICTION = "prediction"
@@ -32,6 +34,12 @@ class Learner(LearningStage):
             "slots",
         ).where("label IS NOT NULL")
 
+    def fit_folds(self, dataset: DataFrame, n_folds: int, seed: int) -> list[Transformer | None]:
+        """For each fold the fit on all the others; ``None`` if they are empty."""
+        fold = fold_number(col(self.key), n_folds, seed)
+        parts = [dataset.where(fold != held_out) for held_out in range(n_folds)]
+        return [None if self.examples(part).isEmpty() else self.fit(part) for part in parts]
+
 
 class NothingToLearn(ValueError):
     def __init__(self) -> None:

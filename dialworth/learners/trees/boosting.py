@@ -13,10 +13,10 @@ from dialworth.functions.columns import col
 from dialworth.functions.splits import fold_number
 from dialworth.learners.arrow import as_lists
 from dialworth.learners.base import PREDICTION, Learner
-from dialworth.learners.boosting_run import BoostingRun, Fit
-from dialworth.learners.boosting_tasks import NODE, BoosterSettings, Router
-from dialworth.learners.growth import NO_SPLIT, Cuts, encode
-from dialworth.learners.sharding import SHARD_ROWS
+from dialworth.learners.trees.boosting_run import BoostingRun, Fit
+from dialworth.learners.trees.boosting_tasks import NODE, BoosterSettings, Router
+from dialworth.learners.trees.growth import NO_SPLIT, Cuts, encode
+from dialworth.learners.trees.sharding import SHARD_ROWS
 
 
 @dataclass(eq=False)

@@ -1,7 +1,7 @@
 """The Spark jobs that grow boosters.
 
 Each pass over the training rows adds a few dozen trees, drafted on a shard and settled on all rows
-(see :mod:`dialworth.learners.sharding`). Any number of boosters can share the passes, so a
+(see :mod:`dialworth.learners.trees`). Any number of boosters can share the passes, so a
 cross-validated search reads the table no more often than its longest candidate would alone.
 """
 
@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from dialworth.functions.columns import col, double_array, elements
-from dialworth.learners import sharding
 from dialworth.learners.arrow import BLOCK_ROWS, as_lists, blocks, by_column
 from dialworth.learners.base import NothingToLearn
-from dialworth.learners.boosting_tasks import (
+from dialworth.learners.trees import sharding
+from dialworth.learners.trees.boosting_tasks import (
     NODE,
     BoosterSettings,
     Router,
@@ -26,8 +26,8 @@ from dialworth.learners.boosting_tasks import (
     settle_trees,
     tally_trees,
 )
-from dialworth.learners.growth import Cuts, encode
-from dialworth.learners.sharding import tally_row
+from dialworth.learners.trees.growth import Cuts, encode
+from dialworth.learners.trees.sharding import tally_row
 from dialworth.operators.shape import spread
 from dialworth.session import ship_with_tasks
 from dialworth.sources.scratch import ScratchTable

@@ -11,8 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from dialworth.learners.growth import NO_SPLIT, Shard, split_gain
-from dialworth.learners.sharding import row_draws
+from dialworth.learners.trees.growth import NO_SPLIT, Shard, split_gain
+from dialworth.learners.trees.sharding import row_draws
 from dialworth.session import ship_with_tasks
 
 ship_with_tasks(__name__)

@@ -1,7 +1,7 @@
 """A random forest of deep squared-error trees.
 
 All trees are drafted at once, spread over the shards, and one pass over the training rows settles
-their leaves (see :mod:`dialworth.learners.sharding`). A tree has at most a leaf per row of its
+their leaves (see :mod:`dialworth.learners.trees`). A tree has at most a leaf per row of its
 shard, so the model's size is bounded by the settings and not by the table.
 """
 
@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from dialworth.features.stage import FittedStage
 from dialworth.functions.columns import col
-from dialworth.learners import sharding
 from dialworth.learners.arrow import blocks
 from dialworth.learners.base import PREDICTION, Learner, NothingToLearn
-from dialworth.learners.growth import NO_SPLIT, Cuts, Shard, encode
-from dialworth.learners.sharding import row_draws, tally_row
+from dialworth.learners.trees import sharding
+from dialworth.learners.trees.growth import NO_SPLIT, Cuts, Shard, encode
+from dialworth.learners.trees.sharding import row_draws, tally_row
 from dialworth.operators.shape import spread
 from dialworth.session import ship_with_tasks
 
@@ -60,7 +60,10 @@ class ForestModel(FittedStage):
 
 @dataclass(eq=False)
 class RandomForest(Learner):
-    """Fits trees on bootstrap samples of all rows. Every split may use any feature."""
+    """Fits trees on bootstrap samples of all rows. Every split may use any feature.
+
+    A tree's splits come from its sample's part in one shard, and its values from the whole sample.
+    """
 
     n_trees: int = 200
     max_depth: int | None = None

@@ -3,8 +3,8 @@
 import math
 
 from dialworth.functions.targets import Segmentation
-from dialworth.learners.boosting_tasks import DEEPEST, BoosterSettings
 from dialworth.learners.selection import SearchSpace
+from dialworth.learners.trees.boosting_tasks import DEEPEST, BoosterSettings
 from dialworth.operators.outliers import CleaningStage
 from dialworth.operators.rules import RangeRule
 from dialworth.operators.validation import NumberLimits
