@@ -1,6 +1,6 @@
 """Nearest-neighbor regression by Euclidean distance over measures and indicators.
 
-No step joins all queries to all points, and every task works on tiles of bounded size.
+The search has two steps. In both, every task works on tiles of bounded size.
 
 1. ``runs``: queries and training points are sorted together, under several orders of the columns,
    and cut into short runs. Similar rows tend to share a run under some order, so the best finds

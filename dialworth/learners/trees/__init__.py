@@ -4,7 +4,7 @@ Choosing every split from the whole table takes a pass over it per tree level, t
 model. The tree learners work in two steps instead, which need a few dozen:
 
 1. *Draft.* Rows are hashed into shards of bounded size. A task grows the shapes of several trees
-   on one shard, and different trees come from different shards.
+   on one shard, and the shards take turns.
 2. *Settle.* Every training row is routed through the drafts. Partitions tally what reaches each
    leaf, Spark adds up the tallies, and the leaf values follow exactly from all rows.
 """
