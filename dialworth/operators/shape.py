@@ -106,7 +106,10 @@ def compute_once(df: DataFrame, keep: Sequence[str], values: Mapping[str, Column
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of an input that has too few partitions for costly per-row work."""
+    """Give every core a share of an input that has too few partitions for costly per-row work.
+
+    Meant for scans and stored results: asking for the partitions runs any shuffle that feeds them.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.isStreaming or df.rdd.getNumPartitions() >= cores:
         return df
