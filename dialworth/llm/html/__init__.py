@@ -1 +1,4 @@
-"""The main text of web pages: ``tree`` parses, ``density`` selects, ``extract`` is the job."""
+"""The main text of web pages.
+
+``tree`` parses a page, ``furniture`` and ``density`` select from it, and ``extract`` is the job.
+"""

@@ -5,48 +5,27 @@ where many dense nodes are siblings, so the subtree with the greatest sum of its
 densities wins. The lowest density on the path from there to the body is the threshold that any
 other subtree must reach to count as content too.
 
-Density cannot tell an article from a long comment or notice. So what the markup itself declares to
-be page furniture is counted as link text, and is never put out.
+Declared furniture counts as link text, and is never put out.
 """
 
 import math
-import re
+from collections import Counter
+from collections.abc import Iterator
 
+from dialworth.llm.html.furniture import find_furniture
 from dialworth.llm.html.tree import HEADINGS, PASSAGES, TEXT, Node
 from dialworth.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A further subtree needs this share of the winner's density sum.
-MIN_SHARE_OF_BEST = 0.25
-
-_FURNITURE_TAGS = frozenset(["nav", "aside", "footer", "menu", "dialog"])
-# Words in a class, id or role that name furniture, and those that make a label describe a layout.
-_FURNITURE_WORDS = frozenset(
-    "nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pagination pager toolbar"
-    " topbar masthead banner footer foot contentinfo copyright"
-    " sidebar side aside complementary widget related recommended trending popular"
-    " share sharing social newsletter subscribe signup login search"
-    " cookie cookies consent gdpr notice alert alertdialog dialog modal popup overlay hidden"
-    " ad ads adbox adslot advert adverts advertisement advertising sponsor sponsored promo"
-    " comment comments commentlist reply replies respond disqus".split()
-)
-_LAYOUT_WORDS = frozenset(["has", "with", "without", "no", "tag", "category"])
-_LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A subtree needs this share of the greatest density sum to be content too.
+MIN_SHARE_OF_BEST = 1 / 3
 
 
 def main_text(nodes: list[Node]) -> str:
     """The runs of text in the page's content, in page order, parted by empty lines."""
-    furniture = _find_furniture(nodes)
-    _add_up_counts(nodes, furniture)
-    density = [
-        0.0 if furniture[node.index] else composite_density(node, nodes[0]) for node in nodes
-    ]
-    sums = [0.0] * len(nodes)
-    for node in nodes[1:]:
-        sums[node.parent] += density[node.index]
-    regions = _content_regions(nodes, density, sums)
-    return "\n\n".join(text for region in regions for text in _texts(nodes, region, furniture))
+    page = _ScoredPage(nodes)
+    return "\n\n".join(text for region in page.content_regions() for text in page.texts(region))
 
 
 def composite_density(node: Node, body: Node) -> float:
@@ -61,92 +40,118 @@ def composite_density(node: Node, body: Node) -> float:
     return node.chars / tags * math.log(rarity + 1, max(base, math.e))
 
 
-def _find_furniture(nodes: list[Node]) -> list[bool]:
-    """Whether each node is, or lies in, a menu, notice, advert, form, comment or the like."""
-    plain, has_title, has_main = ([0] * len(nodes) for _ in range(3))
-    for node in reversed(nodes[1:]):
-        plain[node.parent] += plain[node.index] + node.chars - node.link_chars
-        has_title[node.parent] |= has_title[node.index] or node.tag == "h1"
-        has_main[node.parent] |= has_main[node.index] or node.tag == "main"
-
-    furniture, in_article = [False] * len(nodes), [False] * len(nodes)
-    for node in nodes[1:]:
-        index = node.index
-        in_article[index] = in_article[node.parent] or node.tag in ("article", "main")
-        # A form or a badly named wrapper around the whole page is not furniture.
-        holds_most = 2 * plain[index] > plain[0]
-        is_wrapper = has_main[index] or (
-            (has_title[index] and holds_most and node.tag != "header")
-            or (node.tag == "form" and plain[index] == plain[0] and _has_paragraph(nodes, node))
-        )
-        furniture[index] = furniture[node.parent] or (
-            not is_wrapper and _declares_furniture(node, in_article[index])
-        )
-    return furniture
-
-
-def _has_paragraph(nodes: list[Node], node: Node) -> bool:
-    return any(nodes[index].tag == "p" for index in range(node.index, node.end))
-
-
-def _declares_furniture(node: Node, in_article: bool) -> bool:
-    if node.tag in _FURNITURE_TAGS or node.tag == "form":
-        return True
-    is_header = node.tag == "header"
-    for label in node.label.split():
-        words = {word.lower() for word in _LABEL_WORD.findall(label)}
-        if words & _FURNITURE_WORDS and not words & _LAYOUT_WORDS:
-            return True
-        is_header |= "header" in words and words <= {"header", "site", "page", "top", "main"}
-    return is_header and not in_article
-
-
-def _add_up_counts(nodes: list[Node], furniture: list[bool]) -> None:
-    for node in reversed(nodes[1:]):
-        if furniture[node.index]:
-            node.link_chars = node.chars
-        parent = nodes[node.parent]
-        parent.chars += node.chars
-        parent.link_chars += node.link_chars
-        parent.tags += node.tags + (node.tag != TEXT)
-        parent.link_tags += node.link_tags
-
-
-def _content_regions(nodes: list[Node], density: list[float], sums: list[float]) -> list[Node]:
-    """The winning subtree and the others that pass its threshold, in page order."""
-    best = max(nodes, key=lambda node: (sums[node.index], node.index))
-    path = _path_to_body(nodes, best)
-    threshold = min(density[node.index] for node in path)
-
-    # Within an article all is content; beyond the element that the page calls main, nothing.
-    article = next((node for node in path if node.tag == "article"), None)
-    if article:
-        return [article]
-    scope = next((node for node in path if node.tag == "main"), nodes[0])
-    winner = next(node for node in path if node.tag not in PASSAGES and node.tag != TEXT)
-
-    regions, index = [], scope.index
-    while index < scope.end:
-        node = nodes[index]
-        if node is winner or _continues(node, winner):
-            regions.append(node)
-        elif index < winner.index < node.end:
-            index += 1
-            continue
-        elif density[index] >= threshold:
-            if sums[index] < MIN_SHARE_OF_BEST * sums[best.index]:
-                index += 1
+class _ScoredPage:
+    """Nodes whose counts are added up over their subtrees, with densities and density sums."""
+
+    def __init__(self, nodes: list[Node]) -> None:
+        self._nodes, self._furniture = nodes, find_furniture(nodes)
+        for node in reversed(nodes[1:]):
+            if self._furniture[node.index]:
+                node.link_chars = node.chars
+            parent = nodes[node.parent]
+            parent.chars += node.chars
+            parent.link_chars += node.link_chars
+            parent.tags += node.tags + (node.tag != TEXT)
+            parent.link_tags += node.link_tags
+
+        self._density = [
+            0.0 if is_furniture else composite_density(node, nodes[0])
+            for node, is_furniture in zip(nodes, self._furniture, strict=True)
+        ]
+        self._sums = [0.0] * len(nodes)
+        for node in nodes[1:]:
+            self._sums[node.parent] += self._density[node.index]
+
+    def content_regions(self) -> list[Node]:
+        """The winning subtree and the others that pass its threshold, in page order."""
+        best = self._best()
+        path = list(self._path_to_body(best))
+        # Within an article all is content; beyond the element that the page calls main, nothing.
+        if article := next((node for node in path if node.tag == "article"), None):
+            return [article]
+        scope = next((node for node in path if node.tag == "main"), path[-1])
+        threshold = min(self._density[node.index] for node in path)
+        least_sum = MIN_SHARE_OF_BEST * self._sums[best.index]
+        winner = self._container(best)
+        build = self._build(winner)
+
+        regions, index = [], scope.index
+        while index < scope.end:
+            node = self._nodes[index]
+            is_above_winner = index < winner.index < node.end
+            if node is winner or _continues(node, winner):
+                regions.append(node)
+            elif self._density[index] >= threshold:
+                is_rich = not is_above_winner and self._sums[index] >= least_sum
+                if not is_rich or self._build(node) != build:
+                    index += 1
+                    continue
+                regions.append(node)
+            index = node.end
+        return [*self._title_before(regions[0], scope), *regions]
+
+    def texts(self, region: Node) -> Iterator[str]:
+        """The runs of a subtree, without furniture and without lists of links."""
+        index = region.index
+        while index < region.end:
+            node = self._nodes[index]
+            is_part = node is not region or node.tag in PASSAGES
+            if self._furniture[index] or (is_part and self._is_link_list(node)):
+                index = node.end
                 continue
-            regions.append(node)
-        index = node.end
-    return _with_title(nodes, regions, scope, density)
-
+            if node.text:
+                yield node.text
+            index += 1
 
-def _path_to_body(nodes: list[Node], node: Node) -> list[Node]:
-    path = [node]
-    while path[-1].parent >= 0:
-        path.append(nodes[path[-1].parent])
-    return path
+    def _best(self) -> Node:
+        """The node with the greatest density sum, unless one with a headline comes close."""
+
+        def rank(node: Node) -> tuple[float, int]:
+            return self._sums[node.index], node.index
+
+        best = max(self._nodes, key=rank)
+        titles = (node for node in self._nodes if node.tag == "h1" and self._density[node.index])
+        titled = max(map(self._container, titles), key=rank, default=best)
+        comes_close = self._sums[titled.index] >= MIN_SHARE_OF_BEST * self._sums[best.index]
+        return titled if comes_close and not titled.index <= best.index < titled.end else best
+
+    def _path_to_body(self, node: Node) -> Iterator[Node]:
+        yield node
+        while node.parent >= 0:
+            node = self._nodes[node.parent]
+            yield node
+
+    def _container(self, node: Node) -> Node:
+        """The node itself, or for a part of a text the element that holds the whole."""
+        path = self._path_to_body(node)
+        return next(outer for outer in path if outer.tag not in PASSAGES and outer.tag != TEXT)
+
+    def _build(self, node: Node) -> tuple[int, str | None]:
+        """What the parts of one article share: their depth, and the tag that adds most density."""
+        by_tag, index = Counter(), node.index + 1
+        while index < node.end:
+            by_tag[self._nodes[index].tag] += self._density[index]
+            index = self._nodes[index].end
+        return node.depth, max(by_tag, key=by_tag.get, default=None)
+
+    def _title_before(self, first: Node, scope: Node) -> list[Node]:
+        """The headline that stands before the content, unless the content begins with one."""
+        opening = next((node for node in self._nodes[first.index : first.end] if node.text), None)
+        if opening and self._nodes[opening.parent].tag != "h1":
+            for node in reversed(self._nodes[scope.index : first.index]):
+                is_title = node.tag == "h1" or (node.tag in HEADINGS and node.end == first.index)
+                if is_title and node.end <= first.index and node.chars and not node.link_chars:
+                    return [node]
+        return []
+
+    def _is_link_list(self, node: Node) -> bool:
+        holder = self._nodes[node.parent] if node.tag == TEXT else node
+        if node.link_tags < 2 or 3 * node.link_chars < 2 * node.chars or holder.tag in HEADINGS:
+            return False
+        subtree = self._nodes[node.index : node.end]
+        runs = [run for run in subtree if run.text and not self._furniture[run.index]]
+        link_chars, chars = sum(run.link_chars for run in runs), sum(run.chars for run in runs)
+        return link_chars >= (0.9 if holder.tag == "p" else 2 / 3) * chars
 
 
 def _continues(node: Node, winner: Node) -> bool:
@@ -156,41 +161,3 @@ def _continues(node: Node, winner: Node) -> bool:
     is_alike = (node.tag, node.label) == (winner.tag, winner.label)
     is_section = is_alike and (bool(node.label) or node.tag == "section")
     return is_section or (node.tag in PASSAGES and node.parent > 0)
-
-
-def _with_title(
-    nodes: list[Node], regions: list[Node], scope: Node, density: list[float]
-) -> list[Node]:
-    """Add the headline that stands before the content, unless the content begins with one."""
-    first = regions[0]
-    opening = next((node for node in nodes[first.index : first.end] if node.text), None)
-    if opening is None or nodes[opening.parent].tag == "h1":
-        return regions
-    for node in reversed(nodes[scope.index : first.index]):
-        is_title = node.tag == "h1" or (node.tag in HEADINGS and node.end == first.index)
-        if is_title and node.end <= first.index and density[node.index] and not node.link_chars:
-            return [node, *regions]
-    return regions
-
-
-def _texts(nodes: list[Node], region: Node, furniture: list[bool]) -> list[str]:
-    """The runs of a subtree, without furniture and without lists of links."""
-    texts, index = [], region.index
-    while index < region.end:
-        node = nodes[index]
-        if furniture[index] or _is_link_list(nodes, node, furniture):
-            index = node.end
-            continue
-        if node.text:
-            texts.append(node.text)
-        index += 1
-    return texts
-
-
-def _is_link_list(nodes: list[Node], node: Node, furniture: list[bool]) -> bool:
-    holder = nodes[node.parent] if node.tag == TEXT else node
-    if node.link_tags < 2 or 3 * node.link_chars < 2 * node.chars or holder.tag in HEADINGS:
-        return False
-    runs = [run for run in nodes[node.index : node.end] if run.text and not furniture[run.index]]
-    link_chars, chars = sum(run.link_chars for run in runs), sum(run.chars for run in runs)
-    return link_chars >= (0.9 if holder.tag == "p" else 2 / 3) * chars

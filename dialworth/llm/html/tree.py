@@ -46,6 +46,7 @@ _IMPLIED_ENDS = {
     "tr": (("tr",), ("table",)),
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(slots=True)
@@ -65,6 +66,7 @@ class Node:
     link_chars: int = 0
     tags: int = 0
     link_tags: int = 0
+    depth: int = 0
 
 
 @dataclass(slots=True)
@@ -78,8 +80,10 @@ class _Run:
 
 def parse_page(html: str) -> list[Node]:
     """The nodes in page order. The first is the body, whether or not the page has that tag."""
+    # Python's parser raises on two things that browsers take as a comment and a bad character.
+    tamed = _ENDLESS_REFERENCE.sub("\ufffd", html.replace("<![", "<! ["))
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\ufeff"))
+    builder.feed(tamed.removeprefix("\ufeff"))
     builder.close()
     return builder.nodes
 
@@ -163,7 +167,7 @@ class _TreeBuilder(HTMLParser):
             ended, barrier = map(self._deepest, _IMPLIED_ENDS[tag])
             if ended > barrier:
                 self._close_from(ended)
-        node = Node(tag, len(self.nodes), self._path[-1].index)
+        node = Node(tag, len(self.nodes), self._path[-1].index, depth=len(self._path))
         if attributes:
             labels = [attributes.get(name) or "" for name in ("class", "id", "role")]
             node.label = "hidden" if _is_hidden(attributes) else " ".join(labels).strip()
