@@ -1,7 +1,6 @@
 """Reading gzipped web archives in parallel byte ranges, without an index."""
 
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +9,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from dialworth.llm.batches import SLICE_BYTES
 from dialworth.llm.warc.members import Archive, Member
-from dialworth.llm.warc.records import REVISIT, locate, payload_digest, split_head, whole_number
+from dialworth.llm.warc.records import REVISIT, payload_digest, split_head, whole_number
 from dialworth.session import ship_with_tasks
 from dialworth.sources.scratch import materialize_measured
+from dialworth.sources.task_files import open_file
 
 ship_with_tasks(__name__)
 
@@ -69,10 +69,8 @@ def _read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _read_split(path: str, length: int, start: int, end: int) -> Iterator[pa.RecordBatch]:
-    path = unquote(path)
-    file_system, location = locate(path)
     rows, n_bytes = [], 0
-    with file_system.open_input_file(location) as file:
+    with open_file(path) as file:
         for member in Archive(file, length).members(start, end):
             place = {"path": path, "offset": member.start, "length": member.end - member.start}
             rows.append(place | _describe(member))

@@ -1,11 +1,8 @@
-"""The layout of a WARC record, and access to the files that hold them."""
+"""The layout of a WARC record."""
 
 import base64
 import hashlib
 from collections.abc import Mapping
-from urllib.parse import quote
-
-from pyarrow import fs
 
 from dialworth.session import ship_with_tasks
 
@@ -17,11 +14,6 @@ VERSION_PREFIX = b"WARC/1."
 _BLANK_LINE = b"\r\n\r\n"
 
 
-def locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path for a location as Hadoop spells it, that is, without escapes."""
-    return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
-
-
 def base32(digest: bytes) -> str:
     return base64.b32encode(digest).decode()
 

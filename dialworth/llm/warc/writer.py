@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from dialworth.functions.columns import col
 from dialworth.llm.batches import text_slices
 from dialworth.llm.corpus import identified, text_or_empty
-from dialworth.llm.warc.records import RESPONSE, REVISIT, base32, format_head, format_record, locate
+from dialworth.llm.warc.records import RESPONSE, REVISIT, base32, format_head, format_record
 from dialworth.operators.joins import LookupTable, lookup
 from dialworth.session import ship_with_tasks
 from dialworth.sources import filesystem
 from dialworth.sources.scratch import materialize
+from dialworth.sources.task_files import locate
 
 ship_with_tasks(__name__)
 
