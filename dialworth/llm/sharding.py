@@ -5,8 +5,9 @@ many narrow ranges of similar size. The ranges are then measured exactly. Any th
 sampled and subdivided in turn, and at last each shard takes a run of neighboring ranges.
 """
 
-import math
+import json
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,7 @@ from dialworth.sources.scratch import materialize
 ROWS_PER_RANGE = 2_000_000
 
 _SAMPLES_PER_RANGE = 8
+_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -26,6 +28,8 @@ class _Range:
     number: int
     n_rows: int
     size: int
+    largest: int
+    has_one_key: bool
 
 
 def range_number(value: Column, splitters: Column, n_splitters: int) -> Column:
@@ -51,9 +55,9 @@ def assign_shards(
     """``doc_id, size, shard, slot`` for every document; ``size`` is its UTF-8 bytes plus one.
 
     Shards, and the slots from 0 within each, follow the integer ``sort_key`` and then the id. By
-    default the key is a hash of the text: shards are then well mixed, and equal texts lie side by
-    side and are parted only by a border that balance demands. A shard differs from the mean size
-    by at most ``tolerance`` times that mean, or by the largest document if that is more.
+    default the key is a hash of the text, so that shards are well mixed. A shard differs from the
+    mean size by at most ``tolerance`` times that mean, or by the largest document if that is more.
+    Equal keys share a shard unless together they exceed that margin or ``ROWS_PER_RANGE``.
 
     Only ids, keys and sizes are stored and shuffled. Slots are numbered range by range, so neither
     a large shard nor a frequent key has to pass through one task. A null text has size 1, and a
@@ -65,7 +69,7 @@ def assign_shards(
     size = F.octet_length(text_or_empty(text)).cast("bigint") + 1
     sort_key = F.xxhash64(text_or_empty(text)) if sort_key is None else sort_key.cast("bigint")
     records = materialize(
-        identified(docs, key, size=size, sort_key=F.coalesce(sort_key, F.lit(-(2**63))))
+        identified(docs, key, size=size, sort_key=F.coalesce(sort_key, F.lit(_LOWEST)))
     )
     ranged, ranges = _cut_ranges(records, tolerance / n_shards, seed)
 
@@ -91,7 +95,7 @@ def write_shards(docs: DataFrame, assignment: DataFrame, path: str, key: str = "
 
 
 def _cut_ranges(records: DataFrame, max_share: float, seed: int) -> tuple[DataFrame, list[_Range]]:
-    """Number the records' ``range`` so that none with several rows is overfull; and measure them.
+    """Number the records' ``range`` so that none is overfull, and measure the ranges.
 
     What is collected is a few samples and one measurement per range.
     """
@@ -101,37 +105,48 @@ def _cut_ranges(records: DataFrame, max_share: float, seed: int) -> tuple[DataFr
         constant = F.from_json(F.lit(f"[{listed}]"), "array<struct<sort_key:bigint,doc_id:bigint>>")
         number = range_number(F.struct("sort_key", "doc_id"), constant, len(splitters))
         ranged = records.withColumn("range", number)
-        measured = ranged.groupBy("range").agg(F.count("*"), F.sum("size")).collect()
-        ranges = [_Range(*row) for row in sorted(measured)]
+        measured = ranged.groupBy("range").agg(
+            F.count("*"), F.sum("size"), F.max("size"), F.min("sort_key") == F.max("sort_key")
+        )
+        ranges = [_Range(*row) for row in sorted(measured.collect())]
 
         max_size = max_share * sum(part.size for part in ranges)
-        overfull = [
-            part.number
+        max_key_size = max([max_size, *(part.largest for part in ranges)])
+        overfull = {
+            part.number: part.has_one_key
             for part in ranges
-            if part.n_rows > 1 and (part.size > max_size or part.n_rows > ROWS_PER_RANGE)
-        ]
+            if part.size > (max_key_size if part.has_one_key else max_size)
+            or part.n_rows > ROWS_PER_RANGE
+        }
         if not overfull:
             return ranged, ranges
-        crowded = ranged.where(_by_range(dict.fromkeys(overfull, 1), "int") == 1)
+        crowded = ranged.withColumn("by_id", _by_range(overfull, "boolean")).dropna(subset="by_id")
         seed += 1
         splitters = sorted({*splitters, *_sample_splitters(crowded, max_size, seed)})
 
 
-def _sample_splitters(records: DataFrame, max_size: float, seed: int) -> list[tuple[int, int]]:
-    """Quantiles of a size-weighted sample, at a distance of a third of what a range may hold."""
-    load = F.greatest(F.col("size") / max_size, F.lit(1 / ROWS_PER_RANGE))
-    weighted = records.select("sort_key", "doc_id", (3 * _SAMPLES_PER_RANGE * load).alias("weight"))
-    sample = weighted.where(uniform("doc_id", F.lit(seed)) < F.col("weight")).toArrow()
+def _sample_splitters(records: DataFrame, max_size: float, seed: int) -> Iterator[tuple[int, int]]:
+    """Quantiles of a size-weighted sample, at a distance of a quarter of what a range may hold.
 
-    splitters, gathered = [], 0.0
-    for sort_key, doc_id, weight in sorted(zip(*sample.to_pydict().values(), strict=True)):
+    They lie between keys, except among the records marked ``by_id``.
+    """
+    load = F.greatest(F.col("size") / max_size, F.lit(1 / ROWS_PER_RANGE))
+    chance = 4 * _SAMPLES_PER_RANGE * load
+    sample = (
+        records.where(uniform("doc_id", F.lit(seed)) < chance)
+        .groupBy("sort_key", F.when(F.col("by_id"), F.col("doc_id")).otherwise(_LOWEST).alias("id"))
         # A record that is certain to be drawn stands for its own weight, any other for one.
-        weight = max(weight, 1.0)
+        .agg(F.sum(F.greatest(chance, F.lit(1.0))).alias("weight"))
+        .toArrow()
+    )
+    gathered = 0.0
+    for sort_key, doc_id, weight in sorted(zip(*sample.to_pydict().values(), strict=True)):
         if gathered + weight > _SAMPLES_PER_RANGE:
-            splitters.append((sort_key, doc_id))
+            yield sort_key, doc_id
             gathered = 0.0
+        if weight > _SAMPLES_PER_RANGE and doc_id == _LOWEST:
+            yield sort_key, _HIGHEST
         gathered += weight
-    return splitters
 
 
 def _deal_ranges(ranges: list[_Range], n_shards: int) -> tuple[dict[int, int], dict[int, int]]:
@@ -147,6 +162,6 @@ def _deal_ranges(ranges: list[_Range], n_shards: int) -> tuple[dict[int, int], d
 
 
 def _by_range(values: dict[int, int], data_type: str) -> Column:
-    """The value for the row's ``range``, from a constant array."""
-    listed = [values.get(number, 0) for number in range(max(values, default=0) + 1)]
-    return F.get(F.from_json(F.lit(str(listed)), f"array<{data_type}>"), "range")
+    """The value, if any, for the row's ``range``, from a constant array."""
+    listed = [values.get(number) for number in range(max(values, default=0) + 1)]
+    return F.get(F.from_json(F.lit(json.dumps(listed)), f"array<{data_type}>"), "range")
