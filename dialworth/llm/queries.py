@@ -4,13 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialworth.llm import mixing, presets
-from dialworth.llm.corpus import (
-    identified,
-    read_documents,
-    read_pages,
-    text_or_empty,
-    tokenizer_file,
-)
+from dialworth.llm.corpus import read_documents, read_pages, text_or_empty, tokenizer_file
 from dialworth.llm.exact_dedup import exact_duplicates
 from dialworth.llm.html.extract import with_main_text
 from dialworth.llm.jaccard.join import jaccard_components
@@ -40,9 +34,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def identical_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the one with the largest id that has the same text, and its digest."""
     docs = read_documents(spark, folder)
-    digests = identified(docs, "doc_id", text=text_or_empty("text")).select(
-        "doc_id", F.sha2("text", 256).alias("text_sha256")
-    )
+    digests = docs.select("doc_id", F.sha2(text_or_empty("text"), 256).alias("text_sha256"))
     return exact_duplicates(docs, keep="largest").join(digests, "doc_id")
 
 
@@ -93,7 +85,7 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
             listed(span).alias("spans"),
         )
     )
-    report = identified(docs, "doc_id").join(found, "doc_id", "left").fillna(0).fillna("")
+    report = docs.select("doc_id").join(found, "doc_id", "left").fillna(0).fillna("")
     counts = [f"n_{kind}" for kind in kinds]
     return report.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans")
 
@@ -101,13 +93,10 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
 def shard_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in shards of nearly equal bytes, with the checksum of its text."""
     docs = read_documents(spark, folder)
-    checksums = identified(docs, "doc_id", text=text_or_empty("text")).select(
-        "doc_id", F.crc32("text").alias("text_crc32")
-    )
+    checksums = docs.select("doc_id", F.crc32(text_or_empty("text")).alias("text_crc32"))
     placed = assign_shards(docs, presets.N_SHARDS).join(checksums, "doc_id")
-    return placed.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
 def mix_plan(docs: DataFrame) -> DataFrame:
