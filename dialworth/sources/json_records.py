@@ -17,6 +17,11 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# All that precedes the next number outside strings, and that number if it is a whole value.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=\s*+[,\]}])"
+)
 
 
 def json_object(body: Column) -> Column:
@@ -25,18 +30,33 @@ def json_object(body: Column) -> Column:
     ``from_json`` stops reading after the first value and would accept ``{} junk``. The body is
     therefore parsed as the middle element of an array, between two seals made from its own hash.
     Only a body that is exactly one value leaves both seals in place.
+
+    It would also respell numbers, ``0.0001`` as ``1.0E-4``. So each passes through as a string
+    between two seals, which are taken off again together with the quotes.
     """
-    seal = F.xxhash64(body).cast("string")
-    parts = ['{"items":[{"seal":', seal, "},", body, ',{"seal":', seal, "}]}"]
+    seal = F.concat(F.lit("#"), F.hex(F.xxhash64(body)), F.lit(";"))
+    # Going through one-element arrays computes a value once, however often it is looked at.
+    return F.transform(F.array(seal), lambda seal: _parse_sealed(body, seal))[0]
+
+
+def _parse_sealed(body: Column, seal: Column) -> Column:
+    opening, closing = F.concat(F.lit('"'), seal), F.concat(seal, F.lit('"'))
+    as_string = F.concat(F.lit("$1"), opening, F.lit("$2"), closing)
+    body = F.regexp_replace(body, F.lit(_NEXT_NUMBER), as_string)
+    parts = ['{"items":[{"seal":"', seal, '"},', body, ',{"seal":"', seal, '"}]}']
     envelope = F.concat(*map(F.lit, parts))
     parsed = F.from_json(envelope, "items ARRAY<MAP<STRING, STRING>>, corrupt STRING", _STRICT_JSON)
 
+    def unseal(_: Column, value: Column) -> Column:
+        plain = F.replace(F.replace(F.replace(value, opening), closing), seal)
+        return F.when(value.contains(seal), plain).otherwise(value)
+
     def unwrap(result: Column) -> Column:
         items = result["items"]
         sealed = (F.get(items, 0)["seal"] == seal) & (F.get(items, 2)["seal"] == seal)
-        return F.when(result["corrupt"].isNull() & sealed, F.get(items, 1))
+        entries = F.transform_values(F.get(items, 1), unseal)
+        return F.when(result["corrupt"].isNull() & sealed, entries)
 
-    # Going through a one-element array parses once, however often the result is looked at.
     return F.transform(F.array(parsed), unwrap)[0]
 
 
@@ -45,7 +65,7 @@ def parse_records(df: DataFrame, body: str, labels: Mapping[str, str]) -> DataFr
 
     ``labels`` maps column names to the JSON keys, all of which are required. A key that holds
     null is present. Of a repeated key the last value wins, and other keys are ignored. Strings
-    are decoded; any other value is given as compact JSON.
+    are decoded; any other value is given as compact JSON, with numbers spelled as they came.
     """
     others = [name for name in df.columns if name != body]
     entries = compute_once(df, others, {"_entries": json_object(col(body))})

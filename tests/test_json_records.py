@@ -21,6 +21,7 @@ def parse(table):
 def test_anything_but_one_strict_object_with_keys_is_rejected(parse):
     bodies = [None, "", " ", "{}", "null", "7", '"A"', f"[{WHOLE}]", WHOLE[:-1], "{'A': 1}"]
     bodies += ['{"A": NaN}', '{"A": 01}', '{"A": 1,}', '{"A": "\t"}', '{"A": "\\q"}', "{A: 1}"]
+    bodies += ["{1.5: 2}", '{"A": 1.}', '{"A": 1 2}', '{"A": -}', '{"A": 1e}']
     bodies += [WHOLE + tail for tail in (" x", WHOLE, f",{WHOLE}", "]}", f'],"items":[1,{WHOLE}')]
     assert set(parse(bodies)) == {(None, None, None, NO_JSON)}
 
@@ -43,6 +44,14 @@ def test_values_become_text(parse):
     assert parse(cases) == [(*texts, [], None) for texts in cases.values()]
 
 
+def test_numbers_keep_their_own_spelling(parse):
+    numbers = ["1e999", "12345678.9", "0.0001", "7.50", "-0", "1E+2", "9" * 30]
+    bodies = [f'{{"A": {n} , "B (g)": [{n}, "1.50\\"", {{"2e0": 2e0}}]}}' for n in numbers]
+    assert [row[:2] for row in parse(bodies)] == [
+        (number, f'[{number},"1.50\\"",{{"2e0":2e0}}]') for number in numbers
+    ]
+
+
 def test_written_bodies_are_read_back(table):
     df = table("a STRING, b STRING", [('"\\\n\x00😀', None), ("", "x" * 50_000)])
     bodies = df.select(json_body(LABELS).alias("body"))
