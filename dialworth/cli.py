@@ -8,20 +8,19 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dialworth import presets, queries
-from dialworth.learners.mllib import MLlibLearner, exhaustive_booster
+from dialworth import queries
 from dialworth.operators.profile import profile
 from dialworth.plans import scoring
 from dialworth.plans.catalog import publish_catalog
-from dialworth.plans.ingest import ingest_exports
+from dialworth.plans.ingest import ingest_exports, load_export_folder
 from dialworth.plans.study import run_study
-from dialworth.plans.training import load_price_model, train_price_model
-from dialworth.schemas import KEY, LABEL, NUMERIC_COLUMNS
+from dialworth.plans.training import load_price_model, train_on_found_features, train_price_model
+from dialworth.schemas import NUMERIC_COLUMNS
 from dialworth.session import session_builder
-from dialworth.sources.csv_exports import read_lines, stream_lines
+from dialworth.sources.csv_exports import read_lines
 from dialworth.sources.published import publish_tables
 from dialworth.sources.tables import read_table, stream_table
-from dialworth.streaming.exports import start_cleaning
+from dialworth.streaming.exports import start_cleaning, start_loading
 from dialworth.streaming.profile import start_profiling
 from dialworth.streaming.requests import start_answering, start_counting_outcomes
 
@@ -30,12 +29,12 @@ Job = Callable[[SparkSession, argparse.Namespace], None]
 _OPTIONS = {
     "name": {"help": "the query to run"},
     "--data": {"required": True, "help": "folder that holds the Parquet tables"},
+    "--csv": {"required": True, "help": "folder of CSV files"},
     "--table": {"required": True, "help": "path of any Parquet table"},
     "--key": {"required": True, "help": "column that orders the rows"},
     "--target": {"help": "column to report shares and means for"},
     "--plots": {"action": "store_true", "help": "add the data for histograms and densities"},
     "--model": {"required": True, "help": "location of the price model"},
-    "--exhaustive": {"action": "store_true", "help": "choose every split from all rows (slow)"},
     "--output": {"required": True, "help": "location of the results"},
     "--checkpoint": {"required": True, "help": "folder for the stream's progress and state"},
     "--every": {"help": 'keep running at this interval, such as "1 minute"; else stop when done'},
@@ -66,6 +65,11 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_exports(_export_lines(spark, args), args.output)
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load CSV files by header name, setting unfit files and unreadable records aside."""
+    load_export_folder(spark, args.csv, args.output)
+
+
 def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Profile any table."""
     table = spark.read.parquet(args.table)
@@ -80,10 +84,12 @@ def _study(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train the production price model on CSV exports and save it."""
-    learner = None
-    if args.exhaustive:
-        learner = MLlibLearner(KEY, LABEL, exhaustive_booster(presets.TUNED_BOOSTER))
-    train_price_model(_export_lines(spark, args), args.model, learner)
+    train_price_model(_export_lines(spark, args), args.model)
+
+
+def _train_found(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train the price model on whatever text columns the CSV files hold, and save it."""
+    train_on_found_features(spark, args.csv, args.model)
 
 
 def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -124,14 +130,16 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream_clean(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Parse and rule-check CSV exports as they arrive."""
-    if args.csv:
-        lines = stream_lines(spark, args.csv)
-    else:
-        lines = stream_table(spark, args.data, "listing_lines")
+    """Parse and rule-check the lines of CSV exports as they arrive."""
+    lines = stream_table(spark, args.data, "listing_lines")
     start_cleaning(lines, args.output, args.checkpoint, args.every).awaitTermination()
 
 
+def _stream_load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Parse and rule-check CSV files as they land in a folder."""
+    start_loading(spark, args.csv, args.output, args.checkpoint, args.every).awaitTermination()
+
+
 def _stream_answer(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer pricing requests as they arrive."""
     log = stream_table(spark, args.data, "price_requests")
@@ -154,16 +162,19 @@ def _stream_profile(spark: SparkSession, args: argparse.Namespace) -> None:
 _STREAMING = ("--output", "--checkpoint", "--every")
 _JOBS: dict[str, tuple[Job, Sequence[str]]] = {
     "ingest": (_ingest, [_EXPORTS, "--output"]),
+    "load": (_load, ["--csv", "--output"]),
     "profile": (_profile, ["--table", "--key", "--target", "--plots", "--output"]),
     "study": (_study, [_EXPORTS, "--output"]),
-    "train": (_train, [_EXPORTS, "--model", "--exhaustive"]),
+    "train": (_train, [_EXPORTS, "--model"]),
+    "train-found": (_train_found, ["--csv", "--model"]),
     "answer": (_answer, ["--data", "--model", "--output"]),
     "estimate": (_estimate, ["--data", "--model", "--output"]),
     "submit": (_submit, ["--data", "--model", "--output"]),
     "evaluate": (_evaluate, ["--data", "--model", "--output"]),
     "catalog": (_catalog, ["--data", "--output"]),
     "query": (_query, ["name", "--data", "--output"]),
-    "stream-clean": (_stream_clean, [_EXPORTS, *_STREAMING]),
+    "stream-clean": (_stream_clean, ["--data", *_STREAMING]),
+    "stream-load": (_stream_load, ["--csv", *_STREAMING]),
     "stream-answer": (_stream_answer, ["--data", "--model", *_STREAMING]),
     "stream-outcomes": (_stream_outcomes, ["--data", *_STREAMING]),
     "stream-profile": (_stream_profile, ["--data", *_STREAMING]),

@@ -5,30 +5,34 @@ They read a row's features from two arrays of fixed length: ``measures`` (finite
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dialworth.features.stage import LearningStage
 from dialworth.functions.columns import col, finite
 from dialworth.functions.splits import fold_number
-from dialworth.operators.shape import require_columns
+from dialworth.operators.shape import columns_of_kind, require_columns
+from dialworth.session import run_together
 
 PREDICTION = "prediction"
 
 
 @dataclass(eq=False)
 class Learner(LearningStage):
-    """A regressor for the column ``label``. ``key`` is a unique integer that identifies a row."""
+    """A regressor for the column ``label``. ``key`` is a column that identifies a row."""
 
     key: str
     label: str
 
     def examples(self, dataset: DataFrame) -> DataFrame:
-        """The rows that have a label, as ``id, label, measures, slots``."""
+        """The rows that have a label, as ``id, label, measures, slots``. Text keys are hashed."""
         require_columns(dataset, [self.key, self.label, "measures", "slots"])
+        is_text = self.key in columns_of_kind(dataset, "text")
         return dataset.select(
-            col(self.key).cast("bigint").alias("id"),
+            (F.xxhash64(col(self.key)) if is_text else col(self.key).cast("bigint")).alias("id"),
             finite(col(self.label).cast("double")).alias("label"),
             "measures",
             "slots",
@@ -37,8 +41,12 @@ class Learner(LearningStage):
     def fit_folds(self, dataset: DataFrame, n_folds: int, seed: int) -> list[Transformer | None]:
         """For each fold the fit on all the others; ``None`` if they are empty."""
         fold = fold_number(col(self.key), n_folds, seed)
-        parts = [dataset.where(fold != held_out) for held_out in range(n_folds)]
-        return [None if self.examples(part).isEmpty() else self.fit(part) for part in parts]
+
+        def fit_without(held_out: int) -> Transformer | None:
+            others = dataset.where(fold != held_out)
+            return None if self.examples(others).isEmpty() else self.fit(others)
+
+        return run_together(dataset.sparkSession, [partial(fit_without, n) for n in range(n_folds)])
 
 
 class NothingToLearn(ValueError):

@@ -18,7 +18,7 @@ from dialworth.operators.fill import fill_constant
 from dialworth.operators.gaps import missing_summary
 from dialworth.operators.quantiles import group_median
 from dialworth.operators.rules import drop_violations
-from dialworth.operators.shape import name_table, spread
+from dialworth.operators.shape import name_table, select_by_type, select_features, spread
 from dialworth.schemas import FEATURES, KEY, LABEL, MEASURES, PRICE, TEXT_FEATURES
 from dialworth.session import run_together
 from dialworth.sources.published import publish_tables
@@ -94,7 +94,8 @@ def training_set(listings: DataFrame) -> TrainingSet:
     """The production training set. Nothing derived from the price is among its features."""
     priced = priced_listings(listings)
     labelled = col(LABEL).isNotNull()
-    rows = with_split(priced.where(labelled).select(KEY, *FEATURES, LABEL, "price_filled"))
+    features = select_features(priced, KEY, LABEL, drop=[PRICE, f"{PRICE}_source", "price_filled"])
+    rows = with_split(priced.where(labelled).select(*features.columns, "price_filled"))
     counts = priced.agg(
         F.count("*").alias("n_plausible"),
         F.count_if("price_filled").alias("n_price_filled"),
@@ -110,18 +111,29 @@ def publish_training_set(listings: DataFrame, location: str) -> None:
     publish_tables(listings.sparkSession, tables, location)
 
 
+def publish_dummies(listings: DataFrame, location: str) -> None:
+    """Publish each listing's ``dummies``, and all ``indicators`` by ``slot`` and ``name``."""
+    texts = select_by_type(listings, "text")
+    encoder = LevelEncoder.dummies(texts.columns).fit(texts)
+    dummies = encoder.transform(listings).select(
+        KEY, F.lit(encoder.n_slots).alias("n_indicators"), encoder.hot_names().alias("hot_names")
+    )
+    tables = {"dummies": dummies, "indicators": encoder.indicators().orderBy("slot")}
+    publish_tables(listings.sparkSession, tables, location)
+
+
 def _measure_stages() -> list[Estimator | Transformer]:
     return [MedianImputer(MEASURES), Standardizer(MEASURES), MeasureAssembler(SCALED_MEASURES)]
 
 
-def production_preparation() -> Pipeline:
+def production_preparation(text_features: Sequence[str] = TEXT_FEATURES) -> Pipeline:
     """Everything between a watch's raw features and the regressor. The encoder comes last."""
     return Pipeline(
         stages=[
             GroupMedianImputer(presets.MEASURE_GROUPS),
             ConstantFiller(presets.DEFAULT_WORDS),
             *_measure_stages(),
-            LevelEncoder(TEXT_FEATURES),
+            LevelEncoder(text_features),
         ]
     )
 
@@ -141,6 +153,7 @@ class ResearchFeatures:
     rows: DataFrame
     scaling: PipelineModel
     encoder: LevelEncoderModel
+    source: ScratchTable | None = None
 
     @property
     def training(self) -> DataFrame:
@@ -151,15 +164,22 @@ class ResearchFeatures:
         return self.rows.where(col("split") == TEST)
 
     def stored(self) -> "ResearchFeatures":
-        """The columns that studies need, computed once, because learners read them many times."""
+        """The columns that studies need, computed once, because learners read them many times.
+
+        The wide ``source`` of the rows is freed, so from then on only the result can be read.
+        """
         rows = self.rows.select(KEY, "split", LABEL, "brand", "price_segment", "measures", "slots")
-        return replace(self, rows=materialize(rows))
+        narrow = replace(self, rows=materialize(rows), source=None)
+        if self.source:
+            self.source.discard()
+        return narrow
 
 
 def research_features(listings: DataFrame) -> ResearchFeatures:
     """The features that compared models share. Scaling is learned from training rows only."""
     labelled = research_table(listings).where(col(LABEL).isNotNull())
-    rows = ScratchTable(with_split(spread(labelled))).rows
+    source = ScratchTable(with_split(spread(labelled)))
+    rows = source.rows
     scaling, encoder = run_together(
         rows.sparkSession,
         [
@@ -167,4 +187,4 @@ def research_features(listings: DataFrame) -> ResearchFeatures:
             lambda: LevelEncoder.dummies(TEXT_FEATURES).fit(rows),
         ],
     )
-    return ResearchFeatures(encoder.transform(scaling.transform(rows)), scaling, encoder)
+    return ResearchFeatures(encoder.transform(scaling.transform(rows)), scaling, encoder, source)

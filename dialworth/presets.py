@@ -3,8 +3,8 @@
 import math
 
 from dialworth.functions.targets import Segmentation
+from dialworth.learners.ensembles import BoosterSettings
 from dialworth.learners.selection import SearchSpace
-from dialworth.learners.trees.boosting_tasks import DEEPEST, BoosterSettings
 from dialworth.operators.outliers import CleaningStage
 from dialworth.operators.rules import RangeRule
 from dialworth.operators.validation import NumberLimits
@@ -63,10 +63,12 @@ WEB_LIMITS = {
     "weight_g": NumberLimits(step=0.1),
 }
 
-# The two boosters of the model comparison, the space that is searched, and the production model.
+# The ensembles of the model comparison, the space that is searched, and the production model.
+FOREST_TREES = 200
 COMPARISON_BOOSTER = BoosterSettings(n_trees=200, max_depth=6, learning_rate=0.1)
+# Trees grow level by level, so this is the greatest depth that never gives over 31 leaves.
 SMALL_TREE_BOOSTER = BoosterSettings(
-    n_trees=200, max_depth=DEEPEST, learning_rate=0.1, max_leaves=31, min_leaf_rows=20
+    n_trees=200, max_depth=4, learning_rate=0.1, min_leaf_rows=20, max_bins=255
 )
 BOOSTER_SEARCH_SPACE = SearchSpace(
     n_trees=range(300, 1000),

@@ -135,11 +135,9 @@ TRAINING_SET_SQL = f"SELECT * FROM {TRAINING_SET}"
 
 def dummy_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Each listing's named indicators, with the first level of every text column dropped."""
-    listings = read_listings(spark, folder)
-    encoder = LevelEncoder.dummies(TEXT_FEATURES).fit(listings)
-    return encoder.transform(listings).select(
-        KEY, F.lit(encoder.n_slots).alias("n_indicators"), encoder.hot_names().alias("hot_names")
-    )
+    location = scratch_folder(spark, "dummies")
+    preparation.publish_dummies(read_listings(spark, folder), location)
+    return read_published(spark, location, "dummies")
 
 
 DUMMY_INDICATORS_SQL = f"SELECT * FROM {_dummies_sql('listings')}"

@@ -55,7 +55,8 @@ def _schema(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
-EXPORT_SCHEMA = _schema(**_typed((*FEATURES, PRICE)))
+EXPORT_LABELS = FEATURE_LABELS | {PRICE: "Price (USD)"}
+EXPORT_SCHEMA = _schema(**_typed(EXPORT_LABELS))
 
 TABLE_SCHEMAS = {
     "listings": _schema(listing_id=LongType(), **_typed((*FEATURES, PRICE))),

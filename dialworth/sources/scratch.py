@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from dialworth.sources import filesystem
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -30,7 +30,7 @@ def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint."""
-    _shared_folder(df.sparkSession)
+    shared_folder(df.sparkSession)
     stored = df.checkpoint()
     written = stored._jdf.queryExecution().logical().rdd().getCheckpointFile()
     _remove_at_exit(df.sparkSession, written.get())
@@ -46,7 +46,7 @@ def materialize_measured(df: DataFrame, measure: Column) -> tuple[DataFrame, int
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder that all executors can reach."""
-    path = f"{_shared_folder(spark)}/dialworth-{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/dialworth-{purpose}-{uuid.uuid4().hex}"
     file_system, location = filesystem.resolve(spark, path)
     file_system.mkdirs(location)
     _remove_at_exit(spark, path)

@@ -1,46 +1,77 @@
-"""Cleaning CSV exports as their lines arrive. No state is needed: each line stands alone."""
+"""Cleaning CSV exports as their lines or files arrive. No state is needed: each stands alone."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from dialworth.functions.columns import col
-from dialworth.plans.ingest import screen_exports
+from dialworth.plans.ingest import parse_export_files, parse_exports, screen
 from dialworth.schemas import EXPORT_SCHEMA, TABLE_SCHEMAS
+from dialworth.sources.csv_files import watch_files
 from dialworth.streaming.runner import append_to_table
 
 _LINE_SCHEMA = TABLE_SCHEMAS["listing_lines"]
+_RECORD_SCHEMA = (
+    StructType()
+    .add("file_name", "string")
+    .add("record_no", "long")
+    .add("record_text", "string")
+    .add("missing_columns", ArrayType(StringType()))
+)
 
 
 def start_cleaning(
     lines: DataFrame, path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Grow a table of kept and set-aside records.
+    """Grow a table of kept and set-aside lines."""
+    return _start(parse_exports(lines), "line_text", path, checkpoint, every)
 
-    Both go to partitions of one sink, so that a batch commits them together or not at all.
-    """
+
+def read_kept(spark: SparkSession, path: str) -> DataFrame:
+    """The plausible listings of :func:`start_cleaning` so far."""
+    kept = _read(spark, path, _LINE_SCHEMA, "kept")
+    return kept.select("line_id", "file_name", *EXPORT_SCHEMA.names)
+
+
+def read_set_aside(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that :func:`start_cleaning` has set aside so far, with their reasons."""
+    return _read(spark, path, _LINE_SCHEMA, "set_aside").select(*_LINE_SCHEMA.names, "reason")
+
+
+def start_loading(
+    spark: SparkSession, csv_folder: str, path: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Grow a table of kept and set-aside records from the CSV files that land in a folder."""
+    parsed = parse_export_files(watch_files(spark, csv_folder)).drop("fields")
+    return _start(parsed, "record_text", path, checkpoint, every)
+
+
+def read_loaded(spark: SparkSession, path: str) -> DataFrame:
+    """The plausible listings of :func:`start_loading` so far."""
+    kept = _read(spark, path, _RECORD_SCHEMA, "kept")
+    return kept.select("file_name", "record_no", *EXPORT_SCHEMA.names)
+
+
+def read_not_loaded(spark: SparkSession, path: str) -> DataFrame:
+    """The records and unfit files that :func:`start_loading` has set aside, with their reasons."""
+    return _read(spark, path, _RECORD_SCHEMA, "set_aside").select(*_RECORD_SCHEMA.names, "reason")
+
+
+def _start(
+    parsed: DataFrame, text: str, path: str, checkpoint: str, every: str | None
+) -> StreamingQuery:
+    """Both outcomes go to partitions of one sink, so a batch commits them together or not at all."""
     set_aside = col("reason").isNotNull()
-    screened = screen_exports(lines).withColumns(
+    screened = screen(parsed).withColumns(
         {
-            "line_text": F.when(set_aside, col("line_text")),
+            text: F.when(set_aside, col(text)),
             "outcome": F.when(set_aside, "set_aside").otherwise("kept"),
         }
     )
     return append_to_table(screened, path, checkpoint, every, "outcome")
 
 
-def read_kept(spark: SparkSession, path: str) -> DataFrame:
-    """The plausible listings so far."""
-    return _read(spark, path, "kept").select("line_id", "file_name", *EXPORT_SCHEMA.names)
-
-
-def read_set_aside(spark: SparkSession, path: str) -> DataFrame:
-    """The lines set aside so far, with their reasons."""
-    return _read(spark, path, "set_aside").select(*_LINE_SCHEMA.names, "reason")
-
-
-def _read(spark: SparkSession, path: str, outcome: str) -> DataFrame:
-    schema = StructType([*_LINE_SCHEMA, *EXPORT_SCHEMA])
-    schema = schema.add("reason", "string").add("outcome", "string")
+def _read(spark: SparkSession, path: str, origin: StructType, outcome: str) -> DataFrame:
+    schema = StructType([*origin, *EXPORT_SCHEMA]).add("reason", "string").add("outcome", "string")
     return spark.read.schema(schema).parquet(path).where(col("outcome") == outcome)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from dialworth import presets
 from dialworth.operators import joins, ranking
 from dialworth.session import session_builder
 from tests import odd_tables
@@ -57,6 +58,18 @@ def odd_folder(tmp_path_factory):
     return odd_tables.write_all(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="module")
+def few_trees():
+    """Ensembles of a few trees that learn fast, since each level of each tree is a Spark job."""
+    n_trees = 8
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(presets, "FOREST_TREES", n_trees)
+        for name in ("COMPARISON_BOOSTER", "SMALL_TREE_BOOSTER", "TUNED_BOOSTER"):
+            settings = getattr(presets, name)._replace(n_trees=n_trees, learning_rate=0.9)
+            patch.setattr(presets, name, settings)
+        yield n_trees
+
+
 @pytest.fixture
 def as_if_huge(monkeypatch):
     """Make every size check fail, so that small inputs take the routes meant for large ones."""

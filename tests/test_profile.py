@@ -8,6 +8,8 @@ import pytest
 from dialworth.operators import distributions, frequencies, gaps
 from dialworth.operators.profile import column_reports, profile
 from dialworth.operators.shape import select_by_type, select_features
+from dialworth.queries import profiling
+from dialworth.sources.tables import read_listings
 from tests.comparison import rows
 
 DAY = datetime.date(2026, 1, 1)
@@ -132,3 +134,19 @@ def test_plots_of_an_empty_table_are_empty(table):
     assert rows(distributions.auto_histogram(df, ["x"])) == []
     assert rows(distributions.kernel_density(df, ["x"])) == []
     assert rows(distributions.joint_histogram(df, "x", "y")) == []
+
+
+def test_sketches_of_the_listings_keep_their_error_bounds(spark, medium_folder):
+    listings = read_listings(spark, medium_folder).toPandas()
+    quantiles = profiling.approx_quantiles(spark, medium_folder).collect()
+    assert len({(row.column_name, row.pct) for row in quantiles}) == len(quantiles) == 40
+    for row in quantiles:
+        known = listings[row.column_name].dropna()
+        assert row.n_values == len(known)
+        assert (known < row.quantile_value).mean() <= row.pct / 100 + 0.001
+        assert (known <= row.quantile_value).mean() >= row.pct / 100 - 0.001
+
+    assert rows(profiling.approx_cardinality(spark, medium_folder)) == [
+        (name, listings[name].count(), pytest.approx(listings[name].nunique(), rel=0.05, abs=1))
+        for name in sorted(listings)
+    ]

@@ -12,14 +12,12 @@ from dialworth.queries.exports import PLAUSIBLE_LINES_SQL
 from dialworth.queries.profiling import NUMERIC_PROFILE_SQL
 from dialworth.queries.validation import HOURLY_OUTCOMES_SQL
 from dialworth.schemas import KEY, LABEL, NUMERIC_COLUMNS
-from dialworth.sources.csv_exports import stream_lines
 from dialworth.sources.published import read_published
 from dialworth.sources.tables import read_table, stream_table
 from dialworth.streaming import requests
 from dialworth.streaming.exports import read_kept, read_set_aside, start_cleaning
 from dialworth.streaming.profile import start_profiling
 from tests.comparison import assert_matches_sql, rows, values
-from tests.odd_tables import HEADER, csv_line, watch
 
 
 @pytest.fixture
@@ -53,20 +51,6 @@ def test_exports_are_cleaned_exactly_once(spark, odd_folder, deliver):
     assert {"bad_quoting", "bad_number", "male_weight"} <= set(values(set_aside, "reason"))
 
 
-def test_csv_files_can_be_streamed_directly(spark, tmp_path):
-    (tmp_path / "inbox").mkdir()
-    # The broken lines are made up for the test.
-    lines = [HEADER, csv_line(watch(brand=' "A",\\', price_usd=9)), "", HEADER, '"open']
-    (tmp_path / "inbox" / "export.csv").write_text("\n".join(lines))
-    stream, output = stream_lines(spark, str(tmp_path / "inbox")), str(tmp_path / "output")
-    start_cleaning(stream, output, str(tmp_path / "progress")).awaitTermination()
-    assert rows(read_kept(spark, output).select("brand", "price_usd")) == [(' "A",\\', 9)]
-    assert rows(read_set_aside(spark, output).select("line_text", "reason")) == [
-        ('"open', "bad_quoting"),
-        (HEADER, "bad_number"),
-    ]
-
-
 def test_late_and_repeated_requests_are_counted_once(spark, odd_folder, deliver, tmp_path):
     output = deliver("price_requests", requests.start_counting_outcomes)
     assert "RocksDB" in (tmp_path / "progress" / "offsets" / "0").read_text()

@@ -15,9 +15,28 @@ from dialworth.sources.published import current_version, read_published
 from dialworth.sources.tables import read_listings, read_table
 from tests.comparison import rows
 
-SHORT_SEARCH = study.StudyDesign(
-    search_space=replace(presets.BOOSTER_SEARCH_SPACE, n_trees=range(20, 70)), n_candidates=4
-)
+pytestmark = pytest.mark.usefixtures("few_trees")
+
+
+@pytest.fixture(scope="module")
+def short_search(few_trees):
+    space = replace(presets.BOOSTER_SEARCH_SPACE, n_trees=range(2, 5))
+    return study.StudyDesign(search_space=space, n_candidates=4)
+
+
+@pytest.fixture(scope="module")
+def baseline(spark, medium_folder):
+    """The scores of brand means. The queries of this module share the features made for them."""
+    features = research_features(read_listings(spark, medium_folder)).stored()
+    by_brand = GroupMean("brand", LABEL).fit(features.training).transform(features.rows)
+    make = modelling._features
+
+    def shared(spark, folder):
+        return features if folder == medium_folder else make(spark, folder)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(modelling, "_features", shared)
+        yield split_scores(by_brand, LABEL).first()
 
 
 @pytest.fixture(scope="module")
@@ -35,28 +54,64 @@ def test_candidates_are_repeatable_and_cover_the_space():
         assert 300 <= settings.n_trees <= 999 and 0.03 <= settings.learning_rate <= 0.1
 
 
-def test_the_search_refits_its_best_candidate_and_ignores_test_rows(odd_features):
-    search = study.tune_booster(odd_features, SHORT_SEARCH)
+def test_the_search_refits_its_best_candidate_and_ignores_test_rows(odd_features, short_search):
+    search = study.tune_booster(odd_features, short_search)
+    trees = search.model.stages[-1]
     best, *others = study.search_report(odd_features, search).orderBy("cv_rmse").collect()
-    assert best.is_best and best.n_trees == search.settings.n_trees == len(search.model.tests)
+    assert best.is_best and best.n_trees == search.settings.n_trees == trees.getNumTrees
     assert best.cv_rmse == pytest.approx(sum(best.fold_rmse) / 3) and best.test_rmse > 0
     assert [(row.is_best, row.test_rmse) for row in others] == [(False, None)] * 3
 
     training_only = replace(odd_features, rows=odd_features.training)
-    without_test = study.tune_booster(training_only, SHORT_SEARCH)
-    assert without_test.model.values == search.model.values
+    without_test = study.tune_booster(training_only, short_search).model.stages[-1]
+    assert without_test.toDebugString.splitlines()[1:] == trees.toDebugString.splitlines()[1:]
 
 
-def test_the_price_segment_leaks_the_label(odd_features):
-    leaky, fair = study.segment_leakage(odd_features).orderBy("feature_set").collect()
+def test_the_price_segment_leaks_the_label(spark, odd_folder, odd_features):
+    leaky, fair = sorted(modelling.segment_leakage_check(spark, odd_folder).collect())
     assert leaky.n_features - 3 == fair.n_features == 4 + odd_features.encoder.n_slots
     assert leaky.train_rmse < fair.train_rmse
 
 
-def test_compared_models_beat_brand_means_on_held_out_listings(spark, medium_folder):
-    features = research_features(read_listings(spark, medium_folder))
-    by_brand = GroupMean("brand", LABEL).fit(features.training).transform(features.rows)
-    baseline = split_scores(by_brand, LABEL).first()
+@pytest.mark.parametrize(
+    "query",
+    [
+        modelling.fit_linear_model,
+        modelling.fit_random_forest,
+        modelling.fit_boosted_trees,
+        modelling.fit_histogram_boosting,
+    ],
+)
+def test_a_fitting_query_predicts_both_sides(spark, medium_folder, baseline, query):
+    predicted = query(spark, medium_folder).toPandas()
+    assert list(predicted) == ["listing_id", "split", "log_price", "predicted_log_price"]
+    assert predicted.listing_id.is_unique and len(predicted) == baseline.n_train + baseline.n_test
+    test = predicted[predicted.split == "test"]
+    squared_errors = (test.predicted_log_price - test.log_price) ** 2
+    assert 1 - squared_errors.mean(skipna=False) / test.log_price.var() > baseline.test_r2 - 0.1
+
+
+def test_folds_divide_the_training_side(spark, medium_folder, baseline):
+    folds = rows(modelling.cross_validate_linear(spark, medium_folder))
+    assert [fold[0] for fold in folds] == [0, 1, 2]
+    assert sum(fold[2] for fold in folds) == baseline.n_train
+    assert all(fold[3] < baseline.test_rmse for fold in folds)
+
+
+def test_split_counts_add_up_to_the_leaves(spark, medium_folder, baseline, few_trees):
+    ranking = modelling.feature_split_importance(spark, medium_folder)
+    assert ranking.columns == ["feature_name", "n_splits", "importance_rank", "n_leaves"]
+    names, n_splits, ranks, n_leaves = zip(*rows(ranking, "importance_rank"))
+    assert len(set(names)) == len(names) and ranks == tuple(range(1, len(names) + 1))
+    assert sum(n_splits) == n_leaves[0] - few_trees
+
+
+def test_compared_models_beat_brand_means_on_held_out_listings(
+    spark, medium_folder, baseline, monkeypatch
+):
+    for name in ("COMPARISON_BOOSTER", "SMALL_TREE_BOOSTER"):
+        settings = getattr(presets, name)._replace(n_trees=40, learning_rate=0.5)
+        monkeypatch.setattr(presets, name, settings)
     scores = modelling.compare_models(spark, medium_folder).collect()
     assert {row.model_name for row in scores} == set(study.compared_learners())
     for row in scores:
@@ -66,9 +121,9 @@ def test_compared_models_beat_brand_means_on_held_out_listings(spark, medium_fol
         assert row.test_rmse == pytest.approx(math.sqrt((1 - row.test_r2) * variance))
 
 
-def test_the_error_curve_has_a_row_per_tree(spark, odd_folder):
+def test_the_error_curve_has_a_row_per_tree(spark, odd_folder, few_trees):
     n_trees, train_rmse, *_ = zip(*rows(modelling.boosting_error_curve(spark, odd_folder)))
-    assert list(n_trees) == list(range(1, 201))
+    assert list(n_trees) == list(range(1, few_trees + 1))
     assert list(train_rmse) == sorted(train_rmse, reverse=True)
 
 
@@ -81,9 +136,9 @@ def test_brands_with_too_few_prices_get_no_verdict(spark, small_folder):
         assert (row.fit_status is None) == (row.train_r2 is None or row.test_r2 is None)
 
 
-def test_a_study_publishes_all_its_reports(spark, small_folder, tmp_path):
+def test_a_study_publishes_all_its_reports(spark, small_folder, short_search, tmp_path):
     location = str(tmp_path)
-    study.run_study(read_table(spark, small_folder, "listing_lines"), location, SHORT_SEARCH)
+    study.run_study(read_table(spark, small_folder, "listing_lines"), location, short_search)
     sizes = {
         "profile/summary": 18,
         "outlier_review": 4,
@@ -107,5 +162,6 @@ def test_a_study_publishes_all_its_reports(spark, small_folder, tmp_path):
     assert regression_metrics(unseen, LABEL).first().r2 > 0.5
     ranking = rows(read_published(spark, location, "feature_importance"), "importance_rank")
     assert ranking == sorted(ranking, key=lambda row: (-row[1], row[0]))
-    assert sum(row[1] for row in ranking) == ranking[0][3] - len(model.stages[-1].tests)
+    n_trees = model.stages[-1].stages[-1].getNumTrees
+    assert sum(row[1] for row in ranking) == ranking[0][3] - n_trees
     assert any(name.startswith("brand_") for name, *_ in ranking[:20])
