@@ -33,16 +33,18 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
-def slice_bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges that hold ``SLICE_BYTES`` of text at most, besides their last text."""
+def slice_bounds(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges that hold ``n_bytes`` of text at most, besides their last text."""
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    return pairwise(run_edges(starts // SLICE_BYTES).tolist())
+    return pairwise(run_edges(starts // n_bytes).tolist())
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_slices(
+    batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The batches cut by :func:`slice_bounds` of their column ``text``."""
     for batch in batches:
-        for start, end in slice_bounds(batch["text"]):
+        for start, end in slice_bounds(batch["text"], n_bytes):
             yield batch.slice(start, end - start)
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +11,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from dialworth.functions.columns import col
-from dialworth.llm.batches import Words, text_slices
+from dialworth.llm.batches import Words, as_binary, text_slices
 from dialworth.llm.corpus import text_or_empty
 from dialworth.operators.shape import spread
 from dialworth.session import ship_with_tasks
@@ -22,7 +24,9 @@ ship_with_tasks(__name__)
 TOKEN_ID = np.dtype("<u4")
 REMEMBERED_WORDS = 1_000_000
 
-_ENCODED_AT_ONCE = 256
+_SLICE_BYTES = 16 * 2**20
+_WORDS_AT_ONCE = 256
+_SMALL_LETTER = "[a-zß-öø-ÿ]"
 
 
 def tokenize(
@@ -36,13 +40,16 @@ def tokenize(
     """``doc_id, ids`` for every row; ``ids`` holds little-endian unsigned 32-bit integers.
 
     No special tokens are added but ``end_id``, if given. ``by_word`` encodes each word once and
-    reuses the result, which is many times faster. It gives the same ids for vocabularies that
-    ignore case and white space and keep letters apart from punctuation, such as word-end BPE.
+    reuses the result, which gives the same ids many times faster. It is for byte-level BPE with
+    word ends, which ignores case and white space and keeps letters apart from punctuation.
 
     A null text is empty. Rows with a null or a repeated id are tokenized like any other.
     """
-    # Each Python worker unpickles a broadcast once, so its tasks share the remembered words.
-    state = docs.sparkSession.sparkContext.broadcast((Tokenizer.from_file(tokenizer_path), {}))
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    if by_word and not getattr(tokenizer.model, "end_of_word_suffix", None):
+        raise ValueError(f"{tokenizer_path} has no word ends, so it must encode whole texts")
+    # Each Python worker unpickles a broadcast once, so its tasks can share what they put in it.
+    state = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
     texts = docs.select(col(key).cast("bigint").alias("doc_id"), text_or_empty(text).alias("text"))
     tokens = spread(texts).mapInArrow(
         partial(_tokenize, state, by_word), "doc_id bigint, ids binary"
@@ -51,43 +58,69 @@ def tokenize(
     return tokens.withColumn("ids", F.concat("ids", F.lit(ending)))
 
 
+class WordEncoder:
+    """Encodes texts word by word, and remembers up to ``REMEMBERED_WORDS`` of the results."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        # A run of small letters needs neither normalizing nor splitting, which take most time.
+        self._for_letters = Tokenizer(tokenizer.model)
+        self._for_letters.pre_tokenizer = Sequence(
+            [WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        pieces = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        suffix = tokenizer.model.end_of_word_suffix
+        self._ends_word = np.array([piece.endswith(suffix) for piece in pieces])
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        words = Words.of(texts)
+        parts = Words.of(_plain_forms(words.distinct))
+        return _concatenate(words, _concatenate(parts, self._recall(parts.distinct)))
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        n_known = len(self._words) if len(self._words) <= REMEMBERED_WORDS else 0
+        # Dictionary codes follow first appearance, so known words keep theirs.
+        merged = pa.concat_arrays([self._words[:n_known], words]).dictionary_encode()
+        self._words = merged.dictionary
+        self._ids = pa.concat_arrays([self._ids[:n_known], self._encode(self._words[n_known:])])
+        return self._ids.take(merged.indices[n_known:])
+
+    def _encode(self, words: pa.Array) -> pa.Array:
+        is_letters = np.asarray(pc.match_substring_regex(words, f"^{_SMALL_LETTER}+$"), bool)
+        encoded = [_encode_each(self._tokenizer, words.filter(~is_letters))]
+        for some in batched(np.asarray(words.filter(is_letters)), _WORDS_AT_ONCE):
+            ids = _ids_of(self._for_letters, " ".join(some))
+            encoded.append(as_binary(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)))
+        return pa.concat_arrays(encoded).take(np.argsort(is_letters, kind="stable").argsort())
+
+
 def _tokenize(
     state: Broadcast, by_word: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        tokenizer, remembered = state.value
-        if by_word:
-            ids = _encode_by_word(tokenizer, remembered, batch["text"])
-        else:
-            ids = pa.array(_encode(tokenizer, batch["text"].to_pylist()), pa.binary())
+    for batch in text_slices(batches, _SLICE_BYTES):
+        shared, texts = state.value, batch["text"]
+        if by_word and "encoder" not in shared:
+            shared["encoder"] = WordEncoder(shared["tokenizer"])
+        ids = shared["encoder"](texts) if by_word else _encode_each(shared["tokenizer"], texts)
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> Iterator[bytes]:
-    for start in range(0, len(texts), _ENCODED_AT_ONCE):
-        some = texts[start : start + _ENCODED_AT_ONCE]
-        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-            yield np.array(encoding.ids, TOKEN_ID).tobytes()
+def _ids_of(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoding.ids, TOKEN_ID)
 
 
-def _encode_by_word(tokenizer: Tokenizer, remembered: dict, texts: pa.Array) -> pa.Array:
-    words = Words.of(texts)
-    parts = Words.of(_plain_forms(words.distinct))
-    spellings = parts.distinct.to_numpy(zero_copy_only=False)
-    if len(remembered) > REMEMBERED_WORDS:
-        remembered.clear()
-    new = [spelling for spelling in spellings if spelling not in remembered]
-    remembered.update(zip(new, _encode(tokenizer, new), strict=True))
-    encoded = pa.array([remembered[spelling] for spelling in spellings], pa.binary())
-    return _concatenate(words, _concatenate(parts, encoded))
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    return pa.array([_ids_of(tokenizer, text.as_py()).tobytes() for text in texts], pa.binary())
 
 
 def _plain_forms(words: pa.Array) -> pa.Array:
     """Write "Word," as "word ,", which leaves far fewer spellings to encode."""
-    # Case is left alone next to combining marks, which compose with some lower-case letters only.
-    beyond_latin = pc.match_substring_regex(words, r"[^\x00-\x{FF}]")
-    folded = pc.if_else(beyond_latin, words, pc.utf8_lower(words))
-    return pc.replace_substring_regex(folded, r"([a-zß-öø-ÿ])([!#$%&*,.:;?])", r"\1 \2")
+    # Combining marks compose with some small letters only, and special tokens have a fixed case.
+    keeps_case = pc.match_substring_regex(words, r"<|[^\x00-\x{FF}]")
+    folded = pc.if_else(keeps_case, words, pc.utf8_lower(words))
+    return pc.replace_substring_regex(folded, f"({_SMALL_LETTER})([!#$%&*,.:;?])", r"\1 \2")
 
 
 def _concatenate(words: Words, encoded: pa.Array) -> pa.Array:
