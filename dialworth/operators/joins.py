@@ -12,6 +12,7 @@ from dialworth.sources.scratch import materialize_measured
 BROADCAST_BYTES = 64 * 2**20
 _HOT_KEYS = 1000
 _SALTS = 512
+_STREAM_SALTS = 16
 
 
 def row_bytes(df: DataFrame) -> Column:
@@ -71,12 +72,13 @@ def lookup(
 def _salted_join(df: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A shuffle join in which no key, null included, sends a large share of ``df`` to one task."""
     if df.isStreaming:
-        # A stream cannot be counted in advance; its trigger size bounds each task instead.
-        return df.join(table.hint("merge"), list(keys), how)
-    digest = F.xxhash64(*cols(keys))
-    frequent = df.groupBy(digest.alias("digest")).count().orderBy(F.desc("count"), "digest")
-    hot = [row.digest for row in frequent.take(_HOT_KEYS)]
-    n_salts = F.when(digest.isin(hot), _SALTS).otherwise(1)
+        # A stream cannot be counted in advance, so every key is split, though fewer ways.
+        n_salts = F.lit(_STREAM_SALTS)
+    else:
+        digest = F.xxhash64(*cols(keys))
+        frequent = df.groupBy(digest.alias("digest")).count().orderBy(F.desc("count"), "digest")
+        hot = [row.digest for row in frequent.take(_HOT_KEYS)]
+        n_salts = F.when(digest.isin(hot), _SALTS).otherwise(1)
     # Equal keys only hash alike if they have the same type on both sides.
     copies = table.withColumns({key: col(key).try_cast(df.schema[key].dataType) for key in keys})
     copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
