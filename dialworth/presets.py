@@ -68,7 +68,7 @@ FOREST_TREES = 200
 COMPARISON_BOOSTER = BoosterSettings(n_trees=200, max_depth=6, learning_rate=0.1)
 # Trees grow level by level, so this is the greatest depth that never gives over 31 leaves.
 SMALL_TREE_BOOSTER = BoosterSettings(
-    n_trees=200, max_depth=4, learning_rate=0.1, min_leaf_rows=20, max_bins=255
+    n_trees=200, max_depth=4, learning_rate=0.1, min_leaf_rows=20, max_bins=255, groups_levels=True
 )
 BOOSTER_SEARCH_SPACE = SearchSpace(
     n_trees=range(300, 1000),

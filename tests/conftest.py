@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
     builder = (
         session_builder("dialworth-tests")
         .master("local[*]")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
     )
@@ -58,16 +59,15 @@ def odd_folder(tmp_path_factory):
     return odd_tables.write_all(tmp_path_factory.mktemp("odd"))
 
 
-@pytest.fixture(scope="module")
-def few_trees():
+@pytest.fixture
+def few_trees(monkeypatch):
     """Ensembles of a few trees that learn fast, since each level of each tree is a Spark job."""
     n_trees = 8
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(presets, "FOREST_TREES", n_trees)
-        for name in ("COMPARISON_BOOSTER", "SMALL_TREE_BOOSTER", "TUNED_BOOSTER"):
-            settings = getattr(presets, name)._replace(n_trees=n_trees, learning_rate=0.9)
-            patch.setattr(presets, name, settings)
-        yield n_trees
+    monkeypatch.setattr(presets, "FOREST_TREES", n_trees)
+    for name in ("COMPARISON_BOOSTER", "SMALL_TREE_BOOSTER", "TUNED_BOOSTER"):
+        settings = getattr(presets, name)._replace(n_trees=n_trees, learning_rate=0.9)
+        monkeypatch.setattr(presets, name, settings)
+    return n_trees
 
 
 @pytest.fixture

@@ -15,10 +15,8 @@ from dialworth.sources.published import current_version, read_published
 from dialworth.sources.tables import read_listings, read_table
 from tests.comparison import rows
 
-pytestmark = pytest.mark.usefixtures("few_trees")
 
-
-@pytest.fixture(scope="module")
+@pytest.fixture
 def short_search(few_trees):
     space = replace(presets.BOOSTER_SEARCH_SPACE, n_trees=range(2, 5))
     return study.StudyDesign(search_space=space, n_candidates=4)
@@ -82,7 +80,7 @@ def test_the_price_segment_leaks_the_label(spark, odd_folder, odd_features):
         modelling.fit_histogram_boosting,
     ],
 )
-def test_a_fitting_query_predicts_both_sides(spark, medium_folder, baseline, query):
+def test_a_fitting_query_predicts_both_sides(spark, medium_folder, baseline, few_trees, query):
     predicted = query(spark, medium_folder).toPandas()
     assert list(predicted) == ["listing_id", "split", "log_price", "predicted_log_price"]
     assert predicted.listing_id.is_unique and len(predicted) == baseline.n_train + baseline.n_test
@@ -106,12 +104,7 @@ def test_split_counts_add_up_to_the_leaves(spark, medium_folder, baseline, few_t
     assert sum(n_splits) == n_leaves[0] - few_trees
 
 
-def test_compared_models_beat_brand_means_on_held_out_listings(
-    spark, medium_folder, baseline, monkeypatch
-):
-    for name in ("COMPARISON_BOOSTER", "SMALL_TREE_BOOSTER"):
-        settings = getattr(presets, name)._replace(n_trees=40, learning_rate=0.5)
-        monkeypatch.setattr(presets, name, settings)
+def test_compared_models_beat_brand_means_on_held_out_listings(spark, medium_folder, baseline):
     scores = modelling.compare_models(spark, medium_folder).collect()
     assert {row.model_name for row in scores} == set(study.compared_learners())
     for row in scores:
@@ -121,9 +114,9 @@ def test_compared_models_beat_brand_means_on_held_out_listings(
         assert row.test_rmse == pytest.approx(math.sqrt((1 - row.test_r2) * variance))
 
 
-def test_the_error_curve_has_a_row_per_tree(spark, odd_folder, few_trees):
+def test_the_error_curve_has_a_row_per_tree(spark, odd_folder):
     n_trees, train_rmse, *_ = zip(*rows(modelling.boosting_error_curve(spark, odd_folder)))
-    assert list(n_trees) == list(range(1, few_trees + 1))
+    assert list(n_trees) == list(range(1, 201))
     assert list(train_rmse) == sorted(train_rmse, reverse=True)
 
 
