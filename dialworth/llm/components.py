@@ -26,8 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that points to a smaller one has no other edge."""
     ends = edges.selectExpr("stack(2, node, 1, root, 0) AS (node, points)")
-    degrees = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("points").alias("points"))
-    return degrees.where("points = 1 AND degree > 1").count() == 0
+    degrees = ends.groupBy("node").agg(F.count("*").alias("n"), F.max("points").alias("points"))
+    return degrees.where("points = 1 AND n > 1").count() == 0
 
 
 def _lowest_neighbors(edges: DataFrame, name: str) -> LookupTable:

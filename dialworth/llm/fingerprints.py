@@ -57,7 +57,8 @@ def likeness(first: Column, second: Column) -> Column:
 
 def to_hex(lanes: Column) -> Column:
     """A fingerprint as text: four lower-case hexadecimal digits per lane."""
-    digits = F.transform(lanes, lambda lane: F.right(F.hex(lane + 4 * _HALF), F.lit(LANE_BITS // 4)))
+    n_digits = F.lit(LANE_BITS // 4)
+    digits = F.transform(lanes, lambda lane: F.right(F.hex(lane + 4 * _HALF), n_digits))
     return F.lower(F.array_join(digits, ""))
 
 

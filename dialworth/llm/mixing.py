@@ -71,9 +71,10 @@ def source_targets(
     level, n_full = 0.0, None
     while True:
         is_full = ceiling <= F.col("weight") * level
+        unplaced = F.col("source_size") * share - F.when(is_full, ceiling).otherwise(0)
         state = sources.agg(
             F.count_if(is_full).alias("n_full"),
-            F.sum(F.col("source_size") * share - F.when(is_full, ceiling).otherwise(0)).alias("left"),
+            F.sum(unplaced).alias("left"),
             F.sum(F.when(~is_full, F.col("weight"))).alias("weight"),
         ).first()
         if state.n_full == n_full or not state.weight:
@@ -153,6 +154,10 @@ class Stake:
     size: int
     copies: float
 
+    @property
+    def place(self) -> tuple[str | None, int]:
+        return self.source, self.node
+
     @property
     def is_whole(self) -> bool:
         return self.copies.is_integer()
@@ -188,7 +193,7 @@ def _round_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if stake.is_whole:
                 done.append(stake)
                 continue
-            if held and not held.is_whole and (held.source, held.node) == (stake.source, stake.node):
+            if held and not held.is_whole and held.place == stake.place:
                 pivot(held, stake, draw)
                 if stake.is_whole:
                     held, stake = stake, held

@@ -47,7 +47,8 @@ class CharacterClass:
 SHAPES = (
     Shape(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]+""",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"""[A-Za-z0-9+/_.=-]+""",
         r"""^[^:=]*[:=]\x20*+["']?+.{6}""",
     ),
     Shape("access", r"AKIA[A-Z0-9]{16,}"),

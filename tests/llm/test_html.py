@@ -14,7 +14,7 @@ from dialworth.llm.html.tree import Node, parse_page
 from tests.comparison import plan, rows
 from tests.llm.corpora import read_rows
 
-SENTENCES = [f"Sentence {n} of the story goes on for a while, as stories do. " * 3 for n in range(4)]
+SENTENCES = [f"Sentence {n} of the story goes on for a while, as tales do. " * 3 for n in range(4)]
 STORY = [sentence.strip() for sentence in SENTENCES]
 PARAGRAPHS = [f"<p>{sentence}</p>" for sentence in SENTENCES]
 BODY, FIRST_HALF, SECOND_HALF = map("".join, (PARAGRAPHS, PARAGRAPHS[:2], PARAGRAPHS[2:]))
@@ -29,7 +29,7 @@ LAYOUTS = {
     "bare divisions": f"<div>{LINKS}</div><div><div>{TITLE}{BODY}</div><div>{LINKS}</div></div>"
     '<div>All rights reserved. <a href="/">Imprint</a></div>',
     "table": f"<table><tr><td>{LINKS}<td>{TITLE}{BODY}<tr><td>Small print</table>",
-    "long comments": f'<div class="post">{TITLE}{BODY}</div><div id="userComments">{RANT * 5}</div>',
+    "long comments": f'<div class="post">{TITLE}{BODY}</div><div id="allComments">{RANT * 5}</div>',
     "comments as articles": f"<article>{TITLE}{BODY}<section><article>{RANT * 2}</article>"
     "</section></article>",
     "unnamed comments": f"<div>{TITLE}{BODY}</div><div>{REMARK * 12}</div><div>{LINKS}</div>",

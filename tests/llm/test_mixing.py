@@ -56,8 +56,8 @@ def test_a_tree_of_several_levels_meets_the_targets_repeatably(table, monkeypatc
 
 
 def test_odd_rows_are_mixed_and_keep_their_columns(table):
-    records = [(1, "a b c", "x"), (1, "a b c", "x"), (2, None, "x"), (3, " ", "y"), (None, "z", "z")]
-    records += [(4, "w " * 100_000, "Z"), (5, "d\te", None)]
+    records = [(1, "a b c", "x"), (1, "a b c", "x"), (2, None, "x"), (3, " ", "y")]
+    records += [(None, "z", "z"), (4, "w " * 100_000, "Z"), (5, "d\te", None)]
     docs = with_clashing_columns(table(DOCS, records))
     plan = queries.mix_plan(docs)
     expected = [(1, 3, 3), (2, 0, 0), (3, 0, 0), (4, 100_000, 1), (5, 2, 3)]

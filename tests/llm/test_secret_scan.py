@@ -15,8 +15,9 @@ from tests.comparison import plan, rows, values
 from tests.llm.corpora import TEXTS, read_rows, with_clashing_columns
 
 RANDOM_KEY = "q7Zp2Lx9Vb4Nw8Kd3Hs6Tj1Rm5Yc"
+ASSIGNMENT = r"(?ai)(?:password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([\w+/.=-]+)"
 SHAPES_BY_HAND = {
-    "assign": (r"(?ai)(?:password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([\w+/.=-]+)", 6),
+    "assign": (ASSIGNMENT, 6),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
     "hex": (r"([0-9a-f]+)", 24),
 }

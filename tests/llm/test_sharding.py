@@ -64,6 +64,6 @@ def test_the_query_places_every_document_without_python(spark, medium_folder):
     placed = layout.collect()
     assert_balanced_and_gapless(placed, 16)
     texts = {doc["doc_id"]: doc["text"].encode() for doc in read_rows(medium_folder, "documents")}
-    expected = [(doc_id, len(text) + 1, zlib.crc32(text), "bytes") for doc_id, text in texts.items()]
+    expected = [(key, len(text) + 1, zlib.crc32(text), "bytes") for key, text in texts.items()]
     assert sorted(row[:4] for row in placed) == sorted(expected)
     assert len({(row.text_crc32, row.shard) for row in placed}) == len(set(texts.values()))
