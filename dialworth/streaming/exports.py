@@ -61,7 +61,7 @@ def read_not_loaded(spark: SparkSession, path: str) -> DataFrame:
 def _start(
     parsed: DataFrame, text: str, path: str, checkpoint: str, every: str | None
 ) -> StreamingQuery:
-    """Both outcomes go to partitions of one sink, so a batch commits them together or not at all."""
+    """Both outcomes go to partitions of one sink, so that a batch commits them together."""
     set_aside = col("reason").isNotNull()
     screened = screen(parsed).withColumns(
         {
