@@ -7,6 +7,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import SparkSession
 
 from dialworth.session import ship_with_tasks
 
@@ -14,6 +16,17 @@ ship_with_tasks(__name__)
 
 SLICE_BYTES = 4 * 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python ``SLICE_BYTES`` at a time, unless the session has set a size itself.
+
+    A task holds several copies of each batch outside the heap, and texts fill any batch.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, followed by where the last one ends."""
@@ -33,19 +46,25 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
-def slice_bounds(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges that hold ``n_bytes`` of text at most, besides their last text."""
+def slice_bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Row ranges that hold ``SLICE_BYTES`` of text at most, besides their last text."""
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    return pairwise(run_edges(starts // n_bytes).tolist())
+    return pairwise(run_edges(starts // SLICE_BYTES).tolist())
 
 
-def text_slices(
-    batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES
-) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches cut by :func:`slice_bounds` of their column ``text``."""
     for batch in batches:
-        for start, end in slice_bounds(batch["text"], n_bytes):
+        for start, end in slice_bounds(batch["text"]):
             yield batch.slice(start, end - start)
+    # The worker outlives the task, and Arrow would keep for it all that the task has freed.
+    pa.default_memory_pool().release_unused()
+
+
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(words))
 
 
 def as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialworth.llm.batches import text_slices
+from dialworth.llm.batches import prefer_small_batches, text_slices
 from dialworth.llm.components import connected_components
 from dialworth.llm.corpus import identified, one_row_per_id, text_or_empty, without
 from dialworth.llm.jaccard.blocks import plan_blocks
@@ -48,6 +48,7 @@ def jaccard_components(
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need at least one word, and the threshold must lie in (0, 1]")
+    prefer_small_batches(docs.sparkSession)
     least = Fraction(threshold).limit_denominator(10**6)
     texts = identified(docs, key, text=text_or_empty(text))
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from dialworth.llm.batches import Words, as_binary, offsets_of, ranges
+from dialworth.llm.batches import Words, as_binary, hash_words, offsets_of, ranges
 from dialworth.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -27,13 +27,10 @@ class ShingleSets:
     def of(cls, texts: pa.Array, width: int) -> "ShingleSets":
         """Shingles of ``width`` words, with A-Z in lower case. Fewer words make one shingle."""
         words = Words.of(pc.ascii_lower(texts))
-        spellings = words.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
-
         # Zeros fill short texts up to one shingle, so that no shingle reaches into the next text.
         lengths = np.where(words.counts > 0, np.maximum(words.counts, width), 0)
         gaps = np.repeat(words.offsets[1:], lengths - words.counts)
-        stream = np.insert(word_hashes[words.codes], gaps, 0)
+        stream = np.insert(hash_words(words.distinct)[words.codes], gaps, 0)
         n_windows = np.maximum(lengths - width + 1, 0)
         hashes = _window_hashes(stream, width)[ranges(offsets_of(lengths)[:-1], n_windows)]
         return cls._distinct(hashes, offsets_of(n_windows))

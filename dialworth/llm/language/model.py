@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialworth.functions.columns import col
-from dialworth.llm.batches import Words, slice_bounds, text_slices
+from dialworth.llm.batches import Words, prefer_small_batches, slice_bounds, text_slices
 from dialworth.llm.corpus import spare_name, text_or_empty, uniform
 from dialworth.llm.language.lattice import PieceTrie, lattices, letter_runs, log_likelihoods
 from dialworth.session import ship_with_tasks
@@ -67,6 +67,7 @@ class LanguageModel:
         return docs.withColumn(name, self._verdict(docs, text)).where(accepted).drop(name)
 
     def _verdict(self, docs: DataFrame, text: str) -> Column:
+        prefer_small_batches(docs.sparkSession)
         model = self._broadcast(docs)
 
         def judge(texts: pa.Array) -> pa.Array:
@@ -95,6 +96,7 @@ def fit_language_model(
 
     Rows with a null text or label teach nothing. Without any others the model knows no language.
     """
+    prefer_small_batches(docs.sparkSession)
     labelled = docs.select(
         col(text).cast("string").alias("text"), col(label).cast("string").alias("label")
     ).dropna()

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from dialworth.functions.columns import col
-from dialworth.llm.batches import Words, as_binary, text_slices
+from dialworth.llm.batches import Words, as_binary, hash_words, prefer_small_batches, text_slices
 from dialworth.llm.corpus import text_or_empty
 from dialworth.operators.shape import spread
 from dialworth.session import ship_with_tasks
@@ -24,7 +24,6 @@ ship_with_tasks(__name__)
 TOKEN_ID = np.dtype("<u4")
 REMEMBERED_WORDS = 1_000_000
 
-_SLICE_BYTES = 16 * 2**20
 _WORDS_AT_ONCE = 256
 _SMALL_LETTER = "[a-zß-öø-ÿ]"
 
@@ -48,6 +47,7 @@ def tokenize(
     tokenizer = Tokenizer.from_file(tokenizer_path)
     if by_word and not getattr(tokenizer.model, "end_of_word_suffix", None):
         raise ValueError(f"{tokenizer_path} has no word ends, so it must encode whole texts")
+    prefer_small_batches(docs.sparkSession)
     # Each Python worker unpickles a broadcast once, so its tasks can share what they put in it.
     state = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
     texts = docs.select(col(key).cast("bigint").alias("doc_id"), text_or_empty(text).alias("text"))
@@ -71,20 +71,35 @@ class WordEncoder:
         pieces = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
         suffix = tokenizer.model.end_of_word_suffix
         self._ends_word = np.array([piece.endswith(suffix) for piece in pieces])
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._forget()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
         parts = Words.of(_plain_forms(words.distinct))
         return _concatenate(words, _concatenate(parts, self._recall(parts.distinct)))
 
+    def _forget(self) -> None:
+        """Know only the empty word. ``_hashes`` ascend, and ``_places`` lead to their words."""
+        self._words, self._ids = pa.array([""]), pa.array([b""])
+        self._hashes, self._places = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+
     def _recall(self, words: pa.Array) -> pa.Array:
-        n_known = len(self._words) if len(self._words) <= REMEMBERED_WORDS else 0
-        # Dictionary codes follow first appearance, so known words keep theirs.
-        merged = pa.concat_arrays([self._words[:n_known], words]).dictionary_encode()
-        self._words = merged.dictionary
-        self._ids = pa.concat_arrays([self._ids[:n_known], self._encode(self._words[n_known:])])
-        return self._ids.take(merged.indices[n_known:])
+        if len(self._words) > REMEMBERED_WORDS:
+            self._forget()
+        hashes = hash_words(words)
+        order = np.argsort(hashes)
+        spots = np.searchsorted(self._hashes, hashes[order], side="right")
+        places = np.empty(len(words), np.int32)
+        places[order] = self._places[spots - 1]
+
+        is_new = np.asarray(pc.not_equal(self._words.take(places), words), bool)[order]
+        new = order[is_new]
+        places[new] = len(self._words) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._encode(words.take(new))])
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._hashes = np.insert(self._hashes, spots[is_new], hashes[new])
+        self._places = np.insert(self._places, spots[is_new], places[new])
+        return self._ids.take(places)
 
     def _encode(self, words: pa.Array) -> pa.Array:
         is_letters = np.asarray(pc.match_substring_regex(words, f"^{_SMALL_LETTER}+$"), bool)
@@ -98,7 +113,7 @@ class WordEncoder:
 def _tokenize(
     state: Broadcast, by_word: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, _SLICE_BYTES):
+    for batch in text_slices(batches):
         shared, texts = state.value, batch["text"]
         if by_word and "encoder" not in shared:
             shared["encoder"] = WordEncoder(shared["tokenizer"])
