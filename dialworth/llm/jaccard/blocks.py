@@ -7,7 +7,7 @@ blocks of its own, however many documents it has.
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialworth.operators.joins import LookupTable, lookup
@@ -19,18 +19,18 @@ _SET_WEIGHT = 256
 
 
 def plan_blocks(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
-    """``doc_id, neighborhood, block, meets`` for the sets that share a prefix shingle.
+    """``doc_id, copies, neighborhood, block, meets`` for the sets that share a prefix shingle.
 
     ``meets`` lists the set's own block and every other that may hold a partner. Two linked sets
     always list each other's block.
     """
     members = _deal(prefixes)
-    postings = members.select("doc_id", "n_shingles", "block", F.explode("ranks").alias("rank"))
+    postings = members.withColumn("rank", F.explode("ranks"))
     holders = postings.groupBy("rank", F.col("block").alias("other")).agg(
         F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")
     )
-    in_several = holders.groupBy("rank").count().where("count > 1")
-    holders = LookupTable.stored(holders.join(in_several, "rank", "left_semi"))
+    n_blocks = F.count("*").over(Window.partitionBy("rank"))
+    holders = LookupTable.stored(holders.withColumn("n_blocks", n_blocks).where("n_blocks > 1"))
 
     def reaches(small: str, large: str) -> Column:
         return F.col(small) * threshold.denominator >= F.col(large) * threshold.numerator
@@ -39,13 +39,10 @@ def plan_blocks(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
         lookup(postings, holders, ["rank"], "inner")
         .where("other <> block")
         .where(reaches("n_shingles", "smallest") & reaches("largest", "n_shingles"))
-        .groupBy("doc_id")
-        .agg(F.collect_set("other").alias("others"))
-    )
-    meets = F.array_append(F.coalesce("others", F.array().cast("array<bigint>")), F.col("block"))
-    return members.join(visits, "doc_id", "left").select(
-        "doc_id", "neighborhood", "block", meets.alias("meets")
     )
+    member = ["doc_id", "copies", "neighborhood", "block"]
+    both = visits.select(*member, "other").union(members.select(*member, "block"))
+    return both.groupBy(member).agg(F.collect_set("other").alias("meets"))
 
 
 def _deal(prefixes: DataFrame) -> DataFrame:
@@ -56,7 +53,7 @@ def _deal(prefixes: DataFrame) -> DataFrame:
     weight = F.sum(F.col("n_shingles") + _SET_WEIGHT)
     members, total_weight = materialize_measured(
         lookup(prefixes, shared, ["rank"], "inner")
-        .groupBy("doc_id", "n_shingles")
+        .groupBy("doc_id", "n_shingles", "copies")
         .agg(F.min("first_holder").alias("neighborhood"), F.collect_set("rank").alias("ranks")),
         weight,
     )

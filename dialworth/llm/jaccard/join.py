@@ -54,19 +54,18 @@ def jaccard_components(
 
     summary = ScratchTable(summarize_sets(texts, shingle_words))
     members = ScratchTable(_with_representatives(summary.rows)).rows
-    sets = members.where("doc_id = representative AND n_shingles > 0")
+    sets = members.where("doc_id = representative AND n_shingles > 0").drop("representative")
     prefixes = ScratchTable(shared_prefixes(texts, summary.rows, sets, shingle_words, least))
-    plan = plan_blocks(prefixes.rows, least).join(sets.select("doc_id", "copies"), "doc_id")
-    plan = ScratchTable(plan)
+    plan = ScratchTable(plan_blocks(prefixes.rows, least))
     links = ScratchTable(_traverse_blocks(texts, plan.rows, shingle_words, least))
     for table in (summary, prefixes, plan):
         table.discard()
 
     roots = connected_components(links.rows.select("doc_id", "root"))
     outcomes = LookupTable.stored(
-        links.rows.groupBy(F.col("doc_id").alias("representative"))
-        .agg(F.sum("n_links").alias("n_links"))
-        .join(roots.withColumnRenamed("node", "representative"), "representative", "left")
+        links.rows.unionByName(roots.withColumnRenamed("node", "doc_id"), allowMissingColumns=True)
+        .groupBy(F.col("doc_id").alias("representative"))
+        .agg(F.sum("n_links").alias("n_links"), F.min("root").alias("root"))
     )
     links.discard()
     return lookup(members, outcomes, ["representative"], defaults={"n_links": 0}).select(

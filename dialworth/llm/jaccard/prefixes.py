@@ -35,6 +35,7 @@ _MAX_FREQUENT = 2**20
 _REPEATS_WORTH_REPORTING = 4
 # A shingle's rank is one integer: 8 bits for its frequency, 23 for its bucket, 32 for its tag.
 _LEVEL_SHIFT, _BUCKET_SHIFT, _TOP_LEVEL, _MAX_BUCKETS = 55, 32, 255, 2**23
+_SIZES = np.dtype([("n_shingles", np.int64), ("copies", np.int64)])
 
 
 def summarize_sets(texts: DataFrame, width: int) -> DataFrame:
@@ -52,9 +53,9 @@ def summarize_sets(texts: DataFrame, width: int) -> DataFrame:
 def shared_prefixes(
     texts: DataFrame, summary: DataFrame, sets: DataFrame, width: int, threshold: Fraction
 ) -> DataFrame:
-    """``doc_id, n_shingles, rank`` for the prefix shingles of ``sets`` that other texts hold too.
+    """Each row of ``sets`` with the ``rank`` of each prefix shingle that other texts hold too.
 
-    ``summary`` describes all ``texts``; ``sets`` has ``doc_id, n_shingles`` of those wanted.
+    ``summary`` describes all ``texts``; ``sets`` has ``doc_id, n_shingles, copies`` of some.
     """
     n_postings = summary.agg(F.sum("n_shingles")).first()[0] or 0
     n_buckets = min(n_postings // POSTINGS_PER_BUCKET + 1, _MAX_BUCKETS)
@@ -63,13 +64,13 @@ def shared_prefixes(
     packed = "bucket bigint, owners binary, values binary"
     postings = texts.mapInArrow(partial(_post, width, frequent, n_buckets), packed)
     ranks = postings.groupBy("bucket").applyInArrow(lambda rows: _rank(rows, n_buckets), packed)
-    sizes = sets.select("doc_id", "n_shingles").mapInArrow(partial(_post_sizes, n_buckets), packed)
+    sizes = sets.mapInArrow(partial(_post_sizes, n_buckets), packed)
     return (
         ranks.groupBy("bucket")
         .cogroup(sizes.groupBy("bucket"))
         .applyInArrow(
             lambda ranks, sizes: _cut_prefixes(ranks, sizes, threshold),
-            "doc_id bigint, n_shingles bigint, rank bigint",
+            "doc_id bigint, n_shingles bigint, copies bigint, rank bigint",
         )
     )
 
@@ -126,7 +127,7 @@ def _post(
         sets = ShingleSets.of(batch["text"], width)
         owners = np.repeat(batch["doc_id"].to_numpy(), sets.sizes)
         buckets = (sets.hashes >> np.uint64(32)).astype(np.uint32) % np.uint32(n_buckets)
-        tags = np.maximum(sets.hashes.astype(np.uint32), ~sets.hashes.astype(np.uint32))
+        tags = sets.hashes.astype(np.uint32) | np.uint32(_MAX_FREQUENT)
         ranks = pc.index_in(sets.hashes, value_set=ranked).fill_null(-1).to_numpy()
         known = np.flatnonzero(ranks >= 0)
         tags[known] = ranks[known]
@@ -137,7 +138,8 @@ def _post(
 def _post_sizes(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch["doc_id"].to_numpy()
-        yield _pack(_bucket_of_document(ids, n_buckets), ids, batch["n_shingles"].to_numpy())
+        sizes = np.rec.fromarrays([batch[name] for name in _SIZES.names], _SIZES)
+        yield _pack(_bucket_of_document(ids, n_buckets), ids, sizes)
 
 
 def _rank(postings: pa.Table, n_buckets: int) -> pa.Table:
@@ -159,16 +161,17 @@ def _rank(postings: pa.Table, n_buckets: int) -> pa.Table:
 
 def _cut_prefixes(shared: pa.Table, sets: pa.Table, threshold: Fraction) -> pa.Table:
     """Fill the room that a set's own shingles leave in its prefix with its rarest shared ones."""
-    ids, sizes = from_binary(sets["owners"], np.int64), from_binary(sets["values"], np.int64)
+    ids, sizes = from_binary(sets["owners"], np.int64), from_binary(sets["values"], _SIZES)
     holders = pc.index_in(from_binary(shared["owners"], np.int64), value_set=pa.array(ids))
     ranks = from_binary(shared["values"], np.int64)[np.asarray(holders.is_valid())]
     holders = holders.drop_null().to_numpy()
 
-    least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
+    least_overlap = -(-sizes["n_shingles"] * threshold.numerator // threshold.denominator)
     room = np.maximum(np.bincount(holders, minlength=len(ids)) - least_overlap + 1, 0)
     needed = room[holders] > 0
     holders, ranks = holders[needed], ranks[needed]
     order = np.lexsort([ranks, holders])
     chosen = order[ranges(np.searchsorted(holders[order], np.arange(len(ids))), room)]
     holders = holders[chosen]
-    return pa.table({"doc_id": ids[holders], "n_shingles": sizes[holders], "rank": ranks[chosen]})
+    described = {name: sizes[name][holders] for name in _SIZES.names}
+    return pa.table({"doc_id": ids[holders], **described, "rank": ranks[chosen]})
