@@ -1,0 +1,82 @@
+"""Making MLlib's booster start from the mean label.
+
+MLlib fits its first tree to the label without the learning rate, and has no setting for a base
+value. Later trees cannot undo that tree's overfitting: on a few thousand listings it adds over a
+quarter to the test error.
+
+So the booster gets one tree more, and the first is kept busy. For each level of depth, a group of
+*decoy* rows with an extreme label is added, marked in features that are 0 for all real rows. The
+first tree splits off one group per level, which leaves the real rows together in one leaf with
+their mean. From then on the decoys have no residual, and next to no weight.
+
+Half of each group lies at the low end of every real feature and half at the high end, so only a
+mark can split it off, and no real row can ever reach its leaf.
+"""
+
+import math
+from dataclasses import dataclass
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from dialworth.features.stage import FittedStage
+
+WEIGHT = "weight"
+
+# A sample misses all copies of a mark, or all decoys of a kind, with at most this chance.
+_RISK = 1e-9
+# A decoy weighs about 2 to the minus this of all rows together, so that sums of weights stay exact.
+_LIGHTNESS = 46
+_FAR = 1e30
+
+
+@dataclass(eq=False)
+class DecoyMarks(FittedStage):
+    """Appends ``n_copies`` of a row's decoy group to ``features``, which is 0 for a real row."""
+
+    n_groups: int
+    n_copies: int
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self._marked(dataset, F.lit(0))
+
+    def with_decoys(self, vectors: DataFrame, rows_per_end: int, min_gain: float) -> DataFrame:
+        """``label, features, weight`` of the given rows and the decoys, all marked.
+
+        Features must be measures and indicators. ``min_gain`` is the gain per row that the booster
+        asks of a split.
+        """
+        n_rows, variance = vectors.agg(F.count("*"), F.var_pop("label")).first()
+        layout = vectors.schema["features"].metadata["ml_attr"]
+        n_measures = len(layout["attrs"].get("numeric", []))
+        group, end = F.expr("id DIV 2") % self.n_groups + 1, F.col("id") % 2.0
+        features = F.concat(
+            F.array_repeat((2 * end - 1) * _FAR, n_measures),
+            F.array_repeat(end, layout["num_attrs"] - n_measures),
+        )
+        # Each group adds more squared error than all lower ones and the real rows together.
+        label = math.sqrt(max(variance, min_gain, 1) * 2**_LIGHTNESS) * F.pow(4, group)
+        n_decoys = 2 * self.n_groups * rows_per_end
+        decoys = vectors.sparkSession.range(n_decoys, numPartitions=1).select(
+            label,
+            array_to_vector(features),
+            F.lit(2.0 ** (n_rows.bit_length() - _LIGHTNESS)),
+            group,
+        )
+        real = vectors.selectExpr("label", "features", f"1.0D AS {WEIGHT}", "0L AS decoy_group")
+        return self._marked(real.union(decoys), F.col("decoy_group")).drop("decoy_group")
+
+    def _marked(self, dataset: DataFrame, group: Column) -> DataFrame:
+        categorical = {"ml_attr": {"type": "nominal", "num_vals": self.n_groups + 1}}
+        names = [f"_mark_{copy}" for copy in range(self.n_copies)]
+        marks = [group.cast("double").alias(name, metadata=categorical) for name in names]
+        parts = dataset.withColumnRenamed("features", "_unmarked").select("*", *marks)
+        assembler = VectorAssembler(inputCols=["_unmarked", *names], outputCol="features")
+        return assembler.transform(parts).drop("_unmarked", *names)
+
+
+def copies_to_survive(sample: float) -> int:
+    """How many copies of a row or feature a sample of this share is all but sure to meet."""
+    return 1 if sample >= 1 else math.ceil(math.log(_RISK, 1 - sample))

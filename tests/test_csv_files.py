@@ -127,7 +127,7 @@ def test_an_undeclared_text_column_is_found_used_and_saved(spark, odd_folder, tm
     ]
     files = {"a.csv": "\n".join([f"{HEADER},Cond. `A`,Year,Empty,brand,", *lines])}
     inbox, location = land(tmp_path / "inbox", files), str(tmp_path / "model")
-    learner = BoostedTrees(KEY, LABEL, BoosterSettings(n_trees=2, max_depth=2))
+    learner = BoostedTrees(KEY, LABEL, BoosterSettings(1, max_depth=1, learning_rate=1))
     train_on_found_features(spark, inbox, location, learner)
 
     model = load_price_model(spark, location)

@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 
 from dialworth import presets
 from dialworth.learners.baseline import GroupMean
+from dialworth.learners.ensembles import count_trees
 from dialworth.operators.metrics import regression_metrics, split_scores
 from dialworth.plans import study
 from dialworth.plans.preparation import research_features, research_table
@@ -56,7 +57,7 @@ def test_the_search_refits_its_best_candidate_and_ignores_test_rows(odd_features
     search = study.tune_booster(odd_features, short_search)
     trees = search.model.stages[-1]
     best, *others = study.search_report(odd_features, search).orderBy("cv_rmse").collect()
-    assert best.is_best and best.n_trees == search.settings.n_trees == trees.getNumTrees
+    assert best.is_best and best.n_trees == search.settings.n_trees == count_trees(search.model)
     assert best.cv_rmse == pytest.approx(sum(best.fold_rmse) / 3) and best.test_rmse > 0
     assert [(row.is_best, row.test_rmse) for row in others] == [(False, None)] * 3
 
@@ -155,6 +156,6 @@ def test_a_study_publishes_all_its_reports(spark, small_folder, short_search, tm
     assert regression_metrics(unseen, LABEL).first().r2 > 0.5
     ranking = rows(read_published(spark, location, "feature_importance"), "importance_rank")
     assert ranking == sorted(ranking, key=lambda row: (-row[1], row[0]))
-    n_trees = model.stages[-1].stages[-1].getNumTrees
+    n_trees = count_trees(model.stages[-1])
     assert sum(row[1] for row in ranking) == ranking[0][3] - n_trees
     assert any(name.startswith("brand_") for name, *_ in ranking[:20])
