@@ -17,9 +17,8 @@ from dialworth.sources.tables import read_listings, read_table
 from tests.comparison import rows
 
 
-@pytest.fixture
-def short_search(few_trees):
-    space = replace(presets.BOOSTER_SEARCH_SPACE, n_trees=range(2, 5))
+def short_search(n_trees: range) -> study.StudyDesign:
+    space = replace(presets.BOOSTER_SEARCH_SPACE, n_trees=n_trees)
     return study.StudyDesign(search_space=space, n_candidates=4)
 
 
@@ -53,8 +52,9 @@ def test_candidates_are_repeatable_and_cover_the_space():
         assert 300 <= settings.n_trees <= 999 and 0.03 <= settings.learning_rate <= 0.1
 
 
-def test_the_search_refits_its_best_candidate_and_ignores_test_rows(odd_features, short_search):
-    search = study.tune_booster(odd_features, short_search)
+def test_the_search_refits_its_best_candidate_and_ignores_test_rows(odd_features):
+    design = short_search(range(2, 5))
+    search = study.tune_booster(odd_features, design)
     trees = search.model.stages[-1]
     best, *others = study.search_report(odd_features, search).orderBy("cv_rmse").collect()
     assert best.is_best and best.n_trees == search.settings.n_trees == count_trees(search.model)
@@ -62,7 +62,7 @@ def test_the_search_refits_its_best_candidate_and_ignores_test_rows(odd_features
     assert [(row.is_best, row.test_rmse) for row in others] == [(False, None)] * 3
 
     training_only = replace(odd_features, rows=odd_features.training)
-    without_test = study.tune_booster(training_only, short_search).model.stages[-1]
+    without_test = study.tune_booster(training_only, design).model.stages[-1]
     assert without_test.toDebugString.splitlines()[1:] == trees.toDebugString.splitlines()[1:]
 
 
@@ -130,9 +130,9 @@ def test_brands_with_too_few_prices_get_no_verdict(spark, small_folder):
         assert (row.fit_status is None) == (row.train_r2 is None or row.test_r2 is None)
 
 
-def test_a_study_publishes_all_its_reports(spark, small_folder, short_search, tmp_path):
-    location = str(tmp_path)
-    study.run_study(read_table(spark, small_folder, "listing_lines"), location, short_search)
+def test_a_study_publishes_all_its_reports(spark, small_folder, few_trees, tmp_path):
+    location, design = str(tmp_path), short_search(range(20, 70))
+    study.run_study(read_table(spark, small_folder, "listing_lines"), location, design)
     sizes = {
         "profile/summary": 18,
         "outlier_review": 4,
