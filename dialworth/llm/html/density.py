@@ -112,8 +112,13 @@ class _ScoredPage:
         best = max(self._nodes, key=rank)
         titles = (node for node in self._nodes if node.tag == "h1" and self._density[node.index])
         titled = max(map(self._container, titles), key=rank, default=best)
-        comes_close = self._sums[titled.index] >= MIN_SHARE_OF_BEST * self._sums[best.index]
-        return titled if comes_close and not titled.index <= best.index < titled.end else best
+        if titled.index <= best.index < titled.end:
+            return best
+        needed = MIN_SHARE_OF_BEST * self._sums[best.index]
+        if self._build(best)[1] not in (*PASSAGES, TEXT):
+            # A row of boxes, such as comments, can outweigh any article by their mere number.
+            needed = min(needed, 2 * max(self._sums[best.index + 1 : best.end]))
+        return titled if self._sums[titled.index] >= needed else best
 
     def _path_to_body(self, node: Node) -> Iterator[Node]:
         yield node

@@ -32,7 +32,7 @@ LAYOUTS = {
     "long comments": f'<div class="post">{TITLE}{BODY}</div><div id="allComments">{RANT * 5}</div>',
     "comments as articles": f"<article>{TITLE}{BODY}<section><article>{RANT * 2}</article>"
     "</section></article>",
-    "unnamed comments": f"<div>{TITLE}{BODY}</div><div>{REMARK * 12}</div><div>{LINKS}</div>",
+    "unnamed comments": f"<div>{TITLE}{BODY}</div><div>{REMARK * 90}</div><div>{LINKS}</div>",
     "unnamed notices": f"<div>{SENTENCES[0] * 2}</div><div>{TITLE}{BODY}</div>"
     f"<div>{SENTENCES[1] * 2}</div>{LINKS}",
     "inserts": f'<div>{TITLE}{FIRST_HALF}<div class="ad-slot">Buy now</div>{LINKS}<form><p>Join us'
