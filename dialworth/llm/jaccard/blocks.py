@@ -2,7 +2,8 @@
 
 A set's *neighborhood* is named by the smallest document that shares a prefix shingle with it, so
 near copies mostly have the same one. Light neighborhoods share blocks. A heavy one is split over
-blocks of its own, however many documents it has.
+blocks of its own, however many documents it has. So is each of the ``families``, whose blocks need
+not meet each other.
 """
 
 from fractions import Fraction
@@ -11,58 +12,81 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialworth.operators.joins import LookupTable, lookup
-from dialworth.sources.scratch import materialize_measured
+from dialworth.sources.scratch import materialize, materialize_measured
 
 # A set weighs its shingles and a fixed amount, which bounds both sides of a block's bitmaps.
 BLOCK_WEIGHT = 2**18
 _SET_WEIGHT = 256
 
 
-def plan_blocks(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
-    """``doc_id, copies, neighborhood, block, meets`` for the sets that share a prefix shingle.
+def blocks_filled() -> Column:
+    """The aggregate for how many blocks a group of sets would fill, as ``n_blocks``."""
+    return (F.sum(F.col("n_shingles") + _SET_WEIGHT) / BLOCK_WEIGHT).alias("n_blocks")
 
-    ``meets`` lists the set's own block and every other that may hold a partner. Two linked sets
-    always list each other's block.
+
+def block_number() -> Column:
+    """Which of its group's ``n_blocks`` a set falls into, from 0."""
+    return F.pmod(F.xxhash64("doc_id"), F.ceil("n_blocks"))
+
+
+def find_neighborhoods(prefixes: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, copies, neighborhood, ranks`` of the sets that share a prefix shingle.
+
+    Shingles whose holders overfill a block take precedence in naming. That keeps their holders
+    together; scattered, each would draw all the others to its block.
     """
-    members = _deal(prefixes)
-    postings = members.withColumn("rank", F.explode("ranks"))
-    holders = postings.groupBy("rank", F.col("block").alias("other")).agg(
-        F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")
+    holders = prefixes.groupBy("rank").agg(
+        F.min("doc_id").alias("first_holder"), F.count("*").alias("n"), blocks_filled()
     )
-    n_blocks = F.count("*").over(Window.partitionBy("rank"))
-    holders = LookupTable.stored(holders.withColumn("n_blocks", n_blocks).where("n_blocks > 1"))
+    shared = holders.where("n > 1").selectExpr("rank", "first_holder", "n_blocks > 1 AS popular")
+    name = F.expr("coalesce(min(first_holder) FILTER (WHERE popular), min(first_holder))")
+    return materialize(
+        lookup(prefixes, LookupTable.stored(shared), ["rank"], "inner")
+        .groupBy("doc_id", "n_shingles", "copies")
+        .agg(name.alias("neighborhood"), F.collect_set("rank").alias("ranks"))
+    )
+
+
+def plan_blocks(neighbors: DataFrame, families: DataFrame, threshold: Fraction) -> DataFrame:
+    """``doc_id, copies, neighborhood, block, meets`` for the sets that have to be compared.
+
+    ``meets`` lists every block that may hold a partner from outside the set's family. Two such
+    partners always list each other's block.
+    """
+    members = _deal(neighbors.join(families.select("doc_id", "family"), "doc_id", "left"))
+    # A circle is a family or else one block. Circles are looked up before their blocks, so that a
+    # set is never joined with the many blocks of its own family.
+    circle = F.when(F.col("family").isNull(), F.col("block")).otherwise(F.col("home"))
+    postings = members.withColumn("circle", circle).withColumn("rank", F.explode("ranks"))
+    holders = postings.groupBy(
+        "rank", F.col("circle").alias("other_circle"), F.col("block").alias("other")
+    ).agg(F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest"))
+    by_rank = Window.partitionBy("rank")
+    spans = F.min("other_circle").over(by_rank) < F.max("other_circle").over(by_rank)
+    holders = LookupTable.stored(holders.withColumn("spans", spans).where("spans").drop("spans"))
+    circles = LookupTable(holders.rows.select("rank", "other_circle").distinct(), holders.n_bytes)
 
     def reaches(small: str, large: str) -> Column:
         return F.col(small) * threshold.denominator >= F.col(large) * threshold.numerator
 
-    visits = (
-        lookup(postings, holders, ["rank"], "inner")
-        .where("other <> block")
-        .where(reaches("n_shingles", "smallest") & reaches("largest", "n_shingles"))
+    abroad = lookup(postings, circles, ["rank"], "inner").where("other_circle <> circle")
+    visits = lookup(abroad, holders, ["rank", "other_circle"], "inner").where(
+        reaches("n_shingles", "smallest") & reaches("largest", "n_shingles")
     )
     member = ["doc_id", "copies", "neighborhood", "block"]
-    both = visits.select(*member, "other").union(members.select(*member, "block"))
+    at_home = members.where("family IS NULL").select(*member, "block")
+    both = visits.select(*member, "other").union(at_home)
     return both.groupBy(member).agg(F.collect_set("other").alias("meets"))
 
 
-def _deal(prefixes: DataFrame) -> DataFrame:
-    first_holders = prefixes.groupBy("rank").agg(
-        F.min("doc_id").alias("first_holder"), F.count("*").alias("n")
-    )
-    shared = LookupTable.stored(first_holders.where("n > 1").drop("n"))
-    weight = F.sum(F.col("n_shingles") + _SET_WEIGHT)
-    members, total_weight = materialize_measured(
-        lookup(prefixes, shared, ["rank"], "inner")
-        .groupBy("doc_id", "n_shingles", "copies")
-        .agg(F.min("first_holder").alias("neighborhood"), F.collect_set("rank").alias("ranks")),
-        weight,
-    )
-    weights = members.groupBy("neighborhood").agg(weight.alias("weight"))
-    heavy = LookupTable.stored(weights.where(F.col("weight") > BLOCK_WEIGHT / 8))
-
-    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("weight") / BLOCK_WEIGHT))
-    own_block = F.when(F.col("weight").isNotNull(), F.xxhash64("neighborhood", part))
-    shared_block = F.pmod(F.xxhash64("neighborhood"), F.lit(total_weight // BLOCK_WEIGHT + 1))
-    return lookup(members, heavy, ["neighborhood"]).withColumn(
-        "block", F.coalesce(own_block, shared_block)
-    )
+def _deal(neighbors: DataFrame) -> DataFrame:
+    """Add ``home``, which stands for a set's family or else its neighborhood, and ``block``."""
+    in_family = F.col("family").isNotNull()
+    home = F.xxhash64(F.coalesce("family", "neighborhood"), in_family)
+    members, n_blocks = materialize_measured(neighbors.withColumn("home", home), blocks_filled())
+    homes = members.groupBy("home", "family").agg(blocks_filled())
+    heavy = LookupTable.stored(homes.where(in_family | (F.col("n_blocks") > 1 / 8)).drop("family"))
+
+    own_block = F.when(F.col("n_blocks").isNotNull(), F.xxhash64("home", block_number()))
+    shared_block = F.pmod("home", F.lit(int(n_blocks) + 1))
+    return lookup(members, heavy, ["home"]).withColumn("block", F.coalesce(own_block, shared_block))

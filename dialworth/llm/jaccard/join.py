@@ -1,21 +1,18 @@
 """Grouping documents whose sets of word shingles are alike."""
 
-from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialworth.llm.batches import prefer_small_batches, text_slices
+from dialworth.llm.batches import prefer_small_batches
 from dialworth.llm.components import connected_components
 from dialworth.llm.corpus import identified, one_row_per_id, text_or_empty, without
-from dialworth.llm.jaccard.blocks import plan_blocks
+from dialworth.llm.jaccard.blocks import find_neighborhoods, plan_blocks
+from dialworth.llm.jaccard.families import find_families
 from dialworth.llm.jaccard.prefixes import shared_prefixes, summarize_sets
-from dialworth.llm.jaccard.shingles import ShingleSets
+from dialworth.llm.jaccard.shingles import with_shingles
 from dialworth.llm.jaccard.signature_tree import link_blocks
-from dialworth.llm.sieve import sift
 from dialworth.operators.joins import LookupTable, lookup
 from dialworth.session import ship_with_tasks
 from dialworth.sources.scratch import ScratchTable
@@ -29,8 +26,9 @@ def jaccard_components(
     threshold: float = 0.8,
     key: str = "doc_id",
     text: str = "text",
+    count_links: bool = True,
 ) -> DataFrame:
-    """``doc_id, n_shingles, component_id, n_links`` for every document.
+    """``doc_id, n_shingles, component_id`` and, with ``count_links``, ``n_links`` per document.
 
     A document's set holds its distinct runs of ``shingle_words`` words, with A-Z in lower case and
     each run known by a 64-bit hash. A shorter text is one shingle. Two documents link if their
@@ -39,8 +37,9 @@ def jaccard_components(
 
     Equal sets are compared as one, so exact copies cost no more than other documents. Different
     sets are dealt into blocks, and the signature trees of blocks that may hold partners are
-    traversed together. Pairs never leave a task, but counting the links within a group of
-    different near copies takes a traversal for every two of its blocks.
+    traversed together. Pairs never leave a task. In a large group of near copies, those close to
+    its center are known to link and meet only the other sets; without ``count_links`` they may be
+    up to twice as far from it. The rest of such a group takes a traversal for every two blocks.
 
     Null and blank texts have empty sets and link with nothing, not even each other. Texts of any
     length are read whole. Null and repeated ids follow the id rule of ``corpus``, other columns
@@ -56,8 +55,11 @@ def jaccard_components(
     members = ScratchTable(_with_representatives(summary.rows)).rows
     sets = members.where("doc_id = representative AND n_shingles > 0").drop("representative")
     prefixes = ScratchTable(shared_prefixes(texts, summary.rows, sets, shingle_words, least))
-    plan = ScratchTable(plan_blocks(prefixes.rows, least))
-    links = ScratchTable(_traverse_blocks(texts, plan.rows, shingle_words, least))
+    neighbors = find_neighborhoods(prefixes.rows)
+    families = find_families(texts, neighbors, shingle_words, least, all_linked=count_links)
+    plan = ScratchTable(plan_blocks(neighbors, families, least))
+    known = families.selectExpr("doc_id", "family AS root", "n_relatives AS n_links")
+    links = ScratchTable(_traverse_blocks(texts, plan.rows, shingle_words, least).union(known))
     for table in (summary, prefixes, plan):
         table.discard()
 
@@ -68,12 +70,13 @@ def jaccard_components(
         .agg(F.sum("n_links").alias("n_links"), F.min("root").alias("root"))
     )
     links.discard()
-    return lookup(members, outcomes, ["representative"], defaults={"n_links": 0}).select(
+    components = lookup(members, outcomes, ["representative"], defaults={"n_links": 0}).select(
         "doc_id",
         "n_shingles",
         F.coalesce("root", "representative").alias("component_id"),
         (F.col("n_links") + F.col("copies") - 1).alias("n_links"),
     )
+    return components if count_links else components.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -85,7 +88,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The row with the smallest id of each of :func:`jaccard_components`, with all its columns."""
     docs = one_row_per_id(docs, key)
-    components = jaccard_components(docs, shingle_words, threshold, key, text)
+    components = jaccard_components(docs, shingle_words, threshold, key, text, count_links=False)
     return without(docs, key, components.where("doc_id <> component_id"))
 
 
@@ -104,11 +107,8 @@ def _with_representatives(summary: DataFrame) -> DataFrame:
 
 def _traverse_blocks(texts: DataFrame, plan: DataFrame, width: int, least: Fraction) -> DataFrame:
     """Bring each planned set to the blocks that it meets, and find its links there."""
-    sets = sift(texts, F.col("doc_id"), plan.select("doc_id")).mapInArrow(
-        partial(_shingle, width), "doc_id bigint, n_shingles bigint, shingles binary"
-    )
     return (
-        sets.join(plan, "doc_id")
+        with_shingles(plan, texts, width)
         .withColumn("meets", F.explode("meets"))
         .withColumns({"low": F.least("block", "meets"), "high": F.greatest("block", "meets")})
         .groupBy("low", "high")
@@ -116,11 +116,3 @@ def _traverse_blocks(texts: DataFrame, plan: DataFrame, width: int, least: Fract
             lambda rows: link_blocks(rows, least), "doc_id bigint, root bigint, n_links bigint"
         )
     )
-
-
-def _shingle(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        sets = ShingleSets.of(batch["text"], width)
-        yield pa.record_batch(
-            {"doc_id": batch["doc_id"], "n_shingles": sets.sizes, "shingles": sets.packed()}
-        )

@@ -1,14 +1,19 @@
-"""The sets of word shingles of a batch of texts."""
+"""The sets of word shingles of texts."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from dialworth.llm.batches import Words, as_binary, hash_words, offsets_of, ranges
+from dialworth.llm.batches import Words, as_binary, hash_words, offsets_of, ranges, text_slices
+from dialworth.llm.sieve import sift
 from dialworth.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -58,6 +63,22 @@ class ShingleSets:
         return pa.array([xxhash.xxh3_128_digest(self.hashes[a:b]) for a, b in bounds], pa.binary())
 
 
+def with_shingles(rows: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """Add to each row ``n_shingles`` and the packed ``shingles`` of its ``doc_id``'s text."""
+    sets = sift(texts, F.col("doc_id"), rows.select("doc_id")).mapInArrow(
+        partial(_shingle, width), "doc_id bigint, n_shingles bigint, shingles binary"
+    )
+    return sets.join(rows, "doc_id")
+
+
+def _shingle(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        sets = ShingleSets.of(batch["text"], width)
+        yield pa.record_batch(
+            {"doc_id": batch["doc_id"], "n_shingles": sets.sizes, "shingles": sets.packed()}
+        )
+
+
 def _window_hashes(stream: np.ndarray, width: int) -> np.ndarray:
     """A hash of every ``width`` consecutive values that depends on their order."""
     n_windows = max(len(stream) - width + 1, 0)

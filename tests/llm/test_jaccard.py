@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from dialworth.llm import queries
 from dialworth.llm.components import connected_components
-from dialworth.llm.jaccard import blocks, prefixes, signature_tree
+from dialworth.llm.jaccard import blocks, join, prefixes, signature_tree
 from dialworth.llm.jaccard.join import drop_near_duplicates, jaccard_components
 from dialworth.llm.jaccard.shingles import ShingleSets
 from tests.comparison import rows
@@ -59,6 +59,27 @@ def tangled_corpus() -> dict:
     return dict(zip(chance.sample(range(-(10**12), 10**12), len(spelled)), spelled, strict=True))
 
 
+def with_edits(chance: random.Random, words: list[str], n_edits: int) -> str:
+    places = chance.sample(range(len(words)), n_edits)
+    replaced = dict(zip(places, random_words(chance, n_edits), strict=True))
+    return " ".join(replaced.get(place, word) for place, word in enumerate(words))
+
+
+@pytest.fixture
+def plans(monkeypatch):
+    """Per join, the sizes of its families and how many sets it sends to traversals."""
+    seen = []
+
+    def watched(neighbors, families, threshold):
+        plan = blocks.plan_blocks(neighbors, families, threshold)
+        sizes = sorted(size for _, size in families.groupBy("family").count().collect())
+        seen.append((sizes, plan.selectExpr("explode(meets)").count()))
+        return plan
+
+    monkeypatch.setattr(join, "plan_blocks", watched)
+    return seen
+
+
 @pytest.fixture
 def tiny_buckets(monkeypatch):
     monkeypatch.setattr(prefixes, "POSTINGS_PER_BUCKET", 9000)
@@ -82,6 +103,39 @@ def test_the_smallest_id_of_each_group_stays_with_all_its_columns(table, tiny_bu
     assert rows(kept.select("doc_id", "text")) == [(doc_id, docs[doc_id]) for doc_id in roots]
 
 
+@pytest.mark.parametrize("count_links", [True, False])
+def test_families_lose_no_link_to_each_other_or_to_outsiders(
+    table, tiny_buckets, plans, count_links
+):
+    chance = random.Random(3)
+    first, second = random_words(chance, 140), random_words(chance, 140)
+    texts = [
+        with_edits(chance, words, chance.choice([0, 1, 1, 1, 2, 2, 3, 4]))
+        for words in (first, first + random_words(chance, 14), second)
+        for _ in range(150)
+    ]
+    texts += texts[::9]
+    docs = dict(zip(chance.sample(range(10**9), len(texts)), texts, strict=True))
+    found = jaccard_components(table(TEXTS, docs.items()), 3, 0.9, count_links=count_links)
+    n_columns = 4 if count_links else 3
+    assert rows(found) == [row[:n_columns] for row in brute_force(docs, 3, Fraction(9, 10))]
+    [(family_sizes, n_sent)] = plans
+    assert len(family_sizes) >= 2 and family_sizes[-1] > 40 and n_sent > 0
+
+
+@pytest.mark.parametrize(("n_edits", "count_links"), [(1, True), (2, False)])
+def test_a_mass_of_near_copies_is_not_compared_pairwise(
+    table, tiny_buckets, plans, n_edits, count_links
+):
+    chance, n_documents = random.Random(5), 1500
+    words = random_words(chance, 140)
+    texts = [*(with_edits(chance, words, n_edits) for _ in range(n_documents - 1)), " ".join(words)]
+    found = jaccard_components(table(TEXTS, enumerate(texts)), 3, 0.9, count_links=count_links)
+    outcome = (0, n_documents - 1) if count_links else (0,)
+    assert rows(found.drop("doc_id", "n_shingles")) == [outcome] * n_documents
+    assert plans == [([len(set(texts))], 0)]
+
+
 def test_the_query_equals_sql(spark, small_folder):
     found = rows(queries.similar_documents(spark, small_folder))
     assert found == sql_rows(queries.SIMILAR_DOCUMENTS_SQL, small_folder)
