@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialworth.functions.columns import col
+from dialworth.functions.sketches import merge_group
 from dialworth.operators.ranking import with_position
 from dialworth.operators.shape import (
     as_rows,
@@ -112,13 +113,13 @@ def cardinality(
 
 def approx_cardinality(df: DataFrame) -> DataFrame:
     """Each column's exact ``n_present`` and, from a sketch, its ``approx_unique``."""
-    estimates = {}
-    for name in df.columns:
+    parts, estimates = [], {}
+    for place, name in enumerate(df.columns):
         value = observed(df, name)
         # The sketch takes no doubles and skips empty text, so it is given a hash of the value.
         sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_LOG_SIZE)
-        estimates[name] = {
-            "n_present": F.count(value),
-            "approx_unique": F.least(F.hll_sketch_estimate(sketch), F.count(value)),
-        }
-    return df.select(as_rows(estimates))
+        parts += F.count(value).alias(f"n_{place}"), sketch.alias(f"sketch_{place}")
+        n_present = F.coalesce(F.sum(f"n_{place}"), F.lit(0))
+        n_unique = F.hll_sketch_estimate(F.hll_union_agg(f"sketch_{place}", True))
+        estimates[name] = {"n_present": n_present, "approx_unique": F.least(n_unique, n_present)}
+    return df.groupBy(merge_group()).agg(*parts).select(as_rows(estimates))

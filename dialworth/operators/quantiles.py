@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialworth.functions.columns import all_of, col, cols, double_array, finite
+from dialworth.functions.sketches import merge_group
 from dialworth.operators import ranking
 from dialworth.operators.joins import LookupTable, lookup
 from dialworth.operators.shape import name_table, require_columns, stack_numbers
@@ -23,8 +24,8 @@ from dialworth.sources.scratch import materialize_measured
 _COARSE, _FINE = 2**8, 2**30
 # Lifts ln|value| above 0 for the smallest double, which leaves the sign to order the two halves.
 _LOG_SHIFT = 750
-# A sketch is off by at most one part in this many ranks.
-_SKETCH_ACCURACY = 10_000
+# A KLL sketch of this size is within 0.04% of the rank in 99 of 100 cases.
+_SKETCH_SIZE = 8192
 
 
 def group_quantiles(
@@ -38,26 +39,45 @@ def group_quantiles(
     """Per group that has values: the keys, ``n_values`` and the array ``quantiles``.
 
     Exact quantiles interpolate linearly at position ``p * (n - 1)``, and can count each row
-    ``weight`` times. Otherwise they are values of the data, taken from a mergeable sketch. As in
-    ``groupBy``, null keys form a group.
+    ``weight`` times. Otherwise they are values of the data, taken from a randomized sketch, and
+    for a large group may differ slightly between runs. As in ``groupBy``, null keys form a group.
     """
     if not all(0 <= p <= 1 for p in probabilities):
         raise ValueError("Probabilities must lie between 0 and 1")
     if weight and not exact:
         raise ValueError("Only exact quantiles can be weighted")
     values = df.withColumn("_value", finite(col(column).cast("double"))).where("_value IS NOT NULL")
-    if exact:
-        n_rows = F.sum(col(weight)) if weight else F.count("*")
-        counts = values.groupBy(*cols(keys), "_value").agg(n_rows.alias("_n"))
-        counts, n_distinct = materialize_measured(counts, F.count("*"))
-        if n_distinct > ranking.ROWS_PER_SORT:
-            return _interpolate(_values_at_ranks(counts, keys, probabilities), keys, probabilities)
-        groups, n_values = counts.groupBy(*cols(keys)), F.sum("_n")
-        quantiles = F.percentile("_value", double_array(probabilities), col("_n"))
-    else:
-        groups, n_values = values.groupBy(*cols(keys)), F.count("*")
-        quantiles = F.percentile_approx("_value", double_array(probabilities), _SKETCH_ACCURACY)
-    found = groups.agg(n_values.alias("n_values"), quantiles.alias("quantiles"))
+    if not exact:
+        return _sketch_quantiles(values, keys, probabilities)
+    n_rows = F.sum(col(weight)) if weight else F.count("*")
+    counts = values.groupBy(*cols(keys), "_value").agg(n_rows.alias("_n"))
+    counts, n_distinct = materialize_measured(counts, F.count("*"))
+    if n_distinct > ranking.ROWS_PER_SORT:
+        return _interpolate(_values_at_ranks(counts, keys, probabilities), keys, probabilities)
+    quantiles = F.percentile("_value", double_array(probabilities), col("_n")).alias("quantiles")
+    found = counts.groupBy(*cols(keys)).agg(F.sum("_n").alias("n_values"), quantiles)
+    return found.where("n_values > 0")
+
+
+def _sketch_quantiles(
+    values: DataFrame, keys: Sequence[str], probabilities: Sequence[float]
+) -> DataFrame:
+    """Quantiles from KLL sketches, but for the extremes, which are exact."""
+    parts = values.groupBy(*cols(keys), merge_group()).agg(
+        F.count("*").alias("_n"),
+        F.min("_value").alias("_least"),
+        F.max("_value").alias("_greatest"),
+        F.kll_sketch_agg_double("_value", _SKETCH_SIZE).alias("_sketch"),
+    )
+    sketch = F.kll_merge_agg_double("_sketch", _SKETCH_SIZE)
+    extremes = {0: F.min("_least"), 1: F.max("_greatest")}
+    quantiles = [
+        extremes.get(p, F.kll_sketch_get_quantile_double(sketch, F.lit(float(p))))
+        for p in probabilities
+    ]
+    # An empty sketch refuses to be asked.
+    answered = F.when(F.sum("_n") > 0, F.array(*quantiles)).alias("quantiles")
+    found = parts.groupBy(*cols(keys)).agg(F.sum("_n").alias("n_values"), answered)
     return found.where("n_values > 0")
 
 
