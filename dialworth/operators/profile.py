@@ -1,7 +1,8 @@
 """Profiling: what a table holds, column by column. Column kinds are read from the schema."""
 
 from collections.abc import Callable, Sequence
-from itertools import combinations_with_replacement
+from functools import reduce
+from itertools import batched, combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from dialworth.sources.scratch import materialize
 
 PROFILE_PERCENTS = (0, 5, 25, 50, 75, 95, 99, 100)
 
+# The running sums of this many pairs of columns still fit one generated loop.
+_PAIRS_PER_SCAN = 5
+
 # Bytes per value of the fixed-width types. Any other value counts as long as its text.
 _TYPE_WIDTHS = {
     "boolean": 1,
@@ -95,21 +99,22 @@ def skewness(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's coefficient for each ordered pair of columns, over the rows that have both."""
+    """Pearson's coefficient for each ordered pair of columns, over the rows that have both.
+
+    Each scan reads only the columns of a few pairs, and shuffles one row of sums per partition.
+    """
     require_columns(df, columns)
     values = df.select([observed(df, name).cast("double").alias(name) for name in columns])
-    # A row of nulls changes no figure, and gives an empty table its pairs too.
-    blank = df.sparkSession.range(1, numPartitions=1).select()
-    pairs = [
-        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), col(a).alias("x"), col(b).alias("y"))
-        for (i, a), (j, b) in combinations_with_replacement(enumerate(columns), 2)
-    ]
-    coefficient = aggregates.correlation(col("x"), col("y"))
-    triangle = (
-        values.unionByName(blank, allowMissingColumns=True)
-        .select(F.inline(F.array(*pairs)))
-        .groupBy("i", "j")
-        .agg(F.regr_count("x", "y").alias("n_pairs"), coefficient.alias("r"))
+
+    def figures(pair: tuple[int, int]) -> Column:
+        x, y = (col(columns[place]) for place in pair)
+        places = (F.lit(place).alias(name) for place, name in zip(pair, "ij", strict=True))
+        coefficient = aggregates.correlation(x, y).alias("r")
+        return F.struct(*places, F.regr_count(x, y).alias("n_pairs"), coefficient)
+
+    scans = batched(combinations_with_replacement(range(len(columns)), 2), _PAIRS_PER_SCAN)
+    triangle = reduce(
+        DataFrame.union, (values.select(F.inline(F.array(*map(figures, pairs)))) for pairs in scans)
     )
     names = F.lit(list(columns))
     both_ways = F.explode(F.array_distinct(F.array(F.array("i", "j"), F.array("j", "i"))))
