@@ -1,5 +1,6 @@
 """Joining a large table to a keyed one, whatever the skew of one or the size of the other."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -11,7 +12,7 @@ from dialworth.sources.scratch import materialize_measured
 
 BROADCAST_BYTES = 64 * 2**20
 _HOT_KEYS = 1000
-_SALTS = 512
+_SALTS_PER_TASK = 4
 _STREAM_SALTS = 16
 
 
@@ -69,16 +70,29 @@ def lookup(
     return joined.select(*cols(df.columns), *(fallback.get(name, col(name)) for name in added))
 
 
+def salt_count(df: DataFrame, keys: Sequence[str]) -> Column:
+    """How many ways to split a row's key: in proportion to the key's share of ``df``.
+
+    A part is at most a quarter of an average task, however many tasks there are. Smaller keys stay
+    whole, so the other side of a join gains no more than four copies of a key per task in all.
+    """
+    digest = F.xxhash64(*cols(keys))
+    counts = df.select(digest.alias("digest")).rollup("digest").count()
+    frequent = dict(counts.orderBy(F.desc("count"), "digest").take(_HOT_KEYS + 1))
+    n_rows = frequent.pop(None, 0)
+    n_parts = _SALTS_PER_TASK * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part_rows = math.ceil(n_rows / n_parts)
+    hot = {key: math.ceil(n / part_rows) for key, n in frequent.items() if n > part_rows}
+    if not hot:
+        return F.lit(1)
+    salts = F.expr(f"map({', '.join(f'{key}L, {n}' for key, n in hot.items())})")
+    return F.when(digest.isin(list(hot)), salts[digest]).otherwise(1)
+
+
 def _salted_join(df: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A shuffle join in which no key, null included, sends a large share of ``df`` to one task."""
-    if df.isStreaming:
-        # A stream cannot be counted in advance, so every key is split, though fewer ways.
-        n_salts = F.lit(_STREAM_SALTS)
-    else:
-        digest = F.xxhash64(*cols(keys))
-        frequent = df.groupBy(digest.alias("digest")).count().orderBy(F.desc("count"), "digest")
-        hot = [row.digest for row in frequent.take(_HOT_KEYS)]
-        n_salts = F.when(digest.isin(hot), _SALTS).otherwise(1)
+    # A stream cannot be counted in advance, so every key is split a few ways.
+    n_salts = F.lit(_STREAM_SALTS) if df.isStreaming else salt_count(df, keys)
     # Equal keys only hash alike if they have the same type on both sides.
     copies = table.withColumns({key: col(key).try_cast(df.schema[key].dataType) for key in keys})
     copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
