@@ -1,7 +1,7 @@
 """Learning piece probabilities per language, and naming the language of texts with them."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -25,6 +25,8 @@ MAX_LANGUAGES = 256
 
 # The share of each language's probability that is spread evenly, for pieces that it never showed.
 _SMOOTHING = 0.01
+# An unknown language spreads ten times as much, so it wins only texts made mostly of such pieces.
+_UNKNOWN_WEIGHT = 10 * _SMOOTHING
 
 
 @dataclass(frozen=True, eq=False)
@@ -39,9 +41,10 @@ class LanguageModel:
         """Add ``lang_pred`` and ``score``, replacing any columns of those names.
 
         The prediction is the language under which the whole text is likeliest, of equally likely
-        ones the first by code point. ``score`` is its posterior probability under equal priors.
-        A text that is null or has no letter is ``UNDETERMINED`` with score 0, and so is any text
-        if the model knows no language.
+        ones the first by code point. ``score`` is its posterior probability among the learned
+        languages and an unknown one, so it is near 0 for a text unlike all that were learned. A
+        text that is null or has no letter is ``UNDETERMINED`` with score 0, and so is any text if
+        the model knows no language.
 
         Only the text is read, and nothing is shuffled. Every row is kept, whatever its other
         columns hold; repeated rows get equal results, and an empty table stays empty.
@@ -68,7 +71,10 @@ class LanguageModel:
 
     def _verdict(self, docs: DataFrame, text: str) -> Column:
         prefer_small_batches(docs.sparkSession)
-        model = self._broadcast(docs)
+        n_pieces = self.probabilities.shape[1]
+        unknown = np.full(n_pieces, _UNKNOWN_WEIGHT / n_pieces)
+        with_unknown = replace(self, probabilities=np.vstack([self.probabilities, unknown]))
+        model = with_unknown._broadcast(docs)
 
         def judge(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([_judge(model, texts[a:b]) for a, b in slice_bounds(texts)])
@@ -170,17 +176,22 @@ def _expect_pieces(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Itera
 
 
 def _judge(model: Broadcast, texts: pa.Array) -> pa.StructArray:
-    """Per text, the likeliest language's number and its posterior; one past the last for none."""
+    """Per text, the likeliest learned language's number and its posterior.
+
+    The model's last language is the unknown one. Its number goes to the texts without a letter.
+    """
     steps, pieces, probabilities = model.value
     words = Words.of(texts)
     runs = letter_runs(words.distinct)
     per_run = log_likelihoods(PieceTrie(steps, pieces), probabilities, runs.distinct)
     totals = words.sum_per_text(runs.sum_per_text(per_run))
 
-    language, score = np.full(len(texts), len(probabilities), np.int32), np.zeros(len(texts))
-    has_letters = totals.any(axis=1)
+    n_learned = len(probabilities) - 1
+    language, score = np.full(len(texts), n_learned, np.int32), np.zeros(len(texts))
+    has_letters = totals[:, :n_learned].any(axis=1)
     if has_letters.any():
         totals = totals[has_letters]
-        language[has_letters] = totals.argmax(axis=1)
-        score[has_letters] = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
+        odds = np.exp(totals - totals.max(axis=1, keepdims=True))
+        language[has_letters] = totals[:, :n_learned].argmax(axis=1)
+        score[has_letters] = odds[:, :n_learned].max(axis=1) / odds.sum(axis=1)
     return pa.StructArray.from_arrays([language, score], ["language", "score"])

@@ -79,6 +79,23 @@ def test_odd_texts_get_a_defined_verdict(table, model):
     assert [row[0] for row in rows(kept)] == [0, 0, 2, 2, 4, 4]
 
 
+def test_texts_unlike_every_learned_language_are_rejected(spark, table, medium_folder, pieces):
+    docs = read_documents(spark, medium_folder)
+    model = fit_language_model(docs, pieces)
+    foreign = [
+        "Погода хорошая, и дети играют со своими друзьями в саду.",
+        "Ο καιρός είναι καλός και τα παιδιά παίζουν στον κήπο.",
+        "天气很好，孩子们在花园里和朋友们一起玩。",
+        "الطقس جميل والأطفال يلعبون في الحديقة",
+    ]
+    longest = max((doc["text"] or "" for doc in read_rows(medium_folder, "documents")), key=len)
+    texts = table(TEXTS, [*enumerate(foreign), (-1, " ".join([longest, *foreign]))])
+    for row in model.predict(texts).where("doc_id >= 0").collect():
+        assert row.lang_pred in model.languages and 0 <= row.score < 0.01
+    assert rows(model.keep_identified(texts).select("doc_id")) == [(-1,)]
+    assert model.keep_identified(docs).count() >= 0.99 * docs.count()
+
+
 def test_a_filter_scores_each_text_once(spark, small_folder, model):
     kept = model.keep_identified(read_documents(spark, small_folder))
     assert plan(kept).count(") ArrowEvalPython") == 1

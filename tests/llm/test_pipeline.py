@@ -17,6 +17,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, table, small_folder,
         -4: "12 345 !!!",
         -5: None,
         -6: "",
+        -7: "Погода хорошая, и дети играют со своими друзьями в саду.",
         None: "the row without an id",
     }
     records += [(doc_id, text, None, None, None) for doc_id, text in planted.items()]
