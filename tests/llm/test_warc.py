@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from dialworth.llm import queries
 from dialworth.llm.warc.members import GZIP_MAGIC, Archive
+from dialworth.llm.warc.pages import restore_pages
 from dialworth.llm.warc.reader import read_warc
 from dialworth.llm.warc.records import format_record
 from dialworth.llm.warc.writer import write_warc
@@ -111,3 +112,33 @@ def test_the_query_names_the_response_of_each_revisit(spark, table, small_folder
         kind = ("response", None) if original == page_id else ("revisit", original)
         expected.append((page_id, len((html or "").encode()), digest(html), *kind))
     assert rows(queries.archived_pages(spark, str(tmp_path))) == expected
+
+
+def test_pages_come_back_whole_from_responses_and_revisits(spark, table, tmp_path, either_size):
+    bodies = ["<p>é😀</p>", "", None, "long " * 100_000, *["<p>same</p>"] * 40]
+    records = [(n, f"http://example.org/{n}" if n else None, html) for n, html in enumerate(bodies)]
+    write_warc(table(PAGES, records), str(tmp_path / "archives"))
+    restored = restore_pages(read_warc(spark, str(tmp_path / "archives")))
+    assert rows(restored) == [(n, url, html or "") for n, url, html in records]
+
+
+def test_revisits_of_other_writers_are_matched_by_digest(spark, tmp_path):
+    def record(kind: str, uri: str, block: bytes = b"", same_as: str | None = None) -> bytes:
+        declared = same_as and f"sha1:{digest(same_as)}"
+        fields = {"WARC-Type": kind, "WARC-Target-URI": uri, "WARC-Payload-Digest": declared}
+        return gzip.compress(format_record(fields, block))
+
+    parts = [
+        record("request", "a"),
+        record("response", "a", b"first"),
+        record("response", "b", b"first"),
+        record("revisit", "c", same_as="first"),
+        b"junk",
+        record("revisit", "d", same_as="archived elsewhere"),
+        record("response", "e", b"bad \xff byte"),
+    ]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(parts))
+    restored = restore_pages(read_warc(spark, str(tmp_path))).collect()
+    assert len({page.page_id for page in restored}) == len(restored) == 5
+    wanted = {"a": "first", "b": "first", "c": "first", "d": None, "e": "bad \ufffd byte"}
+    assert {page.url: page.html for page in restored} == wanted
