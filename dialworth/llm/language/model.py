@@ -25,16 +25,21 @@ MAX_LANGUAGES = 256
 
 # The share of each language's probability that is spread evenly, for pieces that it never showed.
 _SMOOTHING = 0.01
-# An unknown language spreads ten times as much, so it wins only texts made mostly of such pieces.
-_UNKNOWN_WEIGHT = 10 * _SMOOTHING
+# A script is familiar if some language takes this share of its pieces from it.
+_FAMILIAR_SHARE = 0.001
+_FIRST_LEAD_BYTE = 0xC0
 
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """Row ``i`` of ``probabilities`` is the distribution of ``languages[i]`` over the pieces."""
+    """Row ``i`` of ``probabilities`` is the distribution of ``languages[i]`` over the pieces.
+
+    ``scripts`` tells each piece's script roughly: by its highest UTF-8 lead byte, 0 for ASCII.
+    """
 
     languages: Sequence[str]
     trie: PieceTrie
+    scripts: np.ndarray
     probabilities: np.ndarray
 
     def predict(self, docs: DataFrame, text: str = "text") -> DataFrame:
@@ -42,9 +47,10 @@ class LanguageModel:
 
         The prediction is the language under which the whole text is likeliest, of equally likely
         ones the first by code point. ``score`` is its posterior probability among the learned
-        languages and an unknown one, so it is near 0 for a text unlike all that were learned. A
-        text that is null or has no letter is ``UNDETERMINED`` with score 0, and so is any text if
-        the model knows no language.
+        languages and an unknown one, so it is near 0 for a text in a script that none of them uses.
+        An unlearned language in a familiar script is taken for the nearest learned one. A text that
+        is null or has no letter is ``UNDETERMINED`` with score 0, and so is any text if the model
+        knows no language.
 
         Only the text is read, and nothing is shuffled. Every row is kept, whatever its other
         columns hold; repeated rows get equal results, and an empty table stays empty.
@@ -71,16 +77,23 @@ class LanguageModel:
 
     def _verdict(self, docs: DataFrame, text: str) -> Column:
         prefer_small_batches(docs.sparkSession)
-        n_pieces = self.probabilities.shape[1]
-        unknown = np.full(n_pieces, _UNKNOWN_WEIGHT / n_pieces)
-        with_unknown = replace(self, probabilities=np.vstack([self.probabilities, unknown]))
-        model = with_unknown._broadcast(docs)
+        with_unknown = np.vstack([self.probabilities, self._unknown_language()])
+        model = replace(self, probabilities=with_unknown)._broadcast(docs)
 
         def judge(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([_judge(model, texts[a:b]) for a, b in slice_bounds(texts)])
 
         return F.arrow_udf(judge, "language int, score double")(text_or_empty(text))
 
+    def _unknown_language(self) -> np.ndarray:
+        """Even probabilities for the pieces of unfamiliar scripts, and for others the least."""
+        least = _SMOOTHING / len(self.scripts)
+        is_foreign = np.ones(len(self.scripts), bool)
+        for of_pieces in self.probabilities:
+            shares = np.bincount(self.scripts, of_pieces - least)
+            is_foreign &= shares[self.scripts] < _FAMILIAR_SHARE
+        return (1 - _SMOOTHING) * is_foreign / max(is_foreign.sum(), 1) + least
+
     def _broadcast(self, df: DataFrame) -> Broadcast:
         arrays = self.trie.steps, self.trie.pieces, self.probabilities
         return df.sparkSession.sparkContext.broadcast(arrays)
@@ -110,7 +123,9 @@ def fit_language_model(
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"The column {label} names more than {MAX_LANGUAGES} languages")
     even = np.full((len(counts), len(pieces)), 1 / len(pieces))
-    model = LanguageModel(list(counts), PieceTrie.of(pieces), even)
+    highest = np.array([max(piece, default=0) for piece in pieces])
+    scripts = np.where(highest >= _FIRST_LEAD_BYTE, highest, 0)
+    model = LanguageModel(list(counts), PieceTrie.of(pieces), scripts, even)
     if not counts:
         return model
 
@@ -142,7 +157,7 @@ def _reestimate(model: LanguageModel, words: DataFrame) -> LanguageModel:
     counts[sums["language"].to_numpy(), sums["piece"].to_numpy()] = sums["n"].to_numpy()
     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     smoothed = (1 - _SMOOTHING) * shares + _SMOOTHING / counts.shape[1]
-    return LanguageModel(model.languages, model.trie, smoothed)
+    return replace(model, probabilities=smoothed)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

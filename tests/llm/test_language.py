@@ -79,7 +79,7 @@ def test_odd_texts_get_a_defined_verdict(table, model):
     assert [row[0] for row in rows(kept)] == [0, 0, 2, 2, 4, 4]
 
 
-def test_texts_unlike_every_learned_language_are_rejected(spark, table, medium_folder, pieces):
+def test_unfamiliar_scripts_are_rejected_but_new_words_not(spark, table, medium_folder, pieces):
     docs = read_documents(spark, medium_folder)
     model = fit_language_model(docs, pieces)
     foreign = [
@@ -89,10 +89,11 @@ def test_texts_unlike_every_learned_language_are_rejected(spark, table, medium_f
         "الطقس جميل والأطفال يلعبون في الحديقة",
     ]
     longest = max((doc["text"] or "" for doc in read_rows(medium_folder, "documents")), key=len)
-    texts = table(TEXTS, [*enumerate(foreign), (-1, " ".join([longest, *foreign]))])
+    new_words = "Photosynthesis converts sunlight into chemical energy that plants store as sugar."
+    texts = table(TEXTS, [(-2, new_words), (-1, f"{longest} {foreign[0]}"), *enumerate(foreign)])
     for row in model.predict(texts).where("doc_id >= 0").collect():
         assert row.lang_pred in model.languages and 0 <= row.score < 0.01
-    assert rows(model.keep_identified(texts).select("doc_id")) == [(-1,)]
+    assert rows(model.keep_identified(texts).select("doc_id")) == [(-2,), (-1,)]
     assert model.keep_identified(docs).count() >= 0.99 * docs.count()
 
 
