@@ -4,8 +4,9 @@ Density cannot tell an article from a long comment or notice, but tags, classes
 """
 
 import re
+from collections import Counter
 
-from dialworth.llm.html.tree import Node
+from dialworth.llm.html.tree import HEADINGS, Node
 from dialworth.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -24,34 +25,112 @@ _FURNITURE_WORDS = frozenset(
 _LAYOUT_WORDS = frozenset(["has", "with", "without", "no", "tag", "category", "overflow"])
 _PAGE_HEADER_WORDS = frozenset(["header", "site", "page", "top", "main"])
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Words that themes also put on the element around the article, as in "content-sidebar-wrap".
+_WRAPPER_WORDS = frozenset(["sidebar", "side", "widget", "nav", "navbar", "menu", "footer"])
+# Headings that announce furniture in a box without a telling label.
+_FURNITURE_HEADING = re.compile(
+    r"[\W\d]*(?:(?:reader |user )?(?:comments?|replies)|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)|most (?:read|popular)|advertisement|share this)[\W\d]*",
+    re.IGNORECASE,
+)
 
 
 def find_furniture(nodes: list[Node]) -> list[bool]:
     """Whether each node is, or lies in, a menu, notice, advert, form, comment or the like."""
-    plain, has_title, has_main, has_paragraph = ([0] * len(nodes) for _ in range(4))
-    for node in reversed(nodes[1:]):
-        plain[node.parent] += plain[node.index] + node.chars - node.link_chars
-        has_title[node.parent] |= has_title[node.index] or node.tag == "h1"
-        has_main[node.parent] |= has_main[node.index] or node.tag == "main"
-        has_paragraph[node.parent] |= has_paragraph[node.index] or node.tag == "p"
-
-    def wraps_page(node: Node) -> bool:
+    outline = _Outline(nodes)
+    declared = outline.declared()
+    furniture = _with_descendants(nodes, declared)
+    if wrappers := outline.misnamed_wrappers(declared, furniture):
+        return _with_descendants(nodes, declared - wrappers)
+    return furniture
+
+
+class _Outline:
+    """What lies beneath each node of a page: text outside links, a title, paragraphs and so on."""
+
+    def __init__(self, nodes: list[Node]) -> None:
+        self._nodes, self._plain = nodes, [0] * len(nodes)
+        for node in reversed(nodes[1:]):
+            self._plain[node.parent] += self._plain[node.index] + node.chars - node.link_chars
+        self._above_title, self._above_main, self._above_paragraph = (
+            _ancestors(nodes, self._tagged(tag)) for tag in ("h1", "main", "p")
+        )
+
+    def declared(self) -> set[int]:
+        """The nodes that their tag, label, heading or place marks as furniture."""
+        nodes, declared, inside = self._nodes, set(), [""] * len(self._nodes)
+        n_articles = Counter(nodes[index].parent for index in self._tagged("article"))
+        after_story = False
+        for node in nodes[1:]:
+            outer, is_reply = inside[node.parent], False
+            inside[node.index] = node.tag if node.tag in ("article", "main") else outer
+            if node.tag == "article":
+                in_row, has_title = n_articles[node.parent] > 1, node.index in self._above_title
+                is_reply = not has_title and (outer == "article" or (in_row and after_story))
+                after_story |= not in_row and node.index in self._above_paragraph
+            is_marked = is_reply or _declares_furniture(node, bool(outer)) or self._is_headed(node)
+            if is_marked and not self._wraps_page(node):
+                declared.add(node.index)
+        return declared
+
+    def misnamed_wrappers(self, declared: set[int], furniture: list[bool]) -> set[int]:
+        """Where next to nothing is left of a page, the declared nodes that only lay it out."""
+        nodes = self._nodes
+        if not all(furniture[index] for index in self._tagged("p")):
+            return set()
+        left = sum(node.chars - node.link_chars for node in nodes if not furniture[node.index])
+        above_parts = _ancestors(nodes, [*declared, *self._tagged("article")])
+        return {
+            index
+            for index in declared & above_parts & self._above_paragraph
+            if self._plain[index] > max(self._plain[0] / 2, 10 * left) and _may_wrap(nodes[index])
+        }
+
+    def _tagged(self, tag: str) -> list[int]:
+        return [node.index for node in self._nodes if node.tag == tag]
+
+    def _is_headed(self, node: Node) -> bool:
+        """Whether a box opens with a subheading that announces furniture."""
+        if node.end - node.index < 3 or node.tag in ("article", "main"):
+            return False
+        first, run = self._nodes[node.index + 1 : node.index + 3]
+        is_subheading = first.tag in HEADINGS and first.tag != "h1"
+        return is_subheading and bool(_FURNITURE_HEADING.fullmatch(run.text))
+
+    def _wraps_page(self, node: Node) -> bool:
         """A form or a badly named element around the whole page is not furniture."""
-        if has_main[node.index]:
+        plain, whole = self._plain[node.index], self._plain[0]
+        if node.index in self._above_main:
             return True
-        if node.tag == "form" and plain[node.index] == plain[0]:
-            return has_paragraph[node.index]
-        return has_title[node.index] and 2 * plain[node.index] > plain[0] and node.tag != "header"
+        if node.tag == "form" and plain == whole:
+            return node.index in self._above_paragraph
+        return node.index in self._above_title and 2 * plain > whole and node.tag != "header"
 
-    furniture, inside = [False] * len(nodes), [""] * len(nodes)
+
+def _ancestors(nodes: list[Node], indexes: list[int]) -> set[int]:
+    found = set()
+    for index in indexes:
+        while (index := nodes[index].parent) >= 0 and index not in found:
+            found.add(index)
+    return found
+
+
+def _with_descendants(nodes: list[Node], indexes: set[int]) -> list[bool]:
+    marked = [False] * len(nodes)
     for node in nodes[1:]:
-        outer = inside[node.parent]
-        inside[node.index] = node.tag if node.tag in ("article", "main") else outer
-        is_reply = node.tag == outer == "article" and not has_title[node.index]
-        furniture[node.index] = furniture[node.parent] or (
-            (is_reply or _declares_furniture(node, bool(outer))) and not wraps_page(node)
-        )
-    return furniture
+        marked[node.index] = marked[node.parent] or node.index in indexes
+    return marked
+
+
+def _words(label: str) -> set[str]:
+    return {word.lower() for word in _LABEL_WORD.findall(label)}
+
+
+def _may_wrap(node: Node) -> bool:
+    if node.tag in _FURNITURE_TAGS:
+        return node.tag == "form"
+    named = _words(node.label) & _FURNITURE_WORDS
+    return bool(named) and named <= _WRAPPER_WORDS
 
 
 def _declares_furniture(node: Node, in_article: bool) -> bool:
@@ -59,7 +138,7 @@ def _declares_furniture(node: Node, in_article: bool) -> bool:
         return True
     is_header = node.tag == "header"
     for label in node.label.split():
-        words = {word.lower() for word in _LABEL_WORD.findall(label)}
+        words = _words(label)
         if words & _FURNITURE_WORDS and not words & _LAYOUT_WORDS:
             return True
         is_header |= "header" in words and words <= _PAGE_HEADER_WORDS

@@ -53,7 +53,7 @@ _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 class Node:
     """An element or a run of text. Its subtree is ``nodes[index:end]``.
 
-    ``label`` holds an element's class, id and role. As parsed, only runs have counts.
+    ``label`` holds an element's class, id, role and itemprop. As parsed, only runs have counts.
     """
 
     tag: str
@@ -169,7 +169,7 @@ class _TreeBuilder(HTMLParser):
                 self._close_from(ended)
         node = Node(tag, len(self.nodes), self._path[-1].index, depth=len(self._path))
         if attributes:
-            labels = [attributes.get(name) or "" for name in ("class", "id", "role")]
+            labels = [attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")]
             node.label = "hidden" if _is_hidden(attributes) else " ".join(labels).strip()
         self.nodes.append(node)
         self._depths[tag].append(len(self._path))

@@ -50,6 +50,18 @@ LAYOUTS = {
     "a notice": f'<div role="dialog">{RANT}</div><div>{TITLE}<div>{BODY}</div></div>',
 }
 
+UNTITLED_LAYOUTS = {
+    "a row of replies": f"<main><article>{BODY}</article><section>"
+    f"{f'<article>{RANT * 2}</article>' * 3}</section></main>",
+    "headed comments": f"<div>{LINKS}</div><div>{BODY}<div><h3>3 Comments</h3>{REMARK * 3}</div>",
+    "headed teasers": f"<article>{BODY}<section><h2>Related posts:</h2>{RANT}</section></article>",
+    "microdata": f'<article>{BODY}<div itemprop="comment">{RANT}</div></article>',
+    "wrapper of a sidebar": f'<nav>{LINKS}</nav><div class="content-sidebar-wrap"><div>{BODY}</div>'
+    f'<div class="sidebar">{RANT}</div></div>',
+    "wrapper of an article": f'<div class="layout sidebar-right"><article>{BODY}</article></div>',
+    "form beside a line": f"<div>Welcome</div><form><nav>{LINKS}</nav><article>{BODY}</article>",
+}
+
 
 def extract(page: str) -> str:
     return main_text(parse_page(page))
@@ -60,6 +72,21 @@ def test_the_story_and_nothing_else_is_found(layout):
     assert extract(LAYOUTS[layout]).split("\n\n") == ["Title", *STORY]
 
 
+@pytest.mark.parametrize("layout", UNTITLED_LAYOUTS)
+def test_a_story_needs_no_headline(layout):
+    assert extract(UNTITLED_LAYOUTS[layout]).split("\n\n") == STORY
+
+
+def test_a_section_that_only_mentions_comments_stays():
+    page = f"<article>{FIRST_HALF}<section><h2>Comments on the law</h2>{SECOND_HALF}</article>"
+    assert extract(page).split("\n\n") == [*STORY[:2], "Comments on the law", *STORY[2:]]
+
+
+def test_a_page_of_furniture_alone_has_no_text():
+    assert extract(f'<div class="cookie-notice">{RANT}<form>Accept</form></div>') == ""
+    assert extract(f'<nav>{LINKS}</nav><div class="sidebar">{RANT}</div>') == ""
+
+
 def test_inline_markup_references_and_white_space():
     page = (
         '<article><p> A<b>B</b>\n\t<a href="/">C &amp; D</a><br>&lt;p&gt; &#233;<!-- no --> </p>'
