@@ -2,12 +2,12 @@
 
 The search has two steps. In both, every task works on tiles of bounded size.
 
-1. ``runs``: queries and training points are sorted together, under several orders of the columns,
-   and cut into short runs. Similar rows tend to share a run under some order, so the best finds
-   from a query's runs are most of its true neighbors.
+1. ``runs``: queries and training points are cut into runs by an order of the columns that keeps
+   similar rows together, so the best finds from a query's run are most of its true neighbors.
+   Other orders follow while too many are missed.
 2. ``boxes``: for an exact answer, the points are sorted into cells, and cells are grouped into a
    hierarchy of bounding boxes. A query descends by joins into only those boxes that could hold
-   something nearer than what step 1 found for it.
+   something nearer than what step 1 found for it. The cells are served in waves.
 
 *Points* are rows of ``id, label, measures, slots``. *Queries* have a squared ``radius`` in place of
 the label. *Finds* are rows of ``query_id, squared, id, label``.
