@@ -1,9 +1,16 @@
 """Training the price model repeats no work, and waits for no step that it does not need."""
 
+import threading
+
 from pyspark.sql import functions as F
 
+from dialworth.features.encoding import LevelEncoder
+from dialworth.features.imputers import GroupMedianImputer
 from dialworth.learners.ensembles import BoostedTrees, BoosterSettings
-from dialworth.plans import training
+from dialworth.plans import preparation, training
+from dialworth.schemas import KEY, TEXT_FEATURES
+from dialworth.sources.tables import read_listings
+from tests.comparison import rows
 from tests.examples import Examples, predictions
 
 
@@ -19,3 +26,21 @@ def test_a_tree_fit_prepares_each_row_once(spark, table):
     model = training._fit_prepared(learner, examples.withColumn("slots", encoded("slots")))
     assert n_prepared.value == 200
     assert (predictions(model, examples) == predictions(learner.fit(examples), examples)).all()
+
+
+def test_levels_and_medians_are_learned_side_by_side(spark, odd_folder, monkeypatch):
+    listings = preparation.plausible_listings(read_listings(spark, odd_folder))
+    in_turn, both_begun = preparation.production_preparation().fit(listings), threading.Barrier(2)
+    for stage in (GroupMedianImputer, LevelEncoder):
+
+        def waiting(self, dataset, fit=stage._fit):
+            both_begun.wait(timeout=60)
+            return fit(self, dataset)
+
+        monkeypatch.setattr(stage, "_fit", waiting)
+    together = preparation.fit_production_preparation(listings, TEXT_FEATURES)
+    found, expected = (
+        rows(model.transform(listings).select(KEY, "measures", "slots"))
+        for model in (together, in_turn)
+    )
+    assert found == expected
