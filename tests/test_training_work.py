@@ -1,6 +1,7 @@
 """Training the price model repeats no work, and waits for no step that it does not need."""
 
 import threading
+from unittest.mock import Mock
 
 from pyspark.sql import functions as F
 
@@ -8,6 +9,7 @@ from dialworth.features.encoding import LevelEncoder
 from dialworth.features.imputers import GroupMedianImputer
 from dialworth.learners.ensembles import BoostedTrees, BoosterSettings
 from dialworth.plans import preparation, training
+from dialworth.queries import pricing
 from dialworth.schemas import KEY, TEXT_FEATURES
 from dialworth.sources.tables import read_listings
 from tests.comparison import rows
@@ -44,3 +46,12 @@ def test_levels_and_medians_are_learned_side_by_side(spark, odd_folder, monkeypa
         for model in (together, in_turn)
     )
     assert found == expected
+
+
+def test_the_exports_are_checksummed_once_to_find_or_train_a_model(spark, odd_folder, monkeypatch):
+    identify, train = Mock(wraps=pricing._training_identity), Mock()
+    monkeypatch.setattr(pricing, "_MODEL_LOCATIONS", {})
+    monkeypatch.setattr(pricing, "_training_identity", identify)
+    monkeypatch.setattr(training, "train_price_model", train)
+    first, second = (pricing._model_location(spark, odd_folder) for _ in range(2))
+    assert first == second and (identify.call_count, train.call_count) == (2, 1)
