@@ -1,7 +1,8 @@
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 
 from dialworth.learners.base import alike_together
-from dialworth.plans import scoring
+from dialworth.plans import scoring, training
 
 
 def test_similar_watches_are_priced_in_a_row_and_none_is_lost(table):
@@ -15,3 +16,17 @@ def test_similar_watches_are_priced_in_a_row_and_none_is_lost(table):
 def test_a_stream_is_left_unsorted(spark):
     stream = spark.readStream.format("rate").load()
     assert alike_together(stream, ["value"]) is stream
+
+
+def numbering() -> SQLTransformer:
+    """A stand-in for a regressor, which predicts how many rows it has scored before."""
+    return SQLTransformer(
+        statement="SELECT *, double(monotonically_increasing_id()) AS prediction FROM __THIS__"
+    )
+
+
+def test_rows_are_scored_in_order_of_their_encoding_whatever_the_columns_are_called(table):
+    records = table("found_3 INT", [2, 0, 1, 0, 2]).coalesce(1)
+    encoder = SQLTransformer(statement="SELECT *, array(found_3) AS slots FROM __THIS__")
+    scored = training.predict_rows(PipelineModel([encoder, numbering()]), records).collect()
+    assert [(row.prediction, row.found_3) for row in scored] == list(enumerate([0, 0, 1, 2, 2]))
