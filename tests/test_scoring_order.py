@@ -1,7 +1,11 @@
+from types import SimpleNamespace
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 
+from dialworth.features.vectors import IndicatorVectors
 from dialworth.learners.base import alike_together
+from dialworth.learners.ensembles import staged_rmse
 from dialworth.plans import scoring, training
 
 
@@ -30,3 +34,10 @@ def test_rows_are_scored_in_order_of_their_encoding_whatever_the_columns_are_cal
     encoder = SQLTransformer(statement="SELECT *, array(found_3) AS slots FROM __THIS__")
     scored = training.predict_rows(PipelineModel([encoder, numbering()]), records).collect()
     assert [(row.prediction, row.found_3) for row in scored] == list(enumerate([0, 0, 1, 2, 2]))
+
+
+def test_the_error_curve_sends_similar_rows_through_the_trees_in_a_row(table):
+    records = [(float(slot**2), [0.0], [slot]) for slot in (2, 0, 1, 0, 2)]
+    rows = table("y DOUBLE, measures ARRAY<DOUBLE>, slots ARRAY<INT>", records).coalesce(1)
+    trees = SimpleNamespace(evaluateEachIteration=lambda df, _: [row.label for row in df.collect()])
+    assert staged_rmse(PipelineModel([IndicatorVectors(1, 3), trees]), rows, "y") == [0, 0, 1, 2, 2]
